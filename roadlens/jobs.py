@@ -8,10 +8,21 @@ wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roadlens.operators import approx as A
+from roadlens.operators import cubes as C
+from roadlens.operators import forecast as FC
+from roadlens.operators import history as H
 from roadlens.operators import messages as M
 from roadlens.operators import metrics, timeviews
+from roadlens.operators import quality as Q
+from roadlens.operators import rankings as R
+from roadlens.operators import sequences as SQ
+from roadlens.operators import serving as V
 from roadlens.sources import tables
 
 
@@ -105,3 +116,213 @@ def topic_offset_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def message_delay(spark: SparkSession, root: str) -> DataFrame:
     return M.message_delay(tables.sensor_messages(spark, root))
+
+
+# ---- data quality ------------------------------------------------------------
+
+def zone_label_variants(spark: SparkSession, root: str) -> DataFrame:
+    return Q.zone_label_variants(tables.lake_readings(spark, root))
+
+
+def canonical_zone_stats(spark: SparkSession, root: str) -> DataFrame:
+    return Q.canonical_zone_stats(tables.lake_readings(spark, root))
+
+
+def measure_quality(spark: SparkSession, root: str) -> DataFrame:
+    return Q.measure_quality(tables.lake_readings(spark, root))
+
+
+def lake_file_stats(spark: SparkSession, root: str) -> DataFrame:
+    return Q.lake_file_stats(tables.lake_readings(spark, root))
+
+
+def arrival_lag(spark: SparkSession, root: str) -> DataFrame:
+    return Q.arrival_lag(tables.lake_readings(spark, root))
+
+
+def late_readings(spark: SparkSession, root: str) -> DataFrame:
+    return Q.late_readings(tables.lake_readings(spark, root))
+
+
+def duplicate_readings(spark: SparkSession, root: str) -> DataFrame:
+    return Q.duplicate_readings(tables.lake_readings(spark, root))
+
+
+def road_type_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return Q.road_type_conflicts(tables.lake_readings(spark, root))
+
+
+def sensor_zone_changes(spark: SparkSession, root: str) -> DataFrame:
+    return Q.sensor_zone_changes(tables.lake_readings(spark, root))
+
+
+# ---- rankings, cubes, approximations -------------------------------------------
+
+def slowest_roads(spark: SparkSession, root: str) -> DataFrame:
+    return R.slowest_roads(tables.lake_readings(spark, root))
+
+
+def busiest_sensors(spark: SparkSession, root: str) -> DataFrame:
+    return R.busiest_sensors(tables.lake_readings(spark, root))
+
+
+def busiest_roads(spark: SparkSession, root: str) -> DataFrame:
+    return R.busiest_roads(tables.lake_readings(spark, root))
+
+
+def zone_road_type_speed_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return C.zone_road_type_speed_matrix(tables.lake_readings(spark, root))
+
+
+def zone_road_type_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return C.zone_road_type_rollup(tables.lake_readings(spark, root))
+
+
+def approx_distinct_sensors(spark: SparkSession, root: str) -> DataFrame:
+    return A.approx_distinct_sensors(tables.lake_readings(spark, root))
+
+
+def approx_speed_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return A.approx_speed_quantiles(tables.lake_readings(spark, root))
+
+
+def approx_arrival_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return A.approx_arrival_lag_quantiles(tables.lake_readings(spark, root))
+
+
+def approx_heavy_roads(spark: SparkSession, root: str) -> DataFrame:
+    return A.approx_heavy_roads(tables.lake_readings(spark, root))
+
+
+# ---- ordered per-sensor views and the forecast ----------------------------------
+
+def speed_ewma(spark: SparkSession, root: str) -> DataFrame:
+    return SQ.speed_ewma(tables.lake_readings(spark, root))
+
+
+def congestion_episodes(spark: SparkSession, root: str) -> DataFrame:
+    return SQ.congestion_episodes(tables.lake_readings(spark, root))
+
+
+def sensor_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return SQ.sensor_gaps(tables.lake_readings(spark, root))
+
+
+def stale_sensors(spark: SparkSession, root: str) -> DataFrame:
+    """Silent sensors as of the latest event time in the lake."""
+    return SQ.stale_sensors(tables.lake_readings(spark, root))
+
+
+def sensor_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    return SQ.sensor_daily_activity(tables.lake_readings(spark, root))
+
+
+def zone_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return FC.zone_volume_forecast(tables.lake_readings(spark, root))
+
+
+def zone_period_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Zone metrics for the week starting the day after the first event day."""
+    lake = tables.lake_readings(spark, root)
+    start, _ = event_span(lake)
+    if start is None:
+        start = dt.datetime(1970, 1, 1)
+    start = dt.datetime(start.year, start.month, start.day) + dt.timedelta(days=1)
+    return timeviews.zone_period_stats(lake, start, start + dt.timedelta(days=7))
+
+
+def event_span(lake: DataFrame) -> tuple[dt.datetime | None, dt.datetime | None]:
+    """Earliest and latest valid event time of a lake, as naive UTC datetimes."""
+    from roadlens.functions.timefields import event_ts
+    row = lake.select(event_ts(F.col("event_time")).alias("t")).agg(
+        F.date_format(F.min("t"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("lo"),
+        F.date_format(F.max("t"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("hi")).first()
+    return _parse_utc(row["lo"]), _parse_utc(row["hi"])
+
+
+def _parse_utc(text: str | None) -> dt.datetime | None:
+    return dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S.%f") if text else None
+
+
+# ---- history panels ------------------------------------------------------------
+
+def history_span(df: DataFrame) -> tuple[dt.datetime, dt.datetime]:
+    """First and last processing_time of a history table (naive UTC)."""
+    row = df.agg(F.date_format(F.min("processing_time"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("lo"),
+                 F.date_format(F.max("processing_time"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("hi")).first()
+    lo, hi = _parse_utc(row["lo"]), _parse_utc(row["hi"])
+    return (lo or dt.datetime(1970, 1, 1)), (hi or dt.datetime(1970, 1, 1))
+
+
+def zone_traffic_latest_first(spark: SparkSession, root: str) -> DataFrame:
+    """Zone traffic panel over every run in the history."""
+    zones = tables.zone_history(spark, root)
+    return H.zone_traffic_latest_first(zones, *history_span(zones))
+
+
+def zone_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Zone timeline panel over every run in the history."""
+    zones = tables.zone_history(spark, root)
+    return H.zone_timeline(zones, *history_span(zones))
+
+
+def speed_in_range(spark: SparkSession, root: str) -> DataFrame:
+    """Average speed panel over every run in the history."""
+    roads = tables.road_history(spark, root)
+    return H.speed_in_range(roads, *history_span(roads))
+
+
+def congestion_in_range(spark: SparkSession, root: str) -> DataFrame:
+    """Congestion panel over every run in the history."""
+    cong = tables.congestion_history(spark, root)
+    return H.congestion_in_range(cong, *history_span(cong))
+
+
+def congestion_growth(spark: SparkSession, root: str) -> DataFrame:
+    return H.congestion_growth(tables.congestion_history(spark, root))
+
+
+def latest_history_block(spark: SparkSession, root: str) -> DataFrame:
+    return H.latest_history_block(tables.zone_history(spark, root), tables.road_history(spark, root),
+                                  tables.congestion_history(spark, root))
+
+
+def history_run_audit(spark: SparkSession, root: str) -> DataFrame:
+    return H.history_run_audit(tables.zone_history(spark, root), tables.road_history(spark, root),
+                               tables.congestion_history(spark, root))
+
+
+def history_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return H.history_daily_rollup(tables.zone_history(spark, root))
+
+
+def output_check(spark: SparkSession, root: str) -> DataFrame:
+    """Check of the latest run stamped in the zone history."""
+    zones = tables.zone_history(spark, root)
+    return H.output_check(zones, history_span(zones)[1])
+
+
+# ---- dashboard -------------------------------------------------------------------
+
+def snapshot_scan(spark: SparkSession, root: str) -> DataFrame:
+    return V.snapshot_scan(tables.snapshot_lines(spark, root))
+
+
+def dashboard_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return V.dashboard_kpis(V.snapshot_scan(tables.snapshot_lines(spark, root)))
+
+
+def alert_feed(spark: SparkSession, root: str) -> DataFrame:
+    return V.alert_feed(V.snapshot_scan(tables.snapshot_lines(spark, root)))
+
+
+def zone_chart_data(spark: SparkSession, root: str) -> DataFrame:
+    return V.zone_chart_data(V.snapshot_scan(tables.snapshot_lines(spark, root)))
+
+
+# ---- publishing ------------------------------------------------------------------
+
+def topic_publish(spark: SparkSession, root: str) -> DataFrame:
+    """The topic messages stored readings become (write them with
+    ``roadlens.operators.messages.publish``)."""
+    return M.encode_readings(tables.lake_readings(spark, root))
