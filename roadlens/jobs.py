@@ -23,8 +23,18 @@ from roadlens.operators import quality as Q
 from roadlens.operators import rankings as R
 from roadlens.operators import sequences as SQ
 from roadlens.operators import serving as V
+from roadlens.plans import backfill, compaction, curated, incremental, landing
+from roadlens.plans import refresh as refresh_plan
+from roadlens.plans.store import HistoryStore
+from roadlens.schema import METRIC_ROW_SCHEMA
+from roadlens.session import fresh_folder
+from roadlens.sources import topic
+from roadlens.streaming import landing as s_landing
+from roadlens.streaming import live
 from roadlens.sources import tables
 
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
 
 def zone_stats(spark: SparkSession, root: str) -> DataFrame:
     return metrics.zone_stats(tables.lake_readings(spark, root))
@@ -226,32 +236,34 @@ def zone_period_stats(spark: SparkSession, root: str) -> DataFrame:
     lake = tables.lake_readings(spark, root)
     start, _ = event_span(lake)
     if start is None:
-        start = dt.datetime(1970, 1, 1)
-    start = dt.datetime(start.year, start.month, start.day) + dt.timedelta(days=1)
+        start = _EPOCH
+    start = dt.datetime(start.year, start.month, start.day, tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
     return timeviews.zone_period_stats(lake, start, start + dt.timedelta(days=7))
 
 
 def event_span(lake: DataFrame) -> tuple[dt.datetime | None, dt.datetime | None]:
-    """Earliest and latest valid event time of a lake, as naive UTC datetimes."""
+    """Earliest and latest valid event time of a lake (UTC)."""
     from roadlens.functions.timefields import event_ts
-    row = lake.select(event_ts(F.col("event_time")).alias("t")).agg(
-        F.date_format(F.min("t"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("lo"),
-        F.date_format(F.max("t"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("hi")).first()
-    return _parse_utc(row["lo"]), _parse_utc(row["hi"])
+    return _span(lake.select(event_ts(F.col("event_time")).alias("t")), "t")
+
+
+def _span(df: DataFrame, col: str) -> tuple[dt.datetime | None, dt.datetime | None]:
+    row = df.agg(F.min(F.unix_micros(col)).alias("lo"), F.max(F.unix_micros(col)).alias("hi")).first()
+    return _from_micros(row["lo"]), _from_micros(row["hi"])
 
 
-def _parse_utc(text: str | None) -> dt.datetime | None:
-    return dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S.%f") if text else None
+def _from_micros(us: int | None) -> dt.datetime | None:
+    if us is None:
+        return None
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=us)
 
 
 # ---- history panels ------------------------------------------------------------
 
 def history_span(df: DataFrame) -> tuple[dt.datetime, dt.datetime]:
-    """First and last processing_time of a history table (naive UTC)."""
-    row = df.agg(F.date_format(F.min("processing_time"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("lo"),
-                 F.date_format(F.max("processing_time"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("hi")).first()
-    lo, hi = _parse_utc(row["lo"]), _parse_utc(row["hi"])
-    return (lo or dt.datetime(1970, 1, 1)), (hi or dt.datetime(1970, 1, 1))
+    """First and last processing_time of a history table (UTC)."""
+    lo, hi = _span(df, "processing_time")
+    return (lo or _EPOCH), (hi or _EPOCH)
 
 
 def zone_traffic_latest_first(spark: SparkSession, root: str) -> DataFrame:
@@ -326,3 +338,128 @@ def topic_publish(spark: SparkSession, root: str) -> DataFrame:
     """The topic messages stored readings become (write them with
     ``roadlens.operators.messages.publish``)."""
     return M.encode_readings(tables.lake_readings(spark, root))
+
+
+# ---- refresh, backfill and curated tables (write below the checkpoint folder) ----
+
+def _lake_or_none(spark: SparkSession, root: str) -> DataFrame | None:
+    if not tables.path_exists(spark, tables.table_path(root, "lake_readings")):
+        return None
+    return tables.lake_readings(spark, root)
+
+
+def input_check(spark: SparkSession, root: str) -> DataFrame:
+    return refresh_plan.input_check(spark, _lake_or_none(spark, root))
+
+
+def lake_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh stamped with the latest landing time, published below a fresh
+    folder of the checkpoint root."""
+    lake = _lake_or_none(spark, root)
+    if lake is None:
+        return spark.createDataFrame([], METRIC_ROW_SCHEMA)
+    _, run_time = _span(lake, "landed_at")
+    out = fresh_folder(spark, "lake_refresh")
+    targets = refresh_plan.PublishTargets(
+        json_root=f"{out}/snapshots/json", parquet_root=f"{out}/snapshots/parquet",
+        history=HistoryStore(spark, f"{out}/history"))
+    return refresh_plan.refresh(spark, lake, run_time or _EPOCH, targets)
+
+
+def history_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """History of five-minute runs from the first landing to the last."""
+    lake = tables.lake_readings(spark, root)
+    first, last = _span(lake, "landed_at")
+    if first is None:
+        return spark.createDataFrame([], METRIC_ROW_SCHEMA)
+    start = first - dt.timedelta(microseconds=(first - _EPOCH) // dt.timedelta(microseconds=1) % 300_000_000)
+    store = HistoryStore(spark, fresh_folder(spark, "history_backfill"))
+    return backfill.backfill_history(lake, store, start, last)
+
+
+def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Three incremental runs (a third, two thirds and all of the landing
+    span); returns the last, which equals a full refresh of the lake."""
+    lake = tables.lake_readings(spark, root)
+    first, last = _span(lake, "landed_at")
+    if first is None:
+        return spark.createDataFrame([], METRIC_ROW_SCHEMA)
+    state = fresh_folder(spark, "incremental_refresh")
+    span = last - first
+    rows = None
+    for run_time in (first + span / 3, first + 2 * span / 3, last):
+        rows = incremental.incremental_refresh(lake, state, run_time)
+    return rows
+
+
+def batch_landing(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_folder(spark, "batch_landing")
+    landing.land_batch(tables.sensor_messages(spark, root), f"{out}/lake", f"{out}/rejects")
+    return landing.read_text_lake(spark, f"{out}/lake")
+
+
+def lake_compaction(spark: SparkSession, root: str) -> DataFrame:
+    return compaction.compact(tables.lake_readings(spark, root), fresh_folder(spark, "lake_compaction"))
+
+
+def quarantine_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Writes clean and quarantined readings; returns the quarantined ones."""
+    out = fresh_folder(spark, "quarantine_readings")
+    curated.write_quarantine(tables.lake_readings(spark, root), f"{out}/clean", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
+
+
+def dedup_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the deduplicated reading table and returns it."""
+    out = fresh_folder(spark, "dedup_readings")
+    curated.write_dedup(tables.lake_readings(spark, root), f"{out}/readings")
+    return spark.read.parquet(f"{out}/readings")
+
+
+# ---- streams over the stored topic records ------------------------------------------
+
+def _messages_stream(spark: SparkSession, root: str) -> DataFrame:
+    return topic.record_stream(spark, tables.table_path(root, "sensor_messages"))
+
+
+def stream_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Land the topic stream until drained; returns the landed lake."""
+    out = fresh_folder(spark, "stream_landing")
+    s_landing.drain(s_landing.start_landing(_messages_stream(spark, root), f"{out}/lake",
+                                            f"{out}/rejects", f"{out}/checkpoints", trigger=None))
+    return landing.read_text_lake(spark, f"{out}/lake")
+
+
+def stream_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Land the topic stream with resends removed; returns the landed lake."""
+    out = fresh_folder(spark, "stream_dedup")
+    s_landing.drain(s_landing.start_dedup_landing(_messages_stream(spark, root), f"{out}/lake",
+                                                  f"{out}/rejects", f"{out}/checkpoints", trigger=None))
+    return landing.read_text_lake(spark, f"{out}/lake")
+
+
+def _live(spark: SparkSession, root: str, name: str, view) -> DataFrame:
+    out = fresh_folder(spark, name)
+    q = live.start_table(view(_messages_stream(spark, root)), f"{out}/table", f"{out}/checkpoint", trigger=None)
+    q.awaitTermination()
+    return spark.read.parquet(f"{out}/table")
+
+
+def live_zone_stats(spark: SparkSession, root: str) -> DataFrame:
+    return _live(spark, root, "live_zone_stats", live.zone_stats_view)
+
+
+def live_road_speed(spark: SparkSession, root: str) -> DataFrame:
+    return _live(spark, root, "live_road_speed", live.road_speed_view)
+
+
+def live_windowed_zone_stats(spark: SparkSession, root: str) -> DataFrame:
+    return _live(spark, root, "live_windowed_zone_stats", live.windowed_zone_stats_view)
+
+
+def live_congestion_counts(spark: SparkSession, root: str) -> DataFrame:
+    return _live(spark, root, "live_congestion_counts", live.congestion_counts_view)
+
+
+def live_landing_counts(spark: SparkSession, root: str) -> DataFrame:
+    return _live(spark, root, "live_landing_counts", live.landing_counts_view)
