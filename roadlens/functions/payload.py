@@ -104,3 +104,48 @@ def with_routing(messages, value_col: str = "value"):
         "reason",
         F.when(~F.col("_is_object"), F.lit("bad_json"))
          .when(F.col("event_ts").isNull(), F.lit("bad_event_time")))
+
+
+# Reference SQL fragment: topic messages with payload text, object check,
+# event_time text, event_us / event_ts and the routing decision (DuckDB).
+ROUTED_MESSAGES_DUCKDB = (
+    "m AS (SELECT topic, \"partition\", \"offset\", \"timestamp\", decode(value) AS payload"
+    " FROM sensor_messages), "
+    "j AS (SELECT *, coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, false)"
+    " AS is_obj FROM m), "
+    "r AS (SELECT *, CASE WHEN is_obj AND json_type(payload, '$.event_time') = 'VARCHAR'"
+    " THEN payload->>'$.event_time' END AS et FROM j), "
+    "rt AS (SELECT *, __EVENT_US__ AS event_us FROM r), "
+    "routed AS (SELECT *, __EVENT_TS__ AS event_ts,"
+    " CASE WHEN NOT is_obj THEN 'bad_json' WHEN event_us IS NULL THEN 'bad_event_time' END AS reason,"
+    " CASE WHEN is_obj AND event_us IS NOT NULL THEN substr(et, 1, 10) END AS date,"
+    " CASE WHEN NOT is_obj OR event_us IS NULL THEN NULL"
+    " WHEN json_type(payload, '$.zone') IS NULL THEN 'unknown'"
+    " WHEN json_type(payload, '$.zone') = 'NULL' THEN 'None'"
+    " WHEN json_type(payload, '$.zone') = 'VARCHAR' THEN payload->>'$.zone'"
+    " ELSE json_extract(payload, '$.zone')::VARCHAR END AS folder_zone FROM rt)"
+)
+
+
+def _fill_routed() -> str:
+    from roadlens.functions.timefields import duckdb_event_us, duckdb_ts
+    return (ROUTED_MESSAGES_DUCKDB.replace("__EVENT_US__", duckdb_event_us("et"))
+            .replace("__EVENT_TS__", duckdb_ts("event_us")))
+
+
+ROUTED_MESSAGES_DUCKDB = _fill_routed()
+
+# Reference SQL: the eight reading fields of a payload that is a JSON object.
+DECODED_FIELDS_DUCKDB = (
+    "CASE WHEN json_type(payload, '$.sensor_id') = 'VARCHAR' THEN payload->>'$.sensor_id' END AS sensor_id, "
+    "CASE WHEN json_type(payload, '$.road_id') = 'VARCHAR' THEN payload->>'$.road_id' END AS road_id, "
+    "CASE WHEN json_type(payload, '$.road_type') = 'VARCHAR' THEN payload->>'$.road_type' END AS road_type, "
+    "CASE WHEN json_type(payload, '$.zone') = 'VARCHAR' THEN payload->>'$.zone' END AS zone, "
+    "CASE WHEN json_type(payload, '$.vehicle_count') IN ('BIGINT', 'UBIGINT')"
+    " THEN try_cast(payload->>'$.vehicle_count' AS INTEGER) END AS vehicle_count, "
+    "CASE WHEN json_type(payload, '$.average_speed') IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+    " THEN try_cast(payload->>'$.average_speed' AS DOUBLE) END AS average_speed, "
+    "CASE WHEN json_type(payload, '$.occupancy_rate') IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+    " THEN try_cast(payload->>'$.occupancy_rate' AS DOUBLE) END AS occupancy_rate, "
+    "CASE WHEN json_type(payload, '$.event_time') = 'VARCHAR' THEN payload->>'$.event_time' END AS event_time"
+)

@@ -26,37 +26,37 @@ _MICROS_PER_HOUR = 3_600_000_000
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def _group(text: Column, idx: int) -> Column:
-    return F.regexp_extract(text, EVENT_TIME_PATTERN, idx)
-
-
-def _int_or_zero(part: Column) -> Column:
-    return F.when(part == "", F.lit(0)).otherwise(part.cast("int"))
+def _char(text: Column, pos) -> Column:
+    return F.substring(text, pos, 1)
 
 
 def event_ts(text: Column) -> Column:
-    """The instant an event_time names, or null when it is invalid."""
-    date_part = _group(text, 1)
-    hh = _int_or_zero(_group(text, 2))
-    mi = _int_or_zero(_group(text, 3))
-    ss = _int_or_zero(_group(text, 4))
-    frac = _group(text, 5)
-    offset = _group(text, 6)
-    day = F.try_to_date(date_part, "yyyy-MM-dd")
-    micros_of_day = (
-        (hh * 3600 + mi * 60 + ss).cast("long") * 1_000_000
-        + F.when(frac == "", F.lit(0)).otherwise(F.rpad(frac, 6, "0").cast("long"))
-    )
-    off_h = F.when(offset.isin("", "Z"), F.lit(0)).otherwise(F.substring(offset, 2, 2).cast("int"))
-    off_m = F.when(offset.isin("", "Z"), F.lit(0)).otherwise(F.substring(offset, 5, 2).cast("int"))
-    off_sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    """The instant an event_time names, or null when it is invalid.
+
+    One regular-expression test validates the shape; after it the parts sit
+    at fixed positions, so they are cut out with substrings, which is several
+    times cheaper than extracting regex groups.
+    """
+    n = F.length(text)
+    # Offset: a trailing 'Z', or '+HH:MM' / '-HH:MM' as the last six characters.
+    has_z = F.endswith(text, F.lit("Z"))
+    has_num_off = _char(text, n - 5).isin("+", "-") & (_char(text, n - 2) == ":")
+    off_len = F.when(has_z, 1).when(has_num_off, 6).otherwise(0)
+    body_len = n - off_len
+    off_h = F.when(has_num_off, F.substring(text, n - 4, 2).cast("int")).otherwise(F.lit(0))
+    off_m = F.when(has_num_off, F.substring(text, n - 1, 2).cast("int")).otherwise(F.lit(0))
+    off_sign = F.when(has_num_off & (_char(text, n - 5) == "-"), F.lit(-1)).otherwise(F.lit(1))
+    hh = F.when(body_len >= 16, F.substring(text, 12, 2)).otherwise(F.lit("00"))
+    mi = F.when(body_len >= 16, F.substring(text, 15, 2)).otherwise(F.lit("00"))
+    ss = F.when(body_len >= 19, F.substring(text, 18, 2)).otherwise(F.lit("00"))
+    frac = F.when(body_len > 19, F.rpad(F.substring(text, F.lit(21), body_len - 20), 6, "0")) \
+        .otherwise(F.lit("000000"))
+    canonical = F.concat(F.substring(text, 1, 10), F.lit(" "), hh, F.lit(":"), mi, F.lit(":"), ss,
+                         F.lit("."), frac, F.lit("+00:00"))
+    local = F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
     off_micros = off_sign * (off_h * 3600 + off_m * 60).cast("long") * 1_000_000
-    valid = (
-        text.rlike(EVENT_TIME_PATTERN) & day.isNotNull()
-        & (hh < 24) & (mi < 60) & (ss < 60) & (off_h < 24) & (off_m < 60)
-    )
-    local_micros = F.unix_date(day).cast("long") * _MICROS_PER_DAY + micros_of_day
-    return F.when(valid, F.timestamp_micros(local_micros - off_micros))
+    valid = text.rlike(EVENT_TIME_PATTERN) & (off_h < 24) & (off_m < 60)
+    return F.when(valid, F.timestamp_micros(F.unix_micros(local) - off_micros))
 
 
 def local_date(text: Column, ts: Column) -> Column:
@@ -102,3 +102,43 @@ def with_time_fields(df, text_col: str = "event_time"):
               .withColumn("local_date", local_date(F.col(text_col), F.col("event_ts")))
               .withColumn("utc_hour", utc_hour(F.col("event_ts")))
               .withColumn("is_rush", is_rush(F.col("utc_hour"))))
+
+
+def _duck_group(col: str, idx: int) -> str:
+    return f"regexp_extract({col}, '{EVENT_TIME_PATTERN}', {idx})"
+
+
+def _duck_int(col: str, idx: int) -> str:
+    return f"coalesce(try_cast(nullif({_duck_group(col, idx)}, '') AS BIGINT), 0)"
+
+
+def duckdb_event_us(col: str) -> str:
+    """DuckDB expression: epoch microseconds of a valid event_time, else NULL.
+
+    The same validity rule as :func:`event_ts`, for reference SQL in tests.
+    """
+    hh, mi, ss = _duck_int(col, 2), _duck_int(col, 3), _duck_int(col, 4)
+    frac = (f"coalesce(try_cast(nullif(rpad({_duck_group(col, 5)}, 6, '0'), '000000') AS BIGINT), 0)")
+    off = _duck_group(col, 6)
+    off_h = f"(CASE WHEN {off} IN ('', 'Z') THEN 0 ELSE try_cast(substr({off}, 2, 2) AS BIGINT) END)"
+    off_m = f"(CASE WHEN {off} IN ('', 'Z') THEN 0 ELSE try_cast(substr({off}, 5, 2) AS BIGINT) END)"
+    sign = f"(CASE WHEN substr({off}, 1, 1) = '-' THEN -1 ELSE 1 END)"
+    day = f"try_cast(substr({col}, 1, 10) AS DATE)"
+    return (
+        f"(CASE WHEN regexp_full_match({col}, '{EVENT_TIME_PATTERN}') AND {day} IS NOT NULL"
+        f" AND {hh} < 24 AND {mi} < 60 AND {ss} < 60 AND {off_h} < 24 AND {off_m} < 60"
+        f" THEN epoch_us(CAST({day} AS TIMESTAMP)) + ({hh} * 3600 + {mi} * 60 + {ss}) * 1000000 + {frac}"
+        f" - {sign} * ({off_h} * 3600 + {off_m} * 60) * 1000000 END)"
+    )
+
+
+def duckdb_ts(us: str) -> str:
+    """DuckDB expression: a TIMESTAMPTZ from epoch microseconds."""
+    return f"timezone('UTC', make_timestamp({us}))"
+
+
+# Reference SQL fragment: the lake with event_us (epoch micros) and event_ts.
+TIMED_LAKE_DUCKDB = (
+    "lake AS (SELECT *, " + duckdb_event_us("event_time") + " AS event_us FROM lake_readings), "
+    "tl AS (SELECT *, " + duckdb_ts("event_us") + " AS event_ts FROM lake)"
+)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.timefields import event_ts, seconds_between, utc_date
+from roadlens.functions.rows import keep_rows
 
 
 def approx_distinct_sensors(lake: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct sensors per zone and UTC day (HyperLogLog++)."""
     base = lake.select("zone", "sensor_id", event_ts(F.col("event_time")).alias("event_ts"))
-    base = base.filter(F.col("sensor_id").isNotNull() & F.col("event_ts").isNotNull())
+    base = keep_rows(base, F.col("sensor_id").isNotNull() & F.col("event_ts").isNotNull())
     out = (base.groupBy("zone", utc_date(F.col("event_ts")).alias("day"))
            .agg(F.count(F.lit(1)).alias("readings"),
                 F.approx_count_distinct("sensor_id", rsd).alias("_est")))
@@ -32,7 +33,7 @@ def approx_speed_quantiles(lake: DataFrame, accuracy: int = 10000) -> DataFrame:
 def approx_arrival_lag_quantiles(lake: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate p50, p95, p99 landing delay per zone."""
     lag = seconds_between(F.col("landed_at"), event_ts(F.col("event_time")))
-    base = lake.select("zone", lag.alias("lag")).filter(F.col("lag").isNotNull())
+    base = keep_rows(lake.select("zone", lag.alias("lag")), F.col("lag").isNotNull())
     q = F.percentile_approx("lag", [0.5, 0.95, 0.99], accuracy)
     return (base.groupBy("zone")
             .agg(F.count(F.lit(1)).alias("timed"), q.alias("_q"))

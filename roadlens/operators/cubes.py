@@ -28,3 +28,21 @@ def zone_road_type_rollup(lake: DataFrame) -> DataFrame:
                  F.avg("average_speed").alias("avg_speed"))
             .select(F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).otherwise(2).alias("level"),
                     "zone", "road_type", "readings", "avg_speed"))
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -----------------------
+
+ZONE_ROAD_TYPE_SPEED_MATRIX_SQL = """
+SELECT zone,
+       avg(average_speed) FILTER (WHERE road_type = 'Highway') AS Highway,
+       avg(average_speed) FILTER (WHERE road_type = 'Avenue') AS Avenue,
+       avg(average_speed) FILTER (WHERE road_type = 'Street') AS Street,
+       avg(average_speed) FILTER (WHERE road_type = 'Boulevard') AS Boulevard
+FROM lake_readings GROUP BY zone
+"""
+
+ZONE_ROAD_TYPE_ROLLUP_SQL = """
+SELECT CAST(grouping(zone) + grouping(road_type) AS INTEGER) AS level, zone, road_type,
+       count(*)::BIGINT AS readings, avg(average_speed) AS avg_speed
+FROM lake_readings GROUP BY ROLLUP (zone, road_type)
+"""

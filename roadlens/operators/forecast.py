@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from roadlens.functions.timefields import event_ts, hour_start
 from roadlens.functions.zones import canonical_zone
 from roadlens.schema import ZONES
+from roadlens.functions.rows import keep_rows
 
 _DAY_S = 86400
 
@@ -26,8 +27,8 @@ def hourly_zone_volume(lake: DataFrame) -> DataFrame:
     """Sum and count of vehicle counts per canonical zone and UTC hour."""
     rows = lake.select(canonical_zone(F.col("zone")).alias("zone"), "vehicle_count",
                        event_ts(F.col("event_time")).alias("event_ts"))
-    rows = rows.filter(F.col("zone").isNotNull() & F.col("event_ts").isNotNull()
-                       & F.col("vehicle_count").isNotNull())
+    rows = keep_rows(rows, F.col("zone").isNotNull() & F.col("event_ts").isNotNull()
+                     & F.col("vehicle_count").isNotNull())
     return (rows.groupBy("zone", hour_start(F.col("event_ts")).alias("hour_start"))
             .agg(F.sum("vehicle_count").cast("double").alias("vc_sum"),
                  F.count(F.lit(1)).alias("vc_n"),

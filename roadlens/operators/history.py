@@ -116,7 +116,9 @@ def history_daily_rollup(zones: DataFrame) -> DataFrame:
                  F.when(F.count_if(F.isnan("avg_vehicle_count")) > 0, F.lit(float("nan")))
                   .otherwise(F.min("avg_vehicle_count")).alias("min_vehicle_count"),
                  F.max("avg_vehicle_count").alias("max_vehicle_count"),
-                 F.max_by("avg_vehicle_count", "processing_time").alias("last_vehicle_count"),
+                 # Rows sharing the latest stamp: the largest value is taken.
+                 F.max_by("avg_vehicle_count", F.struct("processing_time", "avg_vehicle_count"))
+                  .alias("last_vehicle_count"),
                  F.avg("avg_occupancy_rate").alias("mean_occupancy_rate")))
 
 
@@ -127,3 +129,86 @@ def output_check(zones: DataFrame, run_time: dt.datetime) -> DataFrame:
                       F.count(F.lit(1)).alias("total_rows"))
             .select(stamp.alias("run_time"), "run_rows", "total_rows",
                     (F.col("run_rows") > 0).alias("passed")))
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -----------------------
+# The panels' range is every run in the table: first to last processing_time.
+
+ZONE_TRAFFIC_LATEST_FIRST_SQL = """
+SELECT processing_time AS time, zone, avg_vehicle_count FROM zone_history
+WHERE processing_time BETWEEN (SELECT min(processing_time) FROM zone_history)
+                          AND (SELECT max(processing_time) FROM zone_history)
+ORDER BY time DESC
+"""
+
+ZONE_TIMELINE_SQL = """
+SELECT processing_time AS time, avg_vehicle_count, zone FROM zone_history
+WHERE processing_time BETWEEN (SELECT min(processing_time) FROM zone_history)
+                          AND (SELECT max(processing_time) FROM zone_history)
+ORDER BY time
+"""
+
+SPEED_IN_RANGE_SQL = """
+SELECT avg(avg_speed) AS avg_speed FROM road_history
+WHERE processing_time BETWEEN (SELECT min(processing_time) FROM road_history)
+                          AND (SELECT max(processing_time) FROM road_history)
+"""
+
+CONGESTION_IN_RANGE_SQL = """
+SELECT zone, sum(congestion_events)::BIGINT AS congestion_events FROM congestion_history
+WHERE processing_time BETWEEN (SELECT min(processing_time) FROM congestion_history)
+                          AND (SELECT max(processing_time) FROM congestion_history)
+GROUP BY zone
+"""
+
+CONGESTION_GROWTH_SQL = """
+SELECT zone, processing_time, congestion_events,
+       congestion_events - lag(congestion_events) OVER (PARTITION BY zone ORDER BY processing_time) AS increase
+FROM congestion_history
+"""
+
+LATEST_HISTORY_BLOCK_SQL = """
+SELECT 'zone' AS result, zone, NULL::VARCHAR AS road_id, NULL::VARCHAR AS road_type, avg_vehicle_count,
+       avg_occupancy_rate, NULL::DOUBLE AS avg_speed, NULL::BIGINT AS congestion_events, processing_time
+FROM zone_history WHERE processing_time = (SELECT max(processing_time) FROM zone_history)
+UNION ALL
+SELECT 'road', NULL, road_id, road_type, NULL, NULL, avg_speed, NULL, processing_time
+FROM road_history WHERE processing_time = (SELECT max(processing_time) FROM road_history)
+UNION ALL
+SELECT 'congestion', zone, NULL, NULL, NULL, NULL, NULL, congestion_events, processing_time
+FROM congestion_history WHERE processing_time = (SELECT max(processing_time) FROM congestion_history)
+"""
+
+HISTORY_RUN_AUDIT_SQL = """
+WITH z AS (SELECT processing_time, count(*) AS n FROM zone_history GROUP BY processing_time, zone),
+r AS (SELECT processing_time, count(*) AS n FROM road_history GROUP BY processing_time, road_id, road_type),
+c AS (SELECT processing_time, count(*) AS n FROM congestion_history GROUP BY processing_time, zone)
+SELECT 'zone' AS result, processing_time, sum(n)::BIGINT AS rows, count(*)::BIGINT AS distinct_keys,
+       (sum(n) - count(*))::BIGINT AS repeated FROM z GROUP BY processing_time
+UNION ALL
+SELECT 'road', processing_time, sum(n)::BIGINT, count(*)::BIGINT, (sum(n) - count(*))::BIGINT
+FROM r GROUP BY processing_time
+UNION ALL
+SELECT 'congestion', processing_time, sum(n)::BIGINT, count(*)::BIGINT, (sum(n) - count(*))::BIGINT
+FROM c GROUP BY processing_time
+"""
+
+HISTORY_DAILY_ROLLUP_SQL = """
+SELECT zone, CAST(timezone('UTC', processing_time) AS DATE) AS day,
+       count(DISTINCT processing_time)::BIGINT AS runs, count(*)::BIGINT AS rows,
+       avg(avg_vehicle_count) AS mean_vehicle_count,
+       CASE WHEN count(*) FILTER (WHERE isnan(avg_vehicle_count)) > 0 THEN 'NaN'::DOUBLE
+            ELSE min(avg_vehicle_count) END AS min_vehicle_count,
+       max(avg_vehicle_count) AS max_vehicle_count,
+       arg_max(avg_vehicle_count, (processing_time, avg_vehicle_count)) AS last_vehicle_count,
+       avg(avg_occupancy_rate) AS mean_occupancy_rate
+FROM zone_history GROUP BY ALL
+"""
+
+OUTPUT_CHECK_SQL = """
+WITH t AS (SELECT max(processing_time) AS run_time FROM zone_history)
+SELECT t.run_time, count(*) FILTER (WHERE h.processing_time = t.run_time)::BIGINT AS run_rows,
+       count(h.processing_time)::BIGINT AS total_rows,
+       count(*) FILTER (WHERE h.processing_time = t.run_time) > 0 AS passed
+FROM t LEFT JOIN zone_history h ON true GROUP BY t.run_time
+"""

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.payload import (
-    folder_zone, is_object, parsed, payload_text, reading_columns, with_routing)
+    DECODED_FIELDS_DUCKDB, ROUTED_MESSAGES_DUCKDB, folder_zone, is_object, parsed, payload_text,
+    reading_columns, with_routing)
+from roadlens.functions.rows import keep_rows
 from roadlens.functions.timefields import seconds_between, utc_date
 from roadlens.schema import READING_FIELDS
 
@@ -14,8 +16,8 @@ from roadlens.schema import READING_FIELDS
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Typed readings from the payloads that are one JSON object."""
     doc = parsed(payload_text(F.col("value")))
-    return (messages.select("partition", "offset", doc.alias("_doc"))
-            .filter(is_object(F.col("_doc")))
+    docs = messages.select("partition", "offset", doc.alias("_doc"))
+    return (keep_rows(docs, is_object(F.col("_doc")))
             .select("partition", "offset", *reading_columns(F.col("_doc"))))
 
 
@@ -28,16 +30,25 @@ def routed_frame(messages: DataFrame, *keep: str) -> DataFrame:
               .withColumn("zone", F.when(F.col("reason").isNull(), folder_zone(F.col("_doc")))))
 
 
+def landed_side(routed: DataFrame) -> DataFrame:
+    """The routable rows of a routed frame."""
+    return keep_rows(routed, F.col("reason").isNull())
+
+
+def rejected_side(routed: DataFrame) -> DataFrame:
+    """The unroutable rows of a routed frame."""
+    return keep_rows(routed, F.col("reason").isNotNull())
+
+
 def route_messages(messages: DataFrame) -> DataFrame:
     """Routable messages with their lake folder date and zone, instant and payload."""
-    return (routed_frame(messages).filter(F.col("reason").isNull())
-            .select("partition", "offset", "date", "zone", "event_ts", "payload"))
+    routed = routed_frame(messages).select("partition", "offset", "date", "zone", "event_ts", "payload", "reason")
+    return landed_side(routed).drop("reason")
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Messages that cannot be landed, with the reason."""
-    return (routed_frame(messages).filter(F.col("reason").isNotNull())
-            .select("partition", "offset", "payload", "reason"))
+    return rejected_side(routed_frame(messages).select("partition", "offset", "payload", "reason"))
 
 
 def landing_counts(messages: DataFrame) -> DataFrame:
@@ -76,7 +87,7 @@ def topic_offset_audit(messages: DataFrame) -> DataFrame:
 
 def message_delay(messages: DataFrame, late_after_s: float = 3600.0) -> DataFrame:
     """Delay from event time to topic time of routable messages, per UTC event day."""
-    routed = routed_frame(messages, "timestamp").filter(F.col("reason").isNull())
+    routed = landed_side(routed_frame(messages, "timestamp").select("timestamp", "event_ts", "reason"))
     delay = seconds_between(F.col("timestamp"), F.col("event_ts"))
     return (routed.select(utc_date(F.col("event_ts")).alias("day"), delay.alias("delay"))
             .groupBy("day")
@@ -108,3 +119,90 @@ def publish(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
     (messages.write.format("kafka")
      .option("kafka.bootstrap.servers", bootstrap_servers)
      .option("topic", topic).save())
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -----------------------
+
+_R = "WITH " + ROUTED_MESSAGES_DUCKDB + " "
+
+DECODE_MESSAGES_SQL = _R + f"""
+SELECT "partition", "offset", {DECODED_FIELDS_DUCKDB} FROM routed WHERE is_obj
+"""
+
+ROUTE_MESSAGES_SQL = _R + """
+SELECT "partition", "offset", date, folder_zone AS zone, event_ts, payload FROM routed WHERE reason IS NULL
+"""
+
+REJECTED_MESSAGES_SQL = _R + """
+SELECT "partition", "offset", payload, reason FROM routed WHERE reason IS NOT NULL
+"""
+
+LANDING_COUNTS_SQL = _R + """
+SELECT date, folder_zone AS zone, count(*)::BIGINT AS messages FROM routed WHERE reason IS NULL GROUP BY ALL
+"""
+
+LANDING_RECONCILIATION_SQL = _R + """
+SELECT "partition", count(*)::BIGINT AS messages,
+       count(*) FILTER (WHERE reason IS NULL)::BIGINT AS landed,
+       count(*) FILTER (WHERE reason IS NOT NULL)::BIGINT AS rejected,
+       count(*) FILTER (WHERE reason IS NULL) + count(*) FILTER (WHERE reason IS NOT NULL) = count(*) AS balanced
+FROM routed GROUP BY ALL
+"""
+
+TOPIC_OFFSET_AUDIT_SQL = """
+SELECT "partition", count(*)::BIGINT AS messages, min("offset") AS min_offset, max("offset") AS max_offset,
+       (max("offset") - min("offset") + 1 - count(DISTINCT "offset"))::BIGINT AS missing_offsets,
+       min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp
+FROM sensor_messages GROUP BY ALL
+"""
+
+MESSAGE_DELAY_SQL = _R + """
+, d AS (SELECT CAST(make_timestamp(event_us) AS DATE) AS day,
+               (epoch_us("timestamp") - event_us) / 1000000.0 AS delay FROM routed WHERE reason IS NULL)
+SELECT day, count(*)::BIGINT AS messages, avg(delay) AS mean_delay_s, max(delay) AS max_delay_s,
+       count(*) FILTER (WHERE delay > 3600)::BIGINT AS late_messages
+FROM d GROUP BY ALL
+"""
+
+# Landed lake lines of routable messages, as the batch and streaming landings
+# write them and read them back.
+LANDED_LAKE_SQL = _R + """
+SELECT date, folder_zone AS zone, regexp_replace(payload, '[\\r\\n]', ' ', 'g') AS payload
+FROM routed WHERE reason IS NULL
+"""
+
+# Landing with producer resends removed: one row per distinct routable value.
+DEDUP_LANDED_LAKE_SQL = _R + """
+SELECT DISTINCT date, folder_zone AS zone, regexp_replace(payload, '[\\r\\n]', ' ', 'g') AS payload
+FROM routed WHERE reason IS NULL
+"""
+
+LIVE_LANDING_COUNTS_SQL = _R + """
+SELECT date, folder_zone AS zone, count(*)::BIGINT AS messages FROM routed GROUP BY ALL
+"""
+
+_LIVE = _R + f", rd AS (SELECT {DECODED_FIELDS_DUCKDB}, event_us FROM routed WHERE reason IS NULL) "
+
+LIVE_ZONE_STATS_SQL = _LIVE + """
+SELECT zone, count(*)::BIGINT AS readings, avg(vehicle_count) AS avg_vehicle_count,
+       avg(occupancy_rate) AS avg_occupancy_rate FROM rd GROUP BY zone
+"""
+
+LIVE_ROAD_SPEED_SQL = _LIVE + """
+SELECT road_id, road_type, count(*)::BIGINT AS readings, avg(average_speed) AS avg_speed FROM rd GROUP BY ALL
+"""
+
+LIVE_WINDOWED_ZONE_STATS_SQL = _LIVE + """
+SELECT zone, timezone('UTC', make_timestamp((event_us // 3600000000) * 3600000000)) AS window_start,
+       timezone('UTC', make_timestamp((event_us // 3600000000 + 1) * 3600000000)) AS window_end,
+       count(*)::BIGINT AS readings, avg(vehicle_count) AS avg_vehicle_count,
+       avg(occupancy_rate) AS avg_occupancy_rate
+FROM rd GROUP BY ALL
+"""
+
+LIVE_CONGESTION_COUNTS_SQL = _LIVE + """
+SELECT zone, timezone('UTC', make_timestamp((event_us // 300000000) * 300000000)) AS window_start,
+       timezone('UTC', make_timestamp((event_us // 300000000 + 1) * 300000000)) AS window_end,
+       count(*)::BIGINT AS congestion_events
+FROM rd WHERE occupancy_rate > 20 GROUP BY ALL
+"""

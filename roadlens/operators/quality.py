@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.measures import bad_measure, congested, count_true, out_of_range
-from roadlens.functions.timefields import event_ts, seconds_between
+from roadlens.functions.timefields import TIMED_LAKE_DUCKDB, event_ts, seconds_between
 from roadlens.functions.zones import canonical_zone, normalised_zone
 from roadlens.schema import CONGESTION_THRESHOLD, LAKE_COLUMNS, MEASURES, READING_FIELDS
+from roadlens.functions.rows import keep_rows
 
 
 def zone_label_variants(lake: DataFrame) -> DataFrame:
@@ -71,12 +72,12 @@ def with_quarantine_reason(lake: DataFrame) -> DataFrame:
 
 def quarantine_readings(lake: DataFrame) -> DataFrame:
     """The quarantined lake rows, each with one reason."""
-    return with_quarantine_reason(lake).filter(F.col("reason").isNotNull())
+    return keep_rows(with_quarantine_reason(lake), F.col("reason").isNotNull())
 
 
 def clean_readings(lake: DataFrame) -> DataFrame:
     """The lake rows no quarantine reason applies to."""
-    return with_quarantine_reason(lake).filter(F.col("reason").isNull()).drop("reason")
+    return keep_rows(with_quarantine_reason(lake), F.col("reason").isNull()).drop("reason")
 
 
 def lake_file_stats(lake: DataFrame) -> DataFrame:
@@ -109,7 +110,7 @@ def late_readings(lake: DataFrame, limit_s: float = 3600.0) -> DataFrame:
     df = lake.select("sensor_id", "zone", "event_time", "landed_at",
                      event_ts(F.col("event_time")).alias("event_ts"))
     df = df.withColumn("lag_s", seconds_between(F.col("landed_at"), F.col("event_ts")))
-    return (df.filter(F.col("event_ts").isNotNull() & (F.col("lag_s") > F.lit(limit_s)))
+    return (keep_rows(df, F.col("event_ts").isNotNull() & (F.col("lag_s") > F.lit(limit_s)))
             .select("sensor_id", "zone", "event_time", "event_ts", "landed_at", "lag_s"))
 
 
@@ -165,3 +166,109 @@ def sensor_zone_changes(lake: DataFrame) -> DataFrame:
             .agg(F.sort_array(F.collect_list("z")).alias("zones"),
                  F.sum("n").cast("long").alias("readings"))
             .filter(F.size("zones") >= 2))
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -----------------------
+
+_T = "WITH " + TIMED_LAKE_DUCKDB + " "
+_CANON = ("CASE lower(regexp_replace(zone, '^[ \\t]+|[ \\t]+$', '', 'g'))"
+          " WHEN 'downtown' THEN 'Downtown' WHEN 'suburb' THEN 'Suburb'"
+          " WHEN 'industrial' THEN 'Industrial' WHEN 'residential' THEN 'Residential' END")
+
+ZONE_LABEL_VARIANTS_SQL = f"""
+SELECT zone AS raw_zone, {_CANON} AS canonical, coalesce(zone = {_CANON}, false) AS is_canonical,
+       count(*)::BIGINT AS readings
+FROM lake_readings GROUP BY zone
+"""
+
+CANONICAL_ZONE_STATS_SQL = f"""
+SELECT {_CANON} AS zone, count(*)::BIGINT AS readings, avg(vehicle_count) AS avg_vehicle_count,
+       avg(occupancy_rate) AS avg_occupancy_rate,
+       count(*) FILTER (WHERE occupancy_rate > 20)::BIGINT AS congestion_events
+FROM lake_readings GROUP BY 1
+"""
+
+MEASURE_QUALITY_SQL = """
+SELECT 'vehicle_count' AS measure, count(*)::BIGINT AS total,
+       count(*) FILTER (WHERE vehicle_count IS NULL)::BIGINT AS nulls, 0::BIGINT AS nans,
+       count(*) FILTER (WHERE vehicle_count < 0 OR vehicle_count > 1000)::BIGINT AS out_of_range,
+       (count(*) - count(*) FILTER (WHERE vehicle_count IS NULL)
+        - count(*) FILTER (WHERE vehicle_count < 0 OR vehicle_count > 1000))::BIGINT AS valid
+FROM lake_readings
+UNION ALL
+SELECT 'average_speed', count(*), count(*) FILTER (WHERE average_speed IS NULL),
+       count(*) FILTER (WHERE isnan(average_speed)),
+       count(*) FILTER (WHERE NOT isnan(average_speed) AND (average_speed < 0 OR average_speed > 250)),
+       count(*) - count(*) FILTER (WHERE average_speed IS NULL) - count(*) FILTER (WHERE isnan(average_speed))
+       - count(*) FILTER (WHERE NOT isnan(average_speed) AND (average_speed < 0 OR average_speed > 250))
+FROM lake_readings
+UNION ALL
+SELECT 'occupancy_rate', count(*), count(*) FILTER (WHERE occupancy_rate IS NULL),
+       count(*) FILTER (WHERE isnan(occupancy_rate)),
+       count(*) FILTER (WHERE NOT isnan(occupancy_rate) AND (occupancy_rate < 0 OR occupancy_rate > 100)),
+       count(*) - count(*) FILTER (WHERE occupancy_rate IS NULL) - count(*) FILTER (WHERE isnan(occupancy_rate))
+       - count(*) FILTER (WHERE NOT isnan(occupancy_rate) AND (occupancy_rate < 0 OR occupancy_rate > 100))
+FROM lake_readings
+"""
+
+_BAD = ("(coalesce(isnan(average_speed), false) OR coalesce(isnan(occupancy_rate), false)"
+        " OR coalesce(vehicle_count < 0 OR vehicle_count > 1000, false)"
+        " OR coalesce(NOT isnan(average_speed) AND (average_speed < 0 OR average_speed > 250), false)"
+        " OR coalesce(NOT isnan(occupancy_rate) AND (occupancy_rate < 0 OR occupancy_rate > 100), false))")
+_ALL_NULL = ("(sensor_id IS NULL AND road_id IS NULL AND road_type IS NULL AND zone IS NULL"
+             " AND vehicle_count IS NULL AND average_speed IS NULL AND occupancy_rate IS NULL"
+             " AND event_time IS NULL)")
+
+QUARANTINE_READINGS_SQL = _T + f"""
+, q AS (SELECT lake_date, lake_zone, file_name, landed_at, sensor_id, road_id, road_type, zone,
+               vehicle_count, average_speed, occupancy_rate, event_time,
+               CASE WHEN {_ALL_NULL} THEN 'all_null' WHEN event_us IS NULL THEN 'bad_event_time'
+                    WHEN {_BAD} THEN 'bad_measure' END AS reason FROM tl)
+SELECT * FROM q WHERE reason IS NOT NULL
+"""
+
+LAKE_FILE_STATS_SQL = """
+SELECT lake_date, lake_zone, count(DISTINCT file_name)::BIGINT AS files, count(*)::BIGINT AS readings,
+       count(*) / count(DISTINCT file_name) AS rows_per_file,
+       min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+FROM lake_readings GROUP BY ALL
+"""
+
+ARRIVAL_LAG_SQL = _T + """
+, l AS (SELECT lake_date, lake_zone, (epoch_us(landed_at) - event_us) / 1000000.0 AS lag FROM tl)
+SELECT lake_date, lake_zone, count(*)::BIGINT AS readings, count(lag)::BIGINT AS timed,
+       avg(lag) AS mean_lag_s, max(lag) AS max_lag_s,
+       count(*) FILTER (WHERE lag > 3600)::BIGINT AS late
+FROM l GROUP BY ALL
+"""
+
+LATE_READINGS_SQL = _T + """
+, l AS (SELECT sensor_id, zone, event_time, event_ts, landed_at,
+               (epoch_us(landed_at) - event_us) / 1000000.0 AS lag_s FROM tl WHERE event_us IS NOT NULL)
+SELECT * FROM l WHERE lag_s > 3600
+"""
+
+_FIELDS = "sensor_id, road_id, road_type, zone, vehicle_count, average_speed, occupancy_rate, event_time"
+
+DUPLICATE_READINGS_SQL = f"""
+SELECT {_FIELDS}, count(*)::BIGINT AS copies, count(DISTINCT file_name)::BIGINT AS files
+FROM lake_readings WHERE NOT {_ALL_NULL} GROUP BY ALL HAVING count(*) >= 2
+"""
+
+DEDUP_READINGS_SQL = f"""
+SELECT {_FIELDS}, min(landed_at) AS first_landed_at, count(*)::BIGINT AS copies
+FROM lake_readings WHERE NOT {_ALL_NULL} GROUP BY ALL
+"""
+
+ROAD_TYPE_CONFLICTS_SQL = """
+SELECT road_id, list_sort(list(DISTINCT road_type)) AS road_types, count(*)::BIGINT AS readings
+FROM lake_readings WHERE road_id IS NOT NULL AND road_type IS NOT NULL
+GROUP BY road_id HAVING count(DISTINCT road_type) >= 2
+"""
+
+SENSOR_ZONE_CHANGES_SQL = f"""
+WITH n AS (SELECT sensor_id, coalesce({_CANON}, regexp_replace(zone, '^[ \\t]+|[ \\t]+$', '', 'g')) AS z
+           FROM lake_readings WHERE sensor_id IS NOT NULL AND zone IS NOT NULL)
+SELECT sensor_id, list_sort(list(DISTINCT z)) AS zones, count(*)::BIGINT AS readings
+FROM n GROUP BY sensor_id HAVING count(DISTINCT z) >= 2
+"""

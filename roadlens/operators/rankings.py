@@ -51,3 +51,31 @@ def busiest_roads(lake: DataFrame, k: int = 10) -> DataFrame:
                      F.count(F.lit(1)).alias("readings")))
     ranked = _top(per_road, k, F.desc("total_vehicles"), F.asc("road_id"))
     return ranked.select("rank", "road_id", "total_vehicles", "readings")
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -----------------------
+
+SLOWEST_ROADS_SQL = """
+WITH s AS (SELECT road_id, road_type, avg(average_speed) AS avg_speed FROM lake_readings
+           GROUP BY ALL HAVING avg(average_speed) IS NOT NULL),
+r AS (SELECT CAST(row_number() OVER (ORDER BY avg_speed, road_id NULLS FIRST, road_type NULLS FIRST)
+                  AS INTEGER) AS rank, road_id, road_type, avg_speed FROM s)
+SELECT * FROM r WHERE rank <= 10
+"""
+
+BUSIEST_SENSORS_SQL = """
+WITH s AS (SELECT sensor_id, count(*)::BIGINT AS readings FROM lake_readings
+           WHERE sensor_id IS NOT NULL GROUP BY ALL),
+r AS (SELECT CAST(row_number() OVER (ORDER BY readings DESC, sensor_id) AS INTEGER) AS rank,
+             sensor_id, readings, readings / sum(readings) OVER () AS share FROM s)
+SELECT * FROM r WHERE rank <= 10
+"""
+
+BUSIEST_ROADS_SQL = """
+WITH s AS (SELECT road_id, coalesce(sum(vehicle_count), 0)::BIGINT AS total_vehicles,
+                  count(*)::BIGINT AS readings
+           FROM lake_readings WHERE road_id IS NOT NULL GROUP BY ALL),
+r AS (SELECT CAST(row_number() OVER (ORDER BY total_vehicles DESC, road_id) AS INTEGER) AS rank,
+             road_id, total_vehicles, readings FROM s)
+SELECT * FROM r WHERE rank <= 10
+"""

@@ -18,15 +18,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.measures import congested
-from roadlens.functions.timefields import event_ts, floor_seconds, seconds_between, utc_date
+from roadlens.functions.timefields import (
+    TIMED_LAKE_DUCKDB, event_ts, floor_seconds, seconds_between, utc_date)
 from roadlens.schema import CONGESTION_THRESHOLD
+from roadlens.functions.rows import keep_rows
 
 DEFAULT_BUCKET_S = 60
 
 
 def _sensor_times(lake: DataFrame, *extra: str) -> DataFrame:
-    return (lake.select("sensor_id", *extra, event_ts(F.col("event_time")).alias("event_ts"))
-            .filter(F.col("sensor_id").isNotNull() & F.col("event_ts").isNotNull()))
+    rows = lake.select("sensor_id", *extra, event_ts(F.col("event_time")).alias("event_ts"))
+    return keep_rows(rows, F.col("sensor_id").isNotNull() & F.col("event_ts").isNotNull())
 
 
 def speed_ewma(lake: DataFrame, alpha: float = 0.3, bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
@@ -135,3 +137,54 @@ def sensor_daily_activity(lake: DataFrame) -> DataFrame:
                  F.sum("vehicle_count").cast("long").alias("total_vehicles"),
                  F.min("event_ts").alias("first_event_ts"),
                  F.max("event_ts").alias("last_event_ts")))
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -----------------------
+# Straightforward whole-sensor windows: fine for checking, not how the jobs run.
+
+_T = "WITH " + TIMED_LAKE_DUCKDB + " "
+
+SPEED_EWMA_SQL = _T + """
+, x AS (SELECT sensor_id, event_ts, average_speed AS v,
+               row_number() OVER (PARTITION BY sensor_id ORDER BY event_ts, landed_at, average_speed) AS i,
+               count(*) OVER (PARTITION BY sensor_id) AS n
+        FROM tl WHERE sensor_id IS NOT NULL AND event_us IS NOT NULL
+          AND average_speed IS NOT NULL AND NOT isnan(average_speed))
+SELECT sensor_id, max(n)::BIGINT AS readings, max(event_ts) AS last_event_ts,
+       sum(CASE WHEN i = 1 THEN pow(0.7, n - 1) ELSE 0.3 * pow(0.7, n - i) END * v) AS ewma_speed
+FROM x GROUP BY sensor_id
+"""
+
+CONGESTION_EPISODES_SQL = _T + """
+, d AS (SELECT DISTINCT sensor_id, event_ts, occupancy_rate FROM tl
+        WHERE sensor_id IS NOT NULL AND event_us IS NOT NULL AND occupancy_rate IS NOT NULL),
+o AS (SELECT *, occupancy_rate > 20 AS hot,
+             row_number() OVER (PARTITION BY sensor_id ORDER BY event_ts, occupancy_rate) AS pos FROM d),
+h AS (SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY event_ts, occupancy_rate) AS hpos
+      FROM o WHERE hot)
+SELECT sensor_id, min(event_ts) AS episode_start, max(event_ts) AS episode_end, count(*)::BIGINT AS readings
+FROM h GROUP BY sensor_id, pos - hpos
+"""
+
+SENSOR_GAPS_SQL = _T + """
+, d AS (SELECT DISTINCT sensor_id, event_us FROM tl WHERE sensor_id IS NOT NULL AND event_us IS NOT NULL),
+g AS (SELECT sensor_id, lag(event_us) OVER (PARTITION BY sensor_id ORDER BY event_us) AS a, event_us AS b FROM d)
+SELECT sensor_id, timezone('UTC', make_timestamp(a)) AS gap_start, timezone('UTC', make_timestamp(b)) AS gap_end,
+       (b - a) / 1000000.0 AS gap_s
+FROM g WHERE a IS NOT NULL AND b - a > 900000000
+"""
+
+STALE_SENSORS_SQL = _T + """
+, s AS (SELECT max(event_us) AS as_of FROM tl WHERE sensor_id IS NOT NULL),
+l AS (SELECT sensor_id, max(event_us) AS last_us FROM tl, s
+      WHERE sensor_id IS NOT NULL AND event_us <= as_of GROUP BY sensor_id)
+SELECT sensor_id, timezone('UTC', make_timestamp(last_us)) AS last_event_ts,
+       (as_of - last_us) / 1000000.0 AS silent_s
+FROM l, s WHERE as_of - last_us > 3600000000
+"""
+
+SENSOR_DAILY_ACTIVITY_SQL = _T + """
+SELECT sensor_id, CAST(make_timestamp(event_us) AS DATE) AS day, count(*)::BIGINT AS readings,
+       sum(vehicle_count)::BIGINT AS total_vehicles, min(event_ts) AS first_event_ts, max(event_ts) AS last_event_ts
+FROM tl WHERE sensor_id IS NOT NULL AND event_us IS NOT NULL GROUP BY ALL
+"""

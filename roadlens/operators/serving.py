@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.payload import double_field, is_object, parsed, string_field
 from roadlens.functions.timefields import event_ts
+from roadlens.functions.rows import keep_rows
 
 SNAPSHOTS = ["zone_stats", "road_stats", "congestion_stats"]
 
@@ -23,8 +24,8 @@ def snapshot_scan(lines: DataFrame) -> DataFrame:
     are skipped, absent fields are null."""
     part_files = lines.filter(F.col("file_name").startswith("part-") & F.col("file_name").endswith(".json"))
     doc = F.col("_doc")
-    return (part_files.select("snapshot", parsed(F.col("line")).alias("_doc"))
-            .filter(is_object(doc))
+    docs = part_files.select("snapshot", parsed(F.col("line")).alias("_doc"))
+    return (keep_rows(docs, is_object(doc))
             .select("snapshot",
                     string_field(doc, "zone").alias("zone"),
                     string_field(doc, "road_id").alias("road_id"),
@@ -74,3 +75,57 @@ def alert_feed(records: DataFrame) -> DataFrame:
     return cong.select("zone", "congestion_events", message.alias("message"))
 
 
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -----------------------
+
+_SNAPSHOT_RECORDS = """
+WITH f AS (SELECT snapshot, line FROM snapshot_lines
+           WHERE starts_with(file_name, 'part-') AND ends_with(file_name, '.json')),
+o AS (SELECT snapshot, line AS payload FROM f
+      WHERE coalesce(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' END, false)),
+rec AS (
+  SELECT snapshot,
+    CASE WHEN json_type(payload, '$.zone') = 'VARCHAR' THEN payload->>'$.zone' END AS zone,
+    CASE WHEN json_type(payload, '$.road_id') = 'VARCHAR' THEN payload->>'$.road_id' END AS road_id,
+    CASE WHEN json_type(payload, '$.road_type') = 'VARCHAR' THEN payload->>'$.road_type' END AS road_type,
+    CASE WHEN json_type(payload, '$.avg_vehicle_count') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN (payload->>'$.avg_vehicle_count')::DOUBLE END AS avg_vehicle_count,
+    CASE WHEN json_type(payload, '$.avg_occupancy_rate') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN (payload->>'$.avg_occupancy_rate')::DOUBLE END AS avg_occupancy_rate,
+    CASE WHEN json_type(payload, '$.avg_speed') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN (payload->>'$.avg_speed')::DOUBLE END AS avg_speed,
+    CASE WHEN json_type(payload, '$.congestion_events') IN ('BIGINT', 'UBIGINT')
+         THEN try_cast(payload->>'$.congestion_events' AS BIGINT) END AS congestion_events,
+    CASE WHEN json_type(payload, '$.processing_time') = 'VARCHAR'
+         THEN payload->>'$.processing_time' END AS pt
+  FROM o),
+recs AS (SELECT * EXCLUDE (pt), __PT__ AS processing_time FROM rec)
+"""
+
+
+def _records_sql() -> str:
+    from roadlens.functions.timefields import duckdb_event_us, duckdb_ts
+    return _SNAPSHOT_RECORDS.replace("__PT__", duckdb_ts(duckdb_event_us("pt")))
+
+
+SNAPSHOT_SCAN_SQL = _records_sql() + "SELECT * FROM recs"
+
+DASHBOARD_KPIS_SQL = _records_sql() + """
+, k AS (SELECT sum(avg_vehicle_count) FILTER (WHERE snapshot = 'zone_stats') AS vc,
+               coalesce(avg(avg_speed) FILTER (WHERE snapshot = 'road_stats'), 0.0) AS speed,
+               count(*) FILTER (WHERE snapshot = 'zone_stats')::BIGINT AS active_zones FROM recs)
+SELECT coalesce(trunc(vc), 0)::BIGINT AS traffic_intensity_index, speed AS global_avg_speed,
+       printf('%.2f km/h', speed) AS speed_label, active_zones FROM k
+"""
+
+ZONE_CHART_DATA_SQL = _records_sql() + """
+SELECT zone, avg_vehicle_count, avg_occupancy_rate FROM recs WHERE snapshot = 'zone_stats'
+"""
+
+ALERT_FEED_SQL = _records_sql() + """
+SELECT zone, congestion_events,
+       'High Congestion detected in **' || coalesce(zone, 'nan') || '**! ('
+       || coalesce(congestion_events::VARCHAR, 'nan') || ' high occupancy events logged)' AS message
+FROM recs WHERE snapshot = 'congestion_stats'
+"""

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.measures import congested, count_true
+from roadlens.functions.rows import keep_rows
 from roadlens.functions.timefields import (
-    event_ts, hour_start, is_rush, utc_date, utc_hour, with_time_fields)
+    TIMED_LAKE_DUCKDB, event_ts, hour_start, is_rush, utc_date, utc_hour, with_time_fields)
 from roadlens.schema import CONGESTION_THRESHOLD
 
 
@@ -26,9 +27,9 @@ def reading_time_fields(lake: DataFrame) -> DataFrame:
 
 def timed(readings: DataFrame, *columns: str) -> DataFrame:
     """Readings that carry a valid event time, with event_ts added."""
-    cols = list(dict.fromkeys(columns)) if columns else ["*"]
-    return (readings.select(*cols, event_ts(F.col("event_time")).alias("event_ts"))
-            .filter(F.col("event_ts").isNotNull()))
+    cols = list(dict.fromkeys(columns)) if columns else list(readings.columns)
+    parsed = readings.select(*cols, event_ts(F.col("event_time")).alias("event_ts"))
+    return keep_rows(parsed, F.col("event_ts").isNotNull())
 
 
 def _zone_means() -> list:
@@ -146,3 +147,96 @@ def offset_date_mismatch(lake: DataFrame) -> DataFrame:
     return (base.select("lake_date", utc_text.alias("utc_date"))
             .filter(~F.col("lake_date").eqNullSafe(F.col("utc_date")))
             .groupBy("lake_date", "utc_date").agg(F.count(F.lit(1)).alias("readings")))
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -----------------------
+
+_T = "WITH " + TIMED_LAKE_DUCKDB + " "
+_US_HOUR = "3600000000"
+_US_DAY = "86400000000"
+
+READING_TIME_FIELDS_SQL = _T + f"""
+SELECT sensor_id, event_time, event_ts,
+       CASE WHEN event_us IS NOT NULL THEN CAST(substr(event_time, 1, 10) AS DATE) END AS local_date,
+       CAST((event_us // {_US_HOUR}) % 24 AS INTEGER) AS utc_hour,
+       ((event_us // {_US_HOUR}) % 24) IN (7, 8, 9, 17, 18, 19) AS is_rush
+FROM tl
+"""
+
+WINDOWED_ZONE_STATS_SQL = _T + f"""
+SELECT zone, timezone('UTC', make_timestamp((event_us // {_US_HOUR}) * {_US_HOUR})) AS window_start,
+       timezone('UTC', make_timestamp((event_us // {_US_HOUR} + 1) * {_US_HOUR})) AS window_end,
+       count(*)::BIGINT AS readings, avg(vehicle_count) AS avg_vehicle_count,
+       avg(occupancy_rate) AS avg_occupancy_rate
+FROM tl WHERE event_us IS NOT NULL GROUP BY ALL
+"""
+
+SLIDING_ZONE_VOLUME_SQL = _T + """
+, w AS (SELECT zone, vehicle_count, (event_us // 300000000 - k) * 300000000 AS s
+        FROM tl, range(0, 3) AS r(k) WHERE event_us IS NOT NULL)
+SELECT zone, timezone('UTC', make_timestamp(s)) AS window_start,
+       timezone('UTC', make_timestamp(s + 900000000)) AS window_end,
+       count(*)::BIGINT AS readings, sum(vehicle_count)::BIGINT AS total_vehicles
+FROM w GROUP BY ALL
+"""
+
+CONGESTION_HEATMAP_SQL = _T + f"""
+SELECT zone, CAST((event_us // {_US_HOUR}) % 24 AS INTEGER) AS utc_hour, count(*)::BIGINT AS readings,
+       count(*) FILTER (WHERE occupancy_rate > 20)::BIGINT AS congested
+FROM tl WHERE event_us IS NOT NULL GROUP BY ALL
+"""
+
+DAILY_ZONE_STATS_SQL = _T + """
+SELECT CAST(make_timestamp(event_us) AS DATE) AS day, zone, count(*)::BIGINT AS readings,
+       sum(vehicle_count)::BIGINT AS total_vehicles, avg(vehicle_count) AS avg_vehicle_count,
+       avg(occupancy_rate) AS avg_occupancy_rate,
+       count(*) FILTER (WHERE occupancy_rate > 20)::BIGINT AS congestion_events
+FROM tl WHERE event_us IS NOT NULL GROUP BY ALL
+"""
+
+HOURLY_ROAD_SPEED_SQL = _T + f"""
+SELECT road_id, timezone('UTC', make_timestamp((event_us // {_US_HOUR}) * {_US_HOUR})) AS hour_start,
+       count(*)::BIGINT AS readings, avg(average_speed) AS avg_speed
+FROM tl WHERE event_us IS NOT NULL AND road_id IS NOT NULL GROUP BY ALL
+"""
+
+RUSH_OFFPEAK_ZONE_STATS_SQL = _T + f"""
+SELECT zone, ((event_us // {_US_HOUR}) % 24) IN (7, 8, 9, 17, 18, 19) AS is_rush, count(*)::BIGINT AS readings,
+       avg(vehicle_count) AS avg_vehicle_count, avg(average_speed) AS avg_speed,
+       avg(occupancy_rate) AS avg_occupancy_rate
+FROM tl WHERE event_us IS NOT NULL GROUP BY ALL
+"""
+
+PEAK_HOURS_SQL = _T + f"""
+, h AS (SELECT zone, CAST((event_us // {_US_HOUR}) % 24 AS INTEGER) AS utc_hour,
+               avg(vehicle_count) AS mean_vehicle_count
+        FROM tl WHERE event_us IS NOT NULL GROUP BY ALL HAVING avg(vehicle_count) IS NOT NULL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY zone ORDER BY mean_vehicle_count DESC, utc_hour)
+                     AS INTEGER) AS rank FROM h)
+SELECT zone, rank, utc_hour, mean_vehicle_count, utc_hour IN (7, 8, 9, 17, 18, 19) AS is_rush
+FROM r WHERE rank <= 3
+"""
+
+RECURRING_CONGESTION_SQL = _T + """
+, d AS (SELECT zone, CAST(make_timestamp(event_us) AS DATE) AS day,
+               (count(*) FILTER (WHERE occupancy_rate > 20))::DOUBLE / count(occupancy_rate) AS rate
+        FROM tl WHERE event_us IS NOT NULL GROUP BY ALL HAVING count(occupancy_rate) > 0),
+p AS (SELECT * FROM d WHERE rate > 0.5)
+SELECT zone, day, rate, count(*) OVER (PARTITION BY zone)::BIGINT AS problem_days FROM p
+"""
+
+OFFSET_DATE_MISMATCH_SQL = _T + """
+, u AS (SELECT lake_date, strftime(CAST(make_timestamp(event_us) AS DATE), '%Y-%m-%d') AS utc_date
+        FROM tl WHERE event_us IS NOT NULL)
+SELECT lake_date, utc_date, count(*)::BIGINT AS readings FROM u
+WHERE lake_date IS DISTINCT FROM utc_date GROUP BY ALL
+"""
+
+# zone_period_stats with start = midnight after the first event day, end = start + 7 days.
+ZONE_PERIOD_STATS_SQL = _T + f"""
+, b AS (SELECT (min(event_us) // {_US_DAY} + 1) * {_US_DAY} AS lo FROM tl)
+SELECT zone, count(*)::BIGINT AS readings, avg(vehicle_count) AS avg_vehicle_count,
+       avg(occupancy_rate) AS avg_occupancy_rate,
+       count(*) FILTER (WHERE occupancy_rate > 20)::BIGINT AS congestion_events
+FROM tl, b WHERE event_us >= lo AND event_us < lo + 7 * {_US_DAY} GROUP BY zone
+"""

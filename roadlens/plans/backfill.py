@@ -20,17 +20,24 @@ from pyspark.sql import types as T
 
 from roadlens.operators.history import as_metric_rows
 from roadlens.operators.metrics import split_metrics
-from roadlens.plans.store import HistoryStore, read_or_empty, utc
+from roadlens.plans.store import HistoryStore, micros, read_or_empty
 from roadlens.schema import CONGESTION_THRESHOLD, METRIC_COLUMNS
+from roadlens.session import checkpoint_root
 
 RUN_LOG_SCHEMA = T.StructType([T.StructField("processing_time", T.TimestampType())])
 
 
 def _running(partials: DataFrame, keys: list[str], measures: list[str], last_run: int) -> DataFrame:
-    """Running totals per key for every run from the key's first run on."""
+    """Running totals per key for every run from the key's first run on.
+
+    The run grid is unioned with the partials and summed per (key, run), so a
+    null key is a group like any other (a join would drop it).
+    """
     first = partials.groupBy(*keys).agg(F.min("k").alias("k0"))
-    grid = first.select(*keys, F.explode(F.sequence("k0", F.lit(last_run))).alias("k"))
-    full = grid.join(partials, keys + ["k"], "left")
+    grid = first.select(*keys, F.explode(F.sequence("k0", F.lit(last_run))).alias("k"),
+                        *[F.lit(None).cast(partials.schema[m].dataType).alias(m) for m in measures])
+    full = (grid.unionByName(partials.select(*keys, "k", *measures))
+            .groupBy(*keys, "k").agg(*[F.sum(m).alias(m) for m in measures]))
     upto = Window.partitionBy(*keys).orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
     return full.select(*keys, "k", *[F.sum(F.coalesce(F.col(m), F.lit(0))).over(upto).alias(m)
                                       for m in measures])
@@ -40,8 +47,7 @@ def backfill_rows(lake: DataFrame, start: dt.datetime, end: dt.datetime, every_s
                   threshold: float = CONGESTION_THRESHOLD) -> DataFrame:
     """The metric rows every scheduled run between start and end would have
     produced, in metric-row shape."""
-    start_us = int(utc(start).timestamp() * 1_000_000)
-    end_us = int(utc(end).timestamp() * 1_000_000)
+    start_us, end_us = micros(start), micros(end)
     if end_us < start_us:
         return lake.sparkSession.createDataFrame([], "result string").select(
             *[F.lit(None).alias(c) for c in METRIC_COLUMNS]).limit(0)
@@ -49,7 +55,8 @@ def backfill_rows(lake: DataFrame, start: dt.datetime, end: dt.datetime, every_s
     last_run = (end_us - start_us) // step
     landed = F.unix_micros("landed_at")
     first_run = F.greatest(F.lit(0), F.ceil((landed - F.lit(start_us)) / F.lit(step))).cast("int")
-    rows = lake.filter(landed <= F.lit(end_us)).withColumn("k", first_run)
+    # Readings landed after the last run time are seen by no run.
+    rows = lake.withColumn("k", first_run).filter(F.col("k") <= F.lit(last_run))
     partials = rows.groupBy("zone", "road_id", "road_type", "k").agg(
         F.sum("vehicle_count").cast("double").alias("vc_sum"), F.count("vehicle_count").alias("vc_n"),
         F.sum("occupancy_rate").alias("occ_sum"), F.count("occupancy_rate").alias("occ_n"),
@@ -93,7 +100,33 @@ def backfill_history(lake: DataFrame, history: HistoryStore, start: dt.datetime,
     rows = backfill_rows(lake, start, end, every_s, threshold)
     if done is not None:
         rows = rows.filter(F.unix_micros("processing_time") > F.lit(done))
+    checkpoint_root(spark)
     rows = rows.checkpoint(eager=True)
     history.append_metrics(split_metrics(rows))
     rows.select("processing_time").distinct().write.mode("append").parquet(log_path)
     return rows
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -----------------------
+# Runs every 300 s from the first landing (floored to the 300 s grid) to the
+# last landing; each run aggregates the rows landed by then.
+
+HISTORY_BACKFILL_SQL = """
+WITH b AS (SELECT (epoch_us(min(landed_at)) // 300000000) * 300000000 AS s, epoch_us(max(landed_at)) AS e
+           FROM lake_readings),
+runs AS (SELECT s + k * 300000000 AS t FROM b, range(0, (e - s) // 300000000 + 1) AS r(k)),
+l AS (SELECT *, epoch_us(landed_at) AS lu FROM lake_readings),
+z AS (SELECT runs.t, zone, avg(vehicle_count) AS vc, avg(occupancy_rate) AS occ,
+             count(*) FILTER (WHERE occupancy_rate > 20) AS cong
+      FROM runs JOIN l ON l.lu <= runs.t GROUP BY runs.t, zone),
+r AS (SELECT runs.t, road_id, road_type, avg(average_speed) AS sp
+      FROM runs JOIN l ON l.lu <= runs.t GROUP BY runs.t, road_id, road_type)
+SELECT 'zone' AS result, zone, NULL::VARCHAR AS road_id, NULL::VARCHAR AS road_type, vc AS avg_vehicle_count,
+       occ AS avg_occupancy_rate, NULL::DOUBLE AS avg_speed, NULL::BIGINT AS congestion_events,
+       timezone('UTC', make_timestamp(t)) AS processing_time FROM z
+UNION ALL
+SELECT 'road', NULL, road_id, road_type, NULL, NULL, sp, NULL, timezone('UTC', make_timestamp(t)) FROM r
+UNION ALL
+SELECT 'congestion', zone, NULL, NULL, NULL, NULL, NULL, cong::BIGINT, timezone('UTC', make_timestamp(t))
+FROM z WHERE cong > 0
+"""

@@ -58,3 +58,13 @@ def compact(lake: DataFrame, root: str, rows_per_file: int = 1_000_000) -> DataF
              .agg(F.count_distinct("file_name").alias("files_after")))
     return before.join(after, folder, "left").select(
         *folder, "rows", "files_before", F.coalesce("files_after", F.lit(0)).cast("long").alias("files_after"))
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -----------------------
+# With the default target of 1,000,000 rows per file.
+
+LAKE_COMPACTION_SQL = """
+SELECT lake_date, lake_zone, count(*)::BIGINT AS rows, count(DISTINCT file_name)::BIGINT AS files_before,
+       least(count(DISTINCT file_name), greatest(1, ceil(count(*) / 1000000)))::BIGINT AS files_after
+FROM lake_readings GROUP BY ALL
+"""

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.operators.quality import dedup_readings, with_quarantine_reason
+from roadlens.session import checkpoint_root
 
 
 def write_quarantine(lake: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Write clean readings and quarantined readings (with reason) apart."""
+    checkpoint_root(lake.sparkSession)
     classified = with_quarantine_reason(lake).checkpoint(eager=True)
     classified.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
     classified.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)

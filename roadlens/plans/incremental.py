@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from roadlens.operators.metrics import group_sums, metrics_from_sums
 from roadlens.plans.refresh import PublishTargets, publish
-from roadlens.plans.store import read_or_empty, utc
+from roadlens.plans.store import micros, read_or_empty, utc
 from roadlens.schema import CONGESTION_THRESHOLD, METRIC_ROW_SCHEMA
 
 COMMIT_SCHEMA = T.StructType([
@@ -63,7 +63,7 @@ def incremental_refresh(lake: DataFrame, state_root: str, run_time: dt.datetime,
             .first()["c"])
     version = last["version"] if last else None
     since_us = last["us"] if last else None
-    run_us = int(utc(run_time).timestamp() * 1_000_000)
+    run_us = micros(run_time)
 
     new_rows = lake.filter(F.unix_micros("landed_at") <= F.lit(run_us))
     if since_us is not None:

@@ -17,6 +17,7 @@ from roadlens.operators.history import output_check
 from roadlens.operators.metrics import group_sums, metrics_from_sums, split_metrics
 from roadlens.plans.store import HistoryStore, utc, write_snapshots
 from roadlens.schema import CONGESTION_THRESHOLD, METRIC_ROW_SCHEMA
+from roadlens.session import checkpoint_root
 
 
 class CheckFailed(RuntimeError):
@@ -64,6 +65,7 @@ def refresh(spark: SparkSession, lake: DataFrame | None, run_time: dt.datetime,
     # The sums table has one row per (zone, road) group; checkpointing it cuts
     # the lineage back to the lake so the six writes below never rescan it and
     # a lost executor does not force a rescan either.
+    checkpoint_root(spark)
     sums = sums.checkpoint(eager=True)
     if sums.isEmpty():
         return empty
@@ -91,3 +93,25 @@ def refresh_checks(spark: SparkSession, lake: DataFrame | None, history: History
     out = output_check(history.zone_history(), utc(run_time)).select(
         F.lit("run_reached_history").alias("check"), F.col("run_rows").alias("observed"), "passed")
     return inp.unionByName(out)
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -----------------------
+
+INPUT_CHECK_SQL = """
+SELECT 'raw_lake_has_data' AS "check", count(*)::BIGINT AS observed, count(*) > 0 AS passed FROM lake_readings
+"""
+
+# The refresh over every landed reading, stamped with the latest landing time.
+LAKE_REFRESH_SQL = """
+WITH t AS (SELECT max(landed_at) AS run_time FROM lake_readings)
+SELECT 'zone' AS result, zone, NULL::VARCHAR AS road_id, NULL::VARCHAR AS road_type,
+       avg(vehicle_count) AS avg_vehicle_count, avg(occupancy_rate) AS avg_occupancy_rate,
+       NULL::DOUBLE AS avg_speed, NULL::BIGINT AS congestion_events, any_value(t.run_time) AS processing_time
+FROM lake_readings, t GROUP BY zone
+UNION ALL
+SELECT 'road', NULL, road_id, road_type, NULL, NULL, avg(average_speed), NULL, any_value(t.run_time)
+FROM lake_readings, t GROUP BY road_id, road_type
+UNION ALL
+SELECT 'congestion', zone, NULL, NULL, NULL, NULL, NULL, count(*)::BIGINT, any_value(t.run_time)
+FROM lake_readings, t WHERE occupancy_rate > 20 GROUP BY zone
+"""

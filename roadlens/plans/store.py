@@ -32,6 +32,14 @@ def utc(moment: dt.datetime) -> dt.datetime:
     return moment.astimezone(dt.timezone.utc)
 
 
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def micros(moment: dt.datetime) -> int:
+    """Exact epoch microseconds of a datetime (naive values are UTC)."""
+    return (utc(moment) - _EPOCH) // dt.timedelta(microseconds=1)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A Parquet folder, or an empty frame with its schema if it does not exist."""
     if path_exists(spark, path):

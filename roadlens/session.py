@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,13 +33,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     must be visible to every executor, so a machine-local default is never
     invented here.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir or call "
-            "SparkContext.setCheckpointDir with a folder shared by the cluster")
+        if not path and sc.master.startswith("local"):
+            # A single-machine session: its own temporary folder is shared by
+            # every task it runs.
+            path = tempfile.mkdtemp(prefix="roadlens-ckpt-")
+        if not path:
+            raise RuntimeError(
+                "no checkpoint folder: set spark.checkpoint.dir or call "
+                "SparkContext.setCheckpointDir with a folder shared by the cluster")
+        sc.setCheckpointDir(path)
+        path = sc.getCheckpointDir() or path
     return path.rstrip("/")
 
 

@@ -16,14 +16,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.functions.measures import congested
 from roadlens.functions.payload import reading_columns
-from roadlens.operators.messages import routed_frame
+from roadlens.operators.messages import landed_side, routed_frame
 from roadlens.schema import CONGESTION_THRESHOLD
 
 
 def live_readings(messages: DataFrame) -> DataFrame:
     """Routable messages decoded into readings with their event_ts."""
-    routed = routed_frame(messages).filter(F.col("reason").isNull())
-    return routed.select(*reading_columns(F.col("_doc")), "event_ts")
+    routed = routed_frame(messages)
+    readings = routed.select(*reading_columns(F.col("_doc")), "event_ts", "reason")
+    return landed_side(readings).drop("reason")
 
 
 def zone_stats_view(messages: DataFrame) -> DataFrame:
