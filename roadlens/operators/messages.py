@@ -102,13 +102,13 @@ def encode_readings(readings: DataFrame) -> DataFrame:
 
     The value is one JSON object with the eight reading fields in wire order;
     null fields are written as JSON null and measures carry at most one
-    decimal.
+    decimal.  JSON has no number for NaN, so a NaN measure is written as null.
     """
     fields = []
     for name in READING_FIELDS:
         col = F.col(name)
         if name in ("average_speed", "occupancy_rate"):
-            col = F.bround(col, 1)
+            col = F.when(~F.isnan(col), F.bround(col, 1))
         fields.append(col.alias(name))
     value = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
     return readings.select(F.lit(None).cast("binary").alias("key"), value.cast("binary").alias("value"))
