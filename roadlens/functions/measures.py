@@ -10,8 +10,10 @@ from roadlens.schema import CONGESTION_THRESHOLD, MEASURE_BOUNDS
 
 def congested(occupancy: Column, threshold: float = CONGESTION_THRESHOLD) -> Column:
     """Occupancy strictly above the threshold.  Spark orders NaN above every
-    number, so NaN counts as congested; null and the threshold itself do not."""
-    return F.coalesce(occupancy > F.lit(float(threshold)), F.lit(False))
+    number, so NaN counts as congested; the threshold itself does not.  Null
+    occupancy gives null, which filters and ``count_if`` treat as not
+    congested; kept as a plain comparison so it can reach the Parquet scan."""
+    return occupancy > F.lit(float(threshold))
 
 
 def count_true(cond: Column) -> Column:

@@ -53,7 +53,7 @@ def zone_volume_forecast(lake: DataFrame, days: int = 7, horizon_days: int = 7)
     # Same hour on each of the previous days.
     lags = grid.select("zone", "hour_start",
                        F.explode(F.sequence(F.lit(1), F.lit(days))).alias("k"))
-    lags = lags.withColumn("src", F.col("hour_start") - F.make_dt_interval(F.col("k") * 24))
+    lags = lags.withColumn("src", F.col("hour_start") - F.make_dt_interval(days=F.col("k")))
     profile = (lags.join(hourly.select("zone", F.col("hour_start").alias("src"), "vc_sum", "vc_n"),
                          ["zone", "src"], "left")
                .groupBy("zone", "hour_start")
