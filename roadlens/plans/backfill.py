@@ -30,17 +30,17 @@ RUN_LOG_SCHEMA = T.StructType([T.StructField("processing_time", T.TimestampType(
 def _running(partials: DataFrame, keys: list[str], measures: list[str], last_run: int) -> DataFrame:
     """Running totals per key for every run from the key's first run on.
 
-    The run grid is unioned with the partials and summed per (key, run), so a
-    null key is a group like any other (a join would drop it).
+    The running sums are taken over the sparse (key, run) rows that carry new
+    readings; each is then repeated for the runs up to the key's next such
+    row with ``explode(sequence(...))``, so the dense run grid is produced
+    without another shuffle.  Grouping and windows treat a null key as a key.
     """
-    first = partials.groupBy(*keys).agg(F.min("k").alias("k0"))
-    grid = first.select(*keys, F.explode(F.sequence("k0", F.lit(last_run))).alias("k"),
-                        *[F.lit(None).cast(partials.schema[m].dataType).alias(m) for m in measures])
-    full = (grid.unionByName(partials.select(*keys, "k", *measures))
-            .groupBy(*keys, "k").agg(*[F.sum(m).alias(m) for m in measures]))
-    upto = Window.partitionBy(*keys).orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
-    return full.select(*keys, "k", *[F.sum(F.coalesce(F.col(m), F.lit(0))).over(upto).alias(m)
-                                      for m in measures])
+    order = Window.partitionBy(*keys).orderBy("k")
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    sparse = partials.select(
+        *keys, "k", F.lead("k", 1, last_run + 1).over(order).alias("_next"),
+        *[F.sum(m).over(upto).alias(m) for m in measures])
+    return sparse.select(*keys, F.explode(F.sequence("k", F.col("_next") - 1)).alias("k"), *measures)
 
 
 def backfill_rows(lake: DataFrame, start: dt.datetime, end: dt.datetime, every_s: int = 300,
@@ -62,7 +62,6 @@ def backfill_rows(lake: DataFrame, start: dt.datetime, end: dt.datetime, every_s
         F.sum("occupancy_rate").alias("occ_sum"), F.count("occupancy_rate").alias("occ_n"),
         F.sum("average_speed").alias("speed_sum"), F.count("average_speed").alias("speed_n"),
         count_true(congested(F.col("occupancy_rate"), threshold)).alias("congested"))
-    # NaN must stay NaN in a running sum; coalesce only fills missing runs.
     zone_part = partials.groupBy("zone", "k").agg(
         *[F.sum(c).alias(c) for c in ["vc_sum", "vc_n", "occ_sum", "occ_n", "congested"]])
     road_part = partials.groupBy("road_id", "road_type", "k").agg(

@@ -10,7 +10,13 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str = "local[*]", app_name: str = "roadlens",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session tuned for roadlens jobs: UTC clock, adaptive execution, no UI."""
+    """A session tuned for roadlens jobs: UTC clock, adaptive execution, no UI.
+
+    ``shuffle_partitions`` is the starting partition count of shuffles;
+    adaptive execution coalesces small ones, so on a cluster set it high
+    enough that the largest shuffle's partitions fit in executor memory.
+    Streaming state is partitioned by it and fixed at a query's first start.
+    """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
@@ -19,6 +25,10 @@ def build_session(master: str = "local[*]", app_name: str = "roadlens",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # Streaming state (dedup hashes, live aggregates) lives in RocksDB on
+        # local disk instead of the JVM heap, so it can outgrow memory.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

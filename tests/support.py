@@ -46,16 +46,18 @@ def _norm(v):
     return v
 
 
+def _exact_part(row):
+    """The non-float fields of a row, as a sortable key."""
+    return tuple((0, "") if v is None else (2, repr(v)) for v in row if not isinstance(v, float))
+
+
+def _float_part(row):
+    return tuple(v for v in row if isinstance(v, float))
+
+
 def _sort_key(row):
-    out = []
-    for v in row:
-        if v is None:
-            out.append((0, ""))
-        elif isinstance(v, float):
-            out.append((1, f"{v:.6e}"))
-        else:
-            out.append((2, repr(v)))
-    return out
+    # Exact fields first; floats only order rows that agree on everything else.
+    return (_exact_part(row), _float_part(row))
 
 
 def _same(a, b) -> bool:

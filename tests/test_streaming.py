@@ -84,7 +84,7 @@ def test_live_tables_survive_restarts(spark, msgs, scratch, view, batch):
 
     _run_three_times(spark, msgs, scratch, start)
     got = spark.read.parquet(table)
-    # The same view over the whole table as a batch is the reference.
+    # The same view over the whole table, computed as a batch, is the expected result.
     expected = view(msgs)
     assert got.columns == expected.columns
     assert_rows_match(got.collect(), expected.collect(), label=view.__name__)
