@@ -38,9 +38,11 @@ def event_ts(text: Column) -> Column:
     times cheaper than extracting regex groups.
     """
     n = F.length(text)
-    # Offset: a trailing 'Z', or '+HH:MM' / '-HH:MM' as the last six characters.
+    # Offset: a trailing 'Z', or '+HH:MM' / '-HH:MM' as the last six
+    # characters after a time.  The pattern reads a date followed by six such
+    # characters as separator plus HH:MM, so a numeric offset needs n >= 22.
     has_z = F.endswith(text, F.lit("Z"))
-    has_num_off = _char(text, n - 5).isin("+", "-") & (_char(text, n - 2) == ":")
+    has_num_off = (n >= 22) & _char(text, n - 5).isin("+", "-") & (_char(text, n - 2) == ":")
     off_len = F.when(has_z, 1).when(has_num_off, 6).otherwise(0)
     body_len = n - off_len
     off_h = F.when(has_num_off, F.substring(text, n - 4, 2).cast("int")).otherwise(F.lit(0))

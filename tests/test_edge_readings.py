@@ -99,7 +99,10 @@ EVENT_TIMES = [
     ("2024-01-01T08:00:00Z", "2024-01-01 08:00:00"),
     ("2024-01-01 08:00", "2024-01-01 08:00:00"),
     ("2024-01-01T08:00:00.123Z", "2024-01-01 08:00:00.123000"),
-    ("2024-01-01+02:00", "2023-12-31 22:00:00"),
+    # A date then six characters reads as separator plus HH:MM, not an offset.
+    ("2024-01-01+02:00", "2024-01-01 02:00:00"),
+    ("2024-01-01T02:00+02:00", "2024-01-01 00:00:00"),
+    ("2024-01-01Z", "2024-01-01 00:00:00"),
     ("2024-02-30T00:00:00", None),
     ("2024", None),
     ("2024-1-1", None),
