@@ -109,7 +109,10 @@ def route_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_messages(spark: SparkSession, root: str) -> DataFrame:
-    return M.rejected_messages(tables.sensor_messages(spark, root))
+    """Writes the unlandable messages to a quarantine table and returns it."""
+    out = fresh_folder(spark, "rejected_messages")
+    M.rejected_messages(tables.sensor_messages(spark, root)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def landing_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -335,9 +338,12 @@ def zone_chart_data(spark: SparkSession, root: str) -> DataFrame:
 # ---- publishing ------------------------------------------------------------------
 
 def topic_publish(spark: SparkSession, root: str) -> DataFrame:
-    """The topic messages stored readings become (write them with
-    ``roadlens.operators.messages.publish``)."""
-    return M.encode_readings(tables.lake_readings(spark, root))
+    """Publishes the stored readings as topic records below the checkpoint
+    folder (``roadlens.operators.messages.publish`` writes to a broker) and
+    returns the published key and value."""
+    out = fresh_folder(spark, "topic_publish")
+    M.publish_records(M.encode_readings(tables.lake_readings(spark, root)), out)
+    return spark.read.parquet(out).select("key", "value")
 
 
 # ---- refresh, backfill and curated tables (write below the checkpoint folder) ----
@@ -384,11 +390,14 @@ def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     first, last = _span(lake, "landed_at")
     if first is None:
         return spark.createDataFrame([], METRIC_ROW_SCHEMA)
-    state = fresh_folder(spark, "incremental_refresh")
+    out = fresh_folder(spark, "incremental_refresh")
+    targets = refresh_plan.PublishTargets(
+        json_root=f"{out}/snapshots/json", parquet_root=f"{out}/snapshots/parquet",
+        history=HistoryStore(spark, f"{out}/history"))
     span = last - first
     rows = None
     for run_time in (first + span / 3, first + 2 * span / 3, last):
-        rows = incremental.incremental_refresh(lake, state, run_time)
+        rows = incremental.incremental_refresh(lake, f"{out}/state", run_time, targets)
     return rows
 
 

@@ -10,7 +10,7 @@ from roadlens.functions.payload import (
     reading_columns, with_routing)
 from roadlens.functions.rows import keep_rows
 from roadlens.functions.timefields import seconds_between, utc_date
-from roadlens.schema import READING_FIELDS
+from roadlens.schema import READING_FIELDS, TOPIC
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -121,6 +121,21 @@ def publish(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
      .option("topic", topic).save())
 
 
+def publish_records(messages: DataFrame, path: str, topic: str = TOPIC, partitions: int = 8) -> None:
+    """Append messages as topic records under a folder that
+    :func:`roadlens.sources.topic.record_stream` replays.
+
+    Records are spread over ``partitions`` by a hash of the value, like an
+    unkeyed producer; offsets are unique and increase within a write task.
+    """
+    (messages.select(
+        "key", "value", F.lit(topic).alias("topic"),
+        F.pmod(F.xxhash64("value"), F.lit(partitions)).cast("int").alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
+     .write.mode("append").parquet(path))
+
+
 # ---- reference SQL (DuckDB, tables as views under their names) -----------------------
 
 _R = "WITH " + ROUTED_MESSAGES_DUCKDB + " "
