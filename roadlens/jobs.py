@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.operators import alerts as AL
 from roadlens.operators import approx as A
 from roadlens.operators import cubes as C
 from roadlens.operators import forecast as FC
@@ -472,3 +473,17 @@ def live_congestion_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def live_landing_counts(spark: SparkSession, root: str) -> DataFrame:
     return _live(spark, root, "live_landing_counts", live.landing_counts_view)
+
+
+# ---- alerts -------------------------------------------------------------------------------
+
+def road_congestion_rate(spark: SparkSession, root: str) -> DataFrame:
+    return AL.road_congestion_rate(tables.lake_readings(spark, root))
+
+
+def zone_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
+    return AL.zone_hourly_profile(tables.lake_readings(spark, root))
+
+
+def speed_drop_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return AL.speed_drop_alerts(tables.lake_readings(spark, root))

@@ -3,6 +3,7 @@
 import pytest
 
 from roadlens import jobs
+from roadlens.operators import alerts as AL
 from roadlens.operators import cubes as CU
 from roadlens.operators import history as HI
 from roadlens.operators import messages as ME
@@ -89,6 +90,9 @@ CASES = {
     "incremental_refresh": (jobs.incremental_refresh, RF.LAKE_REFRESH_SQL),
     "history_backfill": (jobs.history_backfill, BF.HISTORY_BACKFILL_SQL),
     "lake_compaction": (jobs.lake_compaction, CP.LAKE_COMPACTION_SQL),
+    "road_congestion_rate": (jobs.road_congestion_rate, AL.ROAD_CONGESTION_RATE_SQL),
+    "zone_hourly_profile": (jobs.zone_hourly_profile, AL.ZONE_HOURLY_PROFILE_SQL),
+    "speed_drop_alerts": (jobs.speed_drop_alerts, AL.SPEED_DROP_ALERTS_SQL),
 }
 
 
