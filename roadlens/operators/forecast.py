@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from roadlens.functions.timefields import event_ts, hour_start
 from roadlens.functions.zones import canonical_zone
 from roadlens.schema import ZONES
+from roadlens.session import checkpoint_root
 from roadlens.functions.rows import keep_rows
 
 _DAY_S = 86400
@@ -39,7 +40,11 @@ def zone_volume_forecast(lake: DataFrame, days: int = 7, horizon_days: int = 7)
     """Forecast and actual mean vehicle count per canonical zone and hour over
     the ``horizon_days`` days before the UTC midnight that starts the day of
     the latest reading."""
-    hourly = hourly_zone_volume(lake)
+    # One row per zone and hour: tiny next to the lake, and read by every
+    # branch below, so it is checkpointed once instead of rescanning the lake
+    # per branch.
+    checkpoint_root(lake.sparkSession)
+    hourly = hourly_zone_volume(lake).checkpoint(eager=True)
     # D: midnight starting the day of the latest event (one-row aggregate).
     ref = hourly.agg(F.max("last_ts").alias("_last")).select(
         F.timestamp_seconds(F.floor(F.unix_seconds("_last") / _DAY_S) * _DAY_S).alias("d"))

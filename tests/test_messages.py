@@ -50,6 +50,7 @@ def test_routing_cases(messages):
 
 
 def test_decode_types(spark):
+    # A payload made up for the test, with fields of the wrong JSON type.
     payload = ('{"sensor_id":12,"road_id":"r","road_type":"Street","zone":"Z","vehicle_count":7.5,'
                '"average_speed":"52.8","occupancy_rate":3,"event_time":"2024-01-01","x":{"y":1}}')
     df = spark.createDataFrame([(None, payload.encode(), "t", 0, 0, dt.datetime(2024, 1, 1), 0)], MESSAGE_SCHEMA)
