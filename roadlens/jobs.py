@@ -112,7 +112,7 @@ def route_messages(spark: SparkSession, root: str) -> DataFrame:
 def rejected_messages(spark: SparkSession, root: str) -> DataFrame:
     """Writes the unlandable messages to a quarantine table and returns it."""
     out = fresh_folder(spark, "rejected_messages")
-    M.rejected_messages(tables.sensor_messages(spark, root)).write.mode("overwrite").parquet(out)
+    M.rejected_messages(tables.sensor_messages(spark, root)).write.parquet(out)
     return spark.read.parquet(out)
 
 

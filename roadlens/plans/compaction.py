@@ -10,6 +10,8 @@ several tasks instead of one.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,22 +19,25 @@ from pyspark.sql import types as T
 from roadlens.plans.store import read_or_empty
 from roadlens.schema import LAKE_SCHEMA, READING_FIELDS
 
-VERSION_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
+VERSION_SCHEMA = T.StructType([T.StructField("version", T.LongType()),
+                               T.StructField("path", T.StringType())])
 COMPACT_SCHEMA = T.StructType(
     [f for f in LAKE_SCHEMA.fields if f.name != "file_name"])
 
 
-def current_version(spark: SparkSession, root: str) -> int | None:
-    return read_or_empty(spark, f"{root}/_versions", VERSION_SCHEMA).agg(F.max("version")).first()[0]
+def current_version(spark: SparkSession, root: str):
+    """(version, folder) of the newest committed version, or None."""
+    return (read_or_empty(spark, f"{root}/_versions", VERSION_SCHEMA)
+            .agg(F.max_by(F.struct("version", "path"), "version").alias("v")).first()["v"])
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The lake as of its newest committed version, with the file each row
     lives in."""
-    version = current_version(spark, root)
-    if version is None:
+    current = current_version(spark, root)
+    if current is None:
         return spark.createDataFrame([], COMPACT_SCHEMA).withColumn("file_name", F.lit(None).cast("string"))
-    return (spark.read.schema(COMPACT_SCHEMA).parquet(f"{root}/v{version}")
+    return (spark.read.schema(COMPACT_SCHEMA).parquet(current["path"])
             .withColumn("file_name", F.element_at(F.split(F.input_file_name(), "/"), -1)))
 
 
@@ -48,12 +53,16 @@ def compact(lake: DataFrame, root: str, rows_per_file: int = 1_000_000) -> DataF
     ).alias("n_files"))
     salt = F.pmod(F.xxhash64(*READING_FIELDS, "landed_at"), F.col("n_files"))
     rows = lake.join(target, folder).withColumn("_salt", salt)
-    version = (current_version(spark, root) or 0) + 1
-    out = f"{root}/v{version}"
+    current = current_version(spark, root)
+    version = (current["version"] if current else 0) + 1
+    # Each attempt writes a folder of its own; only the version row makes it
+    # current, so an attempt that fails part-way is never seen and nothing is
+    # overwritten.
+    out = f"{root}/v{version}-{uuid.uuid4().hex}"
     (rows.repartition(*folder, "_salt")
      .select(*[f.name for f in COMPACT_SCHEMA.fields])
-     .write.mode("overwrite").partitionBy(*folder).parquet(out))
-    spark.createDataFrame([(version,)], VERSION_SCHEMA).write.mode("append").parquet(f"{root}/_versions")
+     .write.partitionBy(*folder).parquet(out))
+    spark.createDataFrame([(version, out)], VERSION_SCHEMA).write.mode("append").parquet(f"{root}/_versions")
     after = (read_current(spark, root).groupBy(*folder)
              .agg(F.count_distinct("file_name").alias("files_after")))
     return before.join(after, folder, "left").select(

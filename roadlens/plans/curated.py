@@ -12,13 +12,14 @@ from roadlens.session import checkpoint_root
 
 
 def write_quarantine(lake: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write clean readings and quarantined readings (with reason) apart."""
+    """Write clean readings and quarantined readings (with reason) apart, to
+    new folders (existing ones are refused, never replaced)."""
     checkpoint_root(lake.sparkSession)
     classified = with_quarantine_reason(lake).checkpoint(eager=True)
-    classified.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
-    classified.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    classified.filter(F.col("reason").isNull()).drop("reason").write.parquet(clean_path)
+    classified.filter(F.col("reason").isNotNull()).write.parquet(quarantine_path)
 
 
 def write_dedup(lake: DataFrame, path: str) -> None:
     """Write each distinct reading once with its first landing and copy count."""
-    dedup_readings(lake).write.mode("overwrite").parquet(path)
+    dedup_readings(lake).write.parquet(path)

@@ -2,22 +2,24 @@
 
 State lives under one folder:
 
-* ``sums/version=N``  sums and counts per (zone, road_id, road_type) after run N
+* ``sums/<attempt>``  sums and counts per (zone, road_id, road_type) after a run
 * ``folds``           (version, file_name) of every file folded in by run N
-* ``commits``         (version, run_time) appended last, when run N is complete
+* ``commits``         (version, run_time, sums folder) appended last, when run N
+                      is complete
 
-A run reads the newest committed version, takes only rows that landed after
+Every attempt writes its sums to a folder of its own, so nothing is ever
+overwritten or deleted.  A run reads the newest committed version, takes only rows that landed after
 that version's run time and no later than its own (a Parquet filter on
 landed_at, so old files are skipped at the scan), drops files already folded,
 adds their sums to the stored ones and writes version N+1.  Only the commit
 row makes the new version visible, so a failed run leaves the state as it
-was: its half-written version folder and fold rows are ignored and
-overwritten by the next attempt.
+was: its sums folder and fold rows are simply never referenced.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +33,7 @@ from roadlens.schema import CONGESTION_THRESHOLD, METRIC_ROW_SCHEMA
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("run_time", T.TimestampType()),
+    T.StructField("sums", T.StringType()),
 ])
 FOLD_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
@@ -59,7 +62,8 @@ def incremental_refresh(lake: DataFrame, state_root: str, run_time: dt.datetime,
     spark = lake.sparkSession
     root = state_root.rstrip("/")
     last = (read_or_empty(spark, f"{root}/commits", COMMIT_SCHEMA)
-            .agg(F.max_by(F.struct("version", F.unix_micros("run_time").alias("us")), "version").alias("c"))
+            .agg(F.max_by(F.struct("version", F.unix_micros("run_time").alias("us"), "sums"), "version")
+                 .alias("c"))
             .first()["c"])
     version = last["version"] if last else None
     since_us = last["us"] if last else None
@@ -71,7 +75,7 @@ def incremental_refresh(lake: DataFrame, state_root: str, run_time: dt.datetime,
         folded = (spark.read.schema(FOLD_SCHEMA).parquet(f"{root}/folds")
                   .filter(F.col("version") <= version).select("file_name"))
         new_rows = new_rows.join(folded, ["file_name"], "left_anti")
-        old = spark.read.schema(SUM_SCHEMA).parquet(f"{root}/sums/version={version}")
+        old = spark.read.schema(SUM_SCHEMA).parquet(last["sums"])
     else:
         old = spark.createDataFrame([], SUM_SCHEMA)
     new_sums = group_sums(new_rows, threshold).select(*[F.col(f.name).cast(f.dataType) for f in SUM_SCHEMA])
@@ -80,12 +84,14 @@ def incremental_refresh(lake: DataFrame, state_root: str, run_time: dt.datetime,
                 .agg(*[F.sum(c).cast(SUM_SCHEMA[c].dataType).alias(c) for c in SUM_SCHEMA.names[3:]]))
 
     nxt = (version or 0) + 1
-    combined.write.mode("overwrite").parquet(f"{root}/sums/version={nxt}")
+    sums_path = f"{root}/sums/{uuid.uuid4().hex}"
+    combined.write.parquet(sums_path)
     (new_rows.select(F.lit(nxt).cast("long").alias("version"), "file_name").distinct()
      .write.mode("append").parquet(f"{root}/folds"))
-    spark.createDataFrame([(nxt, utc(run_time))], COMMIT_SCHEMA).write.mode("append").parquet(f"{root}/commits")
+    (spark.createDataFrame([(nxt, utc(run_time), sums_path)], COMMIT_SCHEMA)
+     .write.mode("append").parquet(f"{root}/commits"))
 
-    sums = spark.read.schema(SUM_SCHEMA).parquet(f"{root}/sums/version={nxt}")
+    sums = spark.read.schema(SUM_SCHEMA).parquet(sums_path)
     if sums.isEmpty():
         return spark.createDataFrame([], METRIC_ROW_SCHEMA)
     rows = metrics_from_sums(sums, utc(run_time))
