@@ -113,6 +113,42 @@ def metrics_from_sums(sums: DataFrame, run_time: dt.datetime | None) -> DataFram
     return zone_rows.unionByName(road_rows).unionByName(congestion_rows).select(*METRIC_COLUMNS)
 
 
+def refresh_metrics(readings: DataFrame, run_time: dt.datetime | None,
+                    threshold: float = CONGESTION_THRESHOLD) -> DataFrame:
+    """Zone, road and congestion results from one scan, in metric-row shape.
+
+    Grouping sets aggregate each reading into its zone group and its road
+    group in the same pass, so every mean is taken straight over the
+    readings, exactly as the separate group-bys would take it.
+    """
+    stamp = F.lit(run_time).cast("timestamp") if run_time is not None else F.lit(None).cast("timestamp")
+    sets = readings.groupingSets([["zone"], ["road_id", "road_type"]], "zone", "road_id", "road_type").agg(
+        F.grouping_id().alias("_gid"),
+        F.avg("vehicle_count").alias("avg_vehicle_count"),
+        F.avg("occupancy_rate").alias("avg_occupancy_rate"),
+        F.avg("average_speed").alias("avg_speed"),
+        count_true(congested(F.col("occupancy_rate"), threshold)).alias("_congested"))
+    # grouping_id has one bit per grouping column: zone sets leave road_id and
+    # road_type out (bits 1 and 0), road sets leave zone out (bit 2).
+    zone_rows = sets.filter(F.col("_gid") == 3).select(
+        F.lit("zone").alias("result"), "zone",
+        F.lit(None).cast("string").alias("road_id"), F.lit(None).cast("string").alias("road_type"),
+        "avg_vehicle_count", "avg_occupancy_rate", F.lit(None).cast("double").alias("avg_speed"),
+        F.lit(None).cast("long").alias("congestion_events"), stamp.alias("processing_time"))
+    road_rows = sets.filter(F.col("_gid") == 4).select(
+        F.lit("road").alias("result"), F.lit(None).cast("string").alias("zone"), "road_id", "road_type",
+        F.lit(None).cast("double").alias("avg_vehicle_count"),
+        F.lit(None).cast("double").alias("avg_occupancy_rate"), "avg_speed",
+        F.lit(None).cast("long").alias("congestion_events"), stamp.alias("processing_time"))
+    congestion_rows = sets.filter((F.col("_gid") == 3) & (F.col("_congested") > 0)).select(
+        F.lit("congestion").alias("result"), "zone",
+        F.lit(None).cast("string").alias("road_id"), F.lit(None).cast("string").alias("road_type"),
+        F.lit(None).cast("double").alias("avg_vehicle_count"),
+        F.lit(None).cast("double").alias("avg_occupancy_rate"), F.lit(None).cast("double").alias("avg_speed"),
+        F.col("_congested").alias("congestion_events"), stamp.alias("processing_time"))
+    return zone_rows.unionByName(road_rows).unionByName(congestion_rows).select(*METRIC_COLUMNS)
+
+
 def split_metrics(rows: DataFrame) -> dict[str, DataFrame]:
     """The zone, road and congestion tables inside a metric-row frame."""
     return {

@@ -1,8 +1,8 @@
 """The scheduled refresh: check the lake, compute the metrics, publish them.
 
-One scan of the lake aggregates sums and counts per (zone, road_id,
-road_type); zone, road and congestion results all roll up from that small
-table, which is checkpointed once and read by every write.
+One scan of the lake computes zone, road and congestion results together
+(grouping sets); the small result is checkpointed once and read by every
+write.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.operators.history import output_check
-from roadlens.operators.metrics import group_sums, metrics_from_sums, split_metrics
+from roadlens.operators.metrics import refresh_metrics, split_metrics
 from roadlens.plans.store import HistoryStore, utc, write_snapshots
 from roadlens.schema import CONGESTION_THRESHOLD, METRIC_ROW_SCHEMA
 from roadlens.session import checkpoint_root
@@ -61,15 +61,13 @@ def refresh(spark: SparkSession, lake: DataFrame | None, run_time: dt.datetime,
     empty = spark.createDataFrame([], METRIC_ROW_SCHEMA)
     if lake is None:
         return empty
-    sums = group_sums(lake, threshold)
-    # The sums table has one row per (zone, road) group; checkpointing it cuts
-    # the lineage back to the lake so the six writes below never rescan it and
-    # a lost executor does not force a rescan either.
+    # One row per zone and per road group: checkpointing it cuts the lineage
+    # back to the lake, so the writes below never rescan it and a lost
+    # executor does not force a rescan either.
     checkpoint_root(spark)
-    sums = sums.checkpoint(eager=True)
-    if sums.isEmpty():
+    rows = refresh_metrics(lake, utc(run_time), threshold).checkpoint(eager=True)
+    if rows.isEmpty():
         return empty
-    rows = metrics_from_sums(sums, utc(run_time))
     publish(rows, targets)
     if targets.history is not None:
         check = output_check(targets.history.zone_history(), utc(run_time)).first()
