@@ -238,5 +238,6 @@ ZONE_PERIOD_STATS_SQL = _T + f"""
 SELECT zone, count(*)::BIGINT AS readings, avg(vehicle_count) AS avg_vehicle_count,
        avg(occupancy_rate) AS avg_occupancy_rate,
        count(*) FILTER (WHERE occupancy_rate > 20)::BIGINT AS congestion_events
-FROM tl, b WHERE event_us >= lo AND event_us < lo + 7 * {_US_DAY} GROUP BY zone
+FROM tl WHERE event_us >= (SELECT lo FROM b) AND event_us < (SELECT lo FROM b) + 7 * {_US_DAY}
+GROUP BY zone
 """
