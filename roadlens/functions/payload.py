@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadlens.functions.timefields import event_ts
+from roadlens.functions.timefields import duckdb_event_us, duckdb_ts, event_ts
 from roadlens.schema import READING_FIELDS
 
 _INTEGER_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
@@ -128,7 +128,6 @@ ROUTED_MESSAGES_DUCKDB = (
 
 
 def _fill_routed() -> str:
-    from roadlens.functions.timefields import duckdb_event_us, duckdb_ts
     return (ROUTED_MESSAGES_DUCKDB.replace("__EVENT_US__", duckdb_event_us("et"))
             .replace("__EVENT_TS__", duckdb_ts("event_us")))
 

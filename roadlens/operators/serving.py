@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.payload import double_field, is_object, parsed, string_field
-from roadlens.functions.timefields import event_ts
+from roadlens.functions.timefields import duckdb_event_us, duckdb_ts, event_ts
 from roadlens.functions.rows import keep_rows
 
 SNAPSHOTS = ["zone_stats", "road_stats", "congestion_stats"]
@@ -105,7 +105,6 @@ recs AS (SELECT * EXCLUDE (pt), __PT__ AS processing_time FROM rec)
 
 
 def _records_sql() -> str:
-    from roadlens.functions.timefields import duckdb_event_us, duckdb_ts
     return _SNAPSHOT_RECORDS.replace("__PT__", duckdb_ts(duckdb_event_us("pt")))
 
 
