@@ -39,8 +39,16 @@ def road_speed_view(messages: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("readings"), F.avg("average_speed").alias("avg_speed")))
 
 
-def windowed_zone_stats_view(messages: DataFrame, window: str = "1 hour") -> DataFrame:
-    return (live_readings(messages).groupBy("zone", F.window("event_ts", window).alias("w"))
+def windowed_zone_stats_view(messages: DataFrame, window: str = "1 hour",
+                             watermark: str | None = None) -> DataFrame:
+    """Zone metrics per event-time window.  Without a watermark every window
+    stays open, so readings days late still count; with one, state for
+    windows older than the watermark is dropped and late readings for them
+    are discarded (use :func:`start_append_table`)."""
+    readings = live_readings(messages)
+    if watermark:
+        readings = readings.withWatermark("event_ts", watermark)
+    return (readings.groupBy("zone", F.window("event_ts", window).alias("w"))
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.avg("vehicle_count").alias("avg_vehicle_count"),
                  F.avg("occupancy_rate").alias("avg_occupancy_rate"))
@@ -64,6 +72,16 @@ def landing_counts_view(messages: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("messages")))
 
 
+def start_append_table(view: DataFrame, result_path: str, checkpoint: str,
+                       trigger: str | None = "10 seconds") -> StreamingQuery:
+    """Append each window of a watermarked view once it is final, through the
+    exactly-once Parquet file sink."""
+    writer = (view.writeStream.outputMode("append").format("parquet")
+              .option("path", result_path).option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
 def start_table(view: DataFrame, result_path: str, checkpoint: str,
                 trigger: str | None = "10 seconds") -> StreamingQuery:
     """Keep ``view`` materialised at result_path, replaced every trigger."""

@@ -91,3 +91,21 @@ def test_live_tables_survive_restarts(spark, msgs, scratch, view, batch):
     if batch is not None:
         readings = M.landed_side(M.routed_frame(msgs)).select(*reading_columns(F.col("_doc")))
         assert_rows_match(got.collect(), batch(readings).select(*got.columns).collect(), label="batch")
+
+
+def test_watermarked_windows_append_final_windows(spark, msgs, scratch):
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    src = os.path.join(scratch, "src")
+    _feed(msgs, src, 0)
+    _feed(msgs, src, 1)
+    view = live.windowed_zone_stats_view(_source(spark, src), watermark="1 hour")
+    live.start_append_table(view, table, ckpt, trigger=None).awaitTermination()
+    got = spark.read.parquet(table)
+    complete = live.windowed_zone_stats_view(msgs)
+    # Only finished windows are appended, each at most once and with the
+    # same figures as the unbounded view.
+    assert got.count() == got.select("zone", "window_start").distinct().count()
+    keys = got.select(F.col("zone").alias("k_zone"), F.col("window_start").alias("k_start"))
+    final = complete.join(keys, F.col("zone").eqNullSafe(F.col("k_zone"))
+                          & (F.col("window_start") == F.col("k_start")))
+    assert_rows_match(got.collect(), final.select(*got.columns).collect(), label="final windows")
