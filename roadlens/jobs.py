@@ -487,3 +487,14 @@ def zone_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def speed_drop_alerts(spark: SparkSession, root: str) -> DataFrame:
     return AL.speed_drop_alerts(tables.lake_readings(spark, root))
+
+
+def refresh_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Run the refresh stamped with the latest landing time, then report its
+    input check (lake holds readings) and output check (the run reached the
+    zone history) as check rows."""
+    lake = _lake_or_none(spark, root)
+    run_time = (_span(lake, "landed_at")[1] if lake is not None else None) or _EPOCH
+    history = HistoryStore(spark, f"{fresh_folder(spark, 'refresh_checks')}/history")
+    refresh_plan.refresh(spark, lake, run_time, refresh_plan.PublishTargets(history=history))
+    return refresh_plan.refresh_checks(spark, lake, history, run_time)

@@ -95,6 +95,15 @@ def refresh_checks(spark: SparkSession, lake: DataFrame | None, history: History
 
 # ---- reference SQL (DuckDB, tables as views under their names) -----------------------
 
+# Checks of a refresh over every landed reading: the lake holds rows, and the
+# run (stamped with the latest landing time) reached the zone history.
+REFRESH_CHECKS_SQL = """
+SELECT 'raw_lake_has_data' AS "check", count(*)::BIGINT AS observed, count(*) > 0 AS passed FROM lake_readings
+UNION ALL
+SELECT 'run_reached_history', count(DISTINCT zone)::BIGINT + max(CASE WHEN zone IS NULL THEN 1 ELSE 0 END),
+       count(*) > 0 FROM lake_readings
+"""
+
 INPUT_CHECK_SQL = """
 SELECT 'raw_lake_has_data' AS "check", count(*)::BIGINT AS observed, count(*) > 0 AS passed FROM lake_readings
 """

@@ -93,6 +93,7 @@ CASES = {
     "road_congestion_rate": (jobs.road_congestion_rate, AL.ROAD_CONGESTION_RATE_SQL),
     "zone_hourly_profile": (jobs.zone_hourly_profile, AL.ZONE_HOURLY_PROFILE_SQL),
     "speed_drop_alerts": (jobs.speed_drop_alerts, AL.SPEED_DROP_ALERTS_SQL),
+    "refresh_checks": (jobs.refresh_checks, RF.REFRESH_CHECKS_SQL),
 }
 
 
