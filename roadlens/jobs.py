@@ -30,10 +30,9 @@ from roadlens.plans import refresh as refresh_plan
 from roadlens.plans.store import HistoryStore
 from roadlens.schema import METRIC_ROW_SCHEMA
 from roadlens.session import fresh_folder
-from roadlens.sources import topic
+from roadlens.sources import tables, topic
 from roadlens.streaming import landing as s_landing
 from roadlens.streaming import live
-from roadlens.sources import tables
 
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
