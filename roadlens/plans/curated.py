@@ -1,6 +1,11 @@
 """Curated reading tables: clean and quarantined readings, deduplicated
-readings.  Each classification runs once and is checkpointed, so both
-outputs of a split come from the same pass over the lake."""
+readings.
+
+The clean/quarantine split writes each side in its own pass over the lake.
+The classification is deterministic, so the two sides are exact
+complements.  A second scan costs less than checkpointing the whole
+classified lake, which would write every row once more just to split it.
+"""
 
 from __future__ import annotations
 
@@ -8,16 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.operators.quality import dedup_readings, with_quarantine_reason
-from roadlens.session import checkpoint_root
+from roadlens.functions.rows import keep_rows
 
 
 def write_quarantine(lake: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Write clean readings and quarantined readings (with reason) apart, to
     new folders (existing ones are refused, never replaced)."""
-    checkpoint_root(lake.sparkSession)
-    classified = with_quarantine_reason(lake).checkpoint(eager=True)
-    classified.filter(F.col("reason").isNull()).drop("reason").write.parquet(clean_path)
-    classified.filter(F.col("reason").isNotNull()).write.parquet(quarantine_path)
+    classified = with_quarantine_reason(lake)
+    keep_rows(classified, F.col("reason").isNull()).drop("reason").write.parquet(clean_path)
+    keep_rows(classified, F.col("reason").isNotNull()).write.parquet(quarantine_path)
 
 
 def write_dedup(lake: DataFrame, path: str) -> None:
