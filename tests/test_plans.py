@@ -139,3 +139,30 @@ def test_dedup_copies_sum_to_rows(spark, lake, scratch):
         "sensor_id", "road_id", "road_type", "zone", "vehicle_count", "average_speed",
         "occupancy_rate", "event_time"]).count()
     assert not_all_null.count() > 0
+
+
+def test_failed_incremental_run_leaves_state_as_before(spark, lake, scratch, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    lo, hi = lake.agg(F.min("landed_at"), F.max("landed_at")).first()
+    lo, hi = lo.replace(tzinfo=UTC), hi.replace(tzinfo=UTC)
+    state = os.path.join(scratch, "state")
+    first = lo + (hi - lo) * 0.3
+    incremental.incremental_refresh(lake, state, first)
+
+    real_parquet = DataFrameWriter.parquet
+
+    def crash_on_commit(self, path, *args, **kwargs):
+        # Simulates a run that dies after writing its sums and folds.
+        if path.endswith("/commits"):
+            raise RuntimeError("simulated crash before commit")
+        return real_parquet(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", crash_on_commit)
+    with pytest.raises(RuntimeError):
+        incremental.incremental_refresh(lake, state, lo + (hi - lo) * 0.7)
+    monkeypatch.setattr(DataFrameWriter, "parquet", real_parquet)
+
+    rows = incremental.incremental_refresh(lake, state, hi)
+    full = metrics.metrics_from_sums(metrics.group_sums(_landed_by(lake, hi)), hi)
+    assert_rows_match(rows.collect(), full.collect(), label="after failed run")
