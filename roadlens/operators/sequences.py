@@ -21,6 +21,7 @@ from roadlens.functions.measures import congested
 from roadlens.functions.timefields import (
     TIMED_LAKE_DUCKDB, event_ts, floor_seconds, seconds_between, utc_date)
 from roadlens.schema import CONGESTION_THRESHOLD
+from roadlens.session import checkpoint_root
 from roadlens.functions.rows import keep_rows
 
 DEFAULT_BUCKET_S = 60
@@ -114,16 +115,22 @@ def sensor_gaps(lake: DataFrame, limit_s: float = 900.0, bucket_s: int = DEFAULT
 def stale_sensors(lake: DataFrame, as_of: dt.datetime | None = None, limit_s: float = 3600.0) -> DataFrame:
     """Sensors whose latest event at or before as_of is older than limit_s.
 
-    Without as_of, the latest event time in the data is used, as a one-row
-    aggregate joined by broadcast.
+    Without as_of, the latest event time in the data is used.  Every event is
+    then at or before as_of, so one scan gives each sensor's latest event
+    (one row per sensor, checkpointed) and as_of is their maximum, joined
+    back as a one-row broadcast.
     """
     rows = _sensor_times(lake)
     if as_of is None:
-        ref = rows.agg(F.max("event_ts").alias("_as_of"))
+        checkpoint_root(lake.sparkSession)
+        per_sensor = (rows.groupBy("sensor_id").agg(F.max("event_ts").alias("last_event_ts"))
+                      .checkpoint(eager=True))
+        ref = per_sensor.agg(F.max("last_event_ts").alias("_as_of"))
+        last = per_sensor.crossJoin(F.broadcast(ref))
     else:
         ref = rows.sparkSession.range(1).select(F.lit(as_of).cast("timestamp").alias("_as_of"))
-    last = (rows.crossJoin(F.broadcast(ref)).filter(F.col("event_ts") <= F.col("_as_of"))
-            .groupBy("sensor_id", "_as_of").agg(F.max("event_ts").alias("last_event_ts")))
+        last = (rows.crossJoin(F.broadcast(ref)).filter(F.col("event_ts") <= F.col("_as_of"))
+                .groupBy("sensor_id", "_as_of").agg(F.max("event_ts").alias("last_event_ts")))
     silent = seconds_between(F.col("_as_of"), F.col("last_event_ts"))
     return (last.withColumn("silent_s", silent).filter(F.col("silent_s") > F.lit(limit_s))
             .select("sensor_id", "last_event_ts", "silent_s"))

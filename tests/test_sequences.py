@@ -6,9 +6,13 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from roadlens.functions.timefields import event_ts
 from roadlens.operators import sequences as SQ
 from roadlens.schema import LAKE_SCHEMA
+from roadlens.sources import tables
+from tests.support import assert_rows_match, data_dir
 
 
 def _rows(seed=7, n=400):
@@ -90,3 +94,15 @@ def test_sensor_gaps(lake, bucket_s):
         ts = sorted(ts)
         want += [(s, (b - a).total_seconds()) for a, b in zip(ts, ts[1:]) if (b - a).total_seconds() > 900]
     assert got == sorted(want)
+
+
+def test_stale_sensors_explicit_as_of_matches_latest(spark):
+    lake = tables.lake_readings(spark, data_dir("odd"))
+    latest = lake.select(F.max(event_ts(F.col("event_time")))).first()[0]
+    implicit = SQ.stale_sensors(lake).collect()
+    explicit = SQ.stale_sensors(lake, as_of=latest.replace(tzinfo=dt.timezone.utc)).collect()
+    assert implicit
+    assert_rows_match(explicit, implicit, label="as_of")
+    # An earlier as_of ignores later readings.
+    earlier = SQ.stale_sensors(lake, as_of=latest.replace(tzinfo=dt.timezone.utc) - dt.timedelta(days=3))
+    assert earlier.filter(F.col("last_event_ts") > F.lit(latest - dt.timedelta(days=3))).count() == 0
