@@ -142,8 +142,9 @@ def compare_groups(members: DataFrame, threshold: float) -> DataFrame:
             yield from links(held)
 
     def links(rows: list[dict]) -> Iterator[pa.RecordBatch]:
+        rows = [row for row, last in zip(rows, [None, *rows]) if last is None or row["node"] != last["node"]]
         nodes = np.array([row["node"] for row in rows])
-        similar = similar_pairs([row["text"].encode() for row in rows], np.array([row["block"] for row in rows]), threshold)
+        similar = similar_pairs([(row["text"] or "").encode() for row in rows], np.array([row["block"] for row in rows]), threshold)
         counts = similar.sum(axis=1)
         reached, edges = np.zeros(len(rows), bool), []
         for start in np.flatnonzero(counts).tolist():  # a spanning forest: at most one edge per text
@@ -161,7 +162,7 @@ def compare_groups(members: DataFrame, threshold: float) -> DataFrame:
             [pa.array(nodes[some]), pa.array(counts[some]), pa.array([linked.get(int(node), int(node)) for node in nodes[some]], pa.int64())],
             ["node", "n_links", "near"])
 
-    return (members.repartition("component", "low", "high").sortWithinPartitions("component", "low", "high", "node")
+    return (members.repartition("component", "low", "high").sortWithinPartitions("component", "low", "high", "node", "text")
             .mapInArrow(compared, "node long, n_links long, near long"))
 
 
@@ -171,8 +172,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
     ``class_id`` is the smallest id of the documents that links connect;
     ``n_links`` counts the other texts with a similarity of at least
     ``threshold``, copies of one text counting once; ``n_copies`` the documents
-    with the same shingles, this one included.  Documents without words and
-    rows without an id have no links and are their own class.
+    with the same shingles, this one included.  Rows that repeat an id are one
+    document and are compared by one of their texts.  Documents without words
+    and rows without an id have no links and are their own class.
     """
     signed = stored(signatures(docs, prefix_length(threshold, recall)), "signatures")
     keyed = signed.filter("text_key IS NOT NULL AND doc_id IS NOT NULL")
@@ -183,7 +185,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
     sizes = met.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("n_blocks"))
     members = (met.join(sizes, "component")
                .withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int"))
-               .join(docs.select(F.col("doc_id").alias("node"), "text").dropDuplicates(["node"]) if False else docs.select(F.col("doc_id").alias("node"), "text"), "node")
+               .join(docs.select(F.col("doc_id").alias("node"), "text"), "node")
                .withColumn("other", F.explode(F.expr("sequence(0, n_blocks - 1)")))
                .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "text"))
     compared = stored(compare_groups(members, threshold), "similar-texts")

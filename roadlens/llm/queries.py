@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadlens.llm import corpus
 from roadlens.llm.line_quality import judge_documents
+from roadlens.llm.near_duplicates import near_duplicates
 from roadlens.llm.phrase_index import contamination
 from roadlens.llm.source_mixing import mix
 from roadlens.llm.token_counts import token_counts
@@ -30,6 +31,11 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
     return contamination(corpus.documents(spark, root), corpus.benchmark(spark, root))
 
 
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Class, links and copies of every document among texts that share 80 % of their shingles."""
+    return near_duplicates(corpus.documents(spark, root))
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words the training mix takes from every document."""
     return mix(corpus.documents(spark, root)).select("doc_id", "size", "source_size", "target", "taken", "copies")
