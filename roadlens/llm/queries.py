@@ -11,6 +11,7 @@ from roadlens.llm import corpus
 from roadlens.llm.line_quality import judge_documents
 from roadlens.llm.near_duplicates import near_duplicates
 from roadlens.llm.phrase_index import contamination
+from roadlens.llm.repeated_text import remove_repeats
 from roadlens.llm.source_mixing import mix
 from roadlens.llm.token_counts import token_counts
 from roadlens.llm.token_files import read_token_files, write_token_files
@@ -36,6 +37,11 @@ def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates(corpus.documents(spark, root))
 
 
+def repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of every document without strings of 200 bytes that occur again."""
+    return remove_repeats(corpus.documents(spark, root)).drop("kept")
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words the training mix takes from every document."""
     return mix(corpus.documents(spark, root)).select("doc_id", "size", "source_size", "target", "taken", "copies")
