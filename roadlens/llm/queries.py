@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm import corpus
+from roadlens.llm.license_scan import license_notices
 from roadlens.llm.line_quality import judge_documents
 from roadlens.llm.near_duplicates import near_duplicates
 from roadlens.llm.phrase_index import contamination
@@ -32,6 +33,11 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
     return contamination(corpus.documents(spark, root), corpus.benchmark(spark, root))
 
 
+def licenses(spark: SparkSession, root: str) -> DataFrame:
+    """License notices in all documents, with coverage and place."""
+    return license_notices(corpus.documents(spark, root))
+
+
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """Class, links and copies of every document among texts that share 80 % of their shingles."""
     return near_duplicates(corpus.documents(spark, root))
