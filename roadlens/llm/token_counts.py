@@ -15,10 +15,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from roadlens.llm.corpus import text_slices
 
@@ -29,7 +31,11 @@ BYTE_PIECE = re.compile(r"<0x[0-9A-F]{2}>")
 #: Text whose documents share one set of frequency lists.  More text means
 #: fewer repeated pre-tokens in the shuffle and more memory in the task.
 PART_BYTES = 8 << 20
-PART_ROWS = 1 << 15  # row numbers fit a short
+#: An entry of a frequency list holds a row number below ``PART_ROWS`` and, above it, how often.
+PART_ROWS = 1 << 12
+MOST_TIMES = (1 << 20) - 1
+#: Entries summed at once after the join.
+SUM_ENTRIES = 2 << 20
 
 
 @lru_cache(maxsize=2)
@@ -66,15 +72,30 @@ def distinct_pre_tokens(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(distinct, "pre_token string").distinct()
 
 
+def packed_lists(tokens: list[list[str]]) -> tuple[pa.Array, list[bytes]]:
+    """The distinct pre-tokens of some texts and, for each, its packed ``(row, times)`` entries."""
+    encoded = pa.array([token for found in tokens for token in found], pa.string()).dictionary_encode()
+    rows = np.repeat(np.arange(len(tokens)), [len(found) for found in tokens])
+    pairs, times = np.unique(encoded.indices.to_numpy().astype(np.int64) * PART_ROWS + rows, return_counts=True)
+    # A count too large for one entry takes several.
+    needed = -(-times // MOST_TIMES)
+    entries = np.repeat(pairs % PART_ROWS + PART_ROWS * np.where(needed > 1, MOST_TIMES, times), needed)
+    ends = np.cumsum(needed)
+    entries[ends - 1] = pairs % PART_ROWS + PART_ROWS * (times - (needed - 1) * MOST_TIMES)
+    packed = entries.astype("<u4").tobytes()
+    last = 4 * np.concatenate([[0], ends])[np.searchsorted(pairs, np.arange(len(encoded.dictionary) + 1) * PART_ROWS)]
+    return encoded.dictionary, [packed[start:end] for start, end in zip(last.tolist(), last[1:].tolist())]
+
+
 def pre_token_frequencies(docs: DataFrame) -> DataFrame:
-    """Inverted frequency lists: per part and pre-token, the rows it occurs in and how often.
+    """Inverted frequency lists: per part and pre-token, in which rows it occurs and how often.
 
-    A part is a run of neighbouring documents; ``rows`` number them inside it,
-    which keeps the lists small on the wire.  One more entry per part, under the
-    empty pre-token, lists all its rows with ``doc_ids`` and sizes in bytes.
+    A part is a run of neighbouring documents, numbered inside it, which keeps
+    the lists small on the wire.  One more entry per part, under the empty
+    pre-token, holds its documents' ids and sizes.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    names = ["part", "pre_token", "rows", "times", "doc_ids"]
+    names = ["part", "pre_token", "entries", "doc_ids"]
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -85,28 +106,56 @@ def pre_token_frequencies(docs: DataFrame) -> DataFrame:
 
     def lists(number: int, part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         texts, ids = part.column("text").to_pylist(), part.column("doc_id")
-        found = [pre_tokens(text) for text in texts]
-        every = np.arange(len(texts), dtype=np.int16)
-        sizes = pa.array([len(text.encode()) if text else 0 for text in texts], pa.int32())
-        one = pa.array([0, len(texts)], pa.int32())
+        sizes = np.array([len(text.encode()) if text else 0 for text in texts], "<i8")
         yield pa.RecordBatch.from_arrays(
-            [pa.array([number]), pa.array([""]), pa.ListArray.from_arrays(one, pa.array(every)),
-             pa.ListArray.from_arrays(one, sizes), pa.ListArray.from_arrays(one, ids)], names)
-        encoded = pa.array([token for tokens in found for token in tokens], pa.string()).dictionary_encode()
-        distinct = len(encoded.dictionary)
-        if not distinct:
-            return
-        rows = np.repeat(every.astype(np.int64), [len(tokens) for tokens in found])
-        pairs, times = np.unique(encoded.indices.to_numpy().astype(np.int64) * PART_ROWS + rows, return_counts=True)
-        starts = pa.array(np.searchsorted(pairs, np.arange(distinct + 1) * PART_ROWS).astype(np.int32))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(distinct, number)), encoded.dictionary,
-             pa.ListArray.from_arrays(starts, pa.array((pairs % PART_ROWS).astype(np.int16))),
-             pa.ListArray.from_arrays(starts, pa.array(times.astype(np.int32))),
-             pa.ListArray.from_arrays(pa.array(np.zeros(distinct + 1, np.int32)), ids.slice(0, 0))], names)
+            [pa.array([number]), pa.array([""]), pa.array([sizes.tobytes()], pa.binary()),
+             pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), ids)], names)
+        tokens, entries = packed_lists([pre_tokens(text) for text in texts])
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(tokens), number)), tokens, pa.array(entries, pa.binary()),
+                                          pa.nulls(len(tokens), pa.list_(ids.type))], names)
 
     return docs.select("doc_id", "text").mapInArrow(
-        frequencies, f"part long, pre_token string, rows array<smallint>, times array<int>, doc_ids array<{id_type}>")
+        frequencies, f"part long, pre_token string, entries binary, doc_ids array<{id_type}>")
+
+
+def summed(lists: DataFrame) -> DataFrame:
+    """Partial token sums per document, and one row with its id and size."""
+    id_type = lists.schema["doc_ids"].dataType.elementType
+    id_arrow = to_arrow_type(id_type)
+    names = ["part", "row", "doc_id", "n_bytes", "n_tokens"]
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            opening = pc.is_null(batch.column("pieces"))
+            for part in batch.filter(opening).to_pylist():
+                ids, sizes = part["doc_ids"], np.frombuffer(part["entries"], "<i8")
+                yield rows(np.full(len(ids), part["part"]), np.arange(len(ids)), np.zeros(len(ids)), ids, sizes)
+            held.append(batch.filter(pc.invert(opening)))
+            size += pc.sum(pc.binary_length(held[-1].column("entries"))).as_py() or 0
+            if size >= 4 * SUM_ENTRIES:
+                yield added(held)
+                held, size = [], 0
+        if held:
+            yield added(held)
+
+    def added(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(batches)
+        packed = table.column("entries").to_pylist()
+        numbers = [len(one) // 4 for one in packed]
+        entries = np.frombuffer(b"".join(packed), "<u4").astype(np.int64)
+        parts, part = np.unique(table.column("part").to_numpy(), return_inverse=True)
+        place, of = np.unique(np.repeat(part, numbers) * PART_ROWS + entries % PART_ROWS, return_inverse=True)
+        total = np.bincount(of, np.repeat(table.column("pieces").to_numpy(), numbers) * (entries // PART_ROWS), len(place))
+        return rows(parts[place // PART_ROWS], place % PART_ROWS, total, None, None)
+
+    def rows(part, row, n_tokens, ids, sizes) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(part), pa.array(row.astype(np.int32)), pa.nulls(len(part), id_arrow) if ids is None else pa.array(ids, id_arrow),
+             pa.nulls(len(part), pa.int64()) if sizes is None else pa.array(sizes), pa.array(n_tokens.astype(np.int64))], names)
+
+    return lists.select("part", "entries", "doc_ids", "pieces").mapInArrow(
+        sums, f"part long, row int, doc_id {id_type.simpleString()}, n_bytes long, n_tokens long")
 
 
 def token_counts(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFrame:
@@ -128,10 +177,7 @@ def token_counts(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFra
     # A common word has a row for every part; adaptive execution splits such a key.
     lists = pre_token_frequencies(docs).join(pieces, "pre_token", "left")
     return (
-        lists.select("part", "pieces", F.explode(F.arrays_zip("rows", "times", "doc_ids")).alias("entry"))
-        .groupBy("part", "entry.rows")
-        .agg(F.max("entry.doc_ids").alias("doc_id"),
-             F.sum(F.when(F.col("pieces").isNull(), F.col("entry.times"))).cast("long").alias("n_bytes"),
-             F.coalesce(F.sum(F.col("pieces") * F.col("entry.times")), F.lit(0)).cast("long").alias("n_tokens"))
+        summed(lists).groupBy("part", "row")
+        .agg(F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens"))
         .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
     )
