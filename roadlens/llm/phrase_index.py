@@ -30,7 +30,7 @@ from roadlens.llm.corpus import stored, text_slices, utf8_values
 FOLD = bytes(byte + 32 if 65 <= byte <= 90 else byte if 48 <= byte <= 57 or 97 <= byte <= 122 or byte > 127 else 32
              for byte in range(256))
 #: Text that one part of the index covers.
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
 #: Phrase texts sent to the tasks at once; more are looked up in further passes.
 PHRASE_BYTES = 16 << 20
 

@@ -14,6 +14,7 @@ each id's code, and ``blocks`` with one row per block.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from itertools import chain
@@ -32,7 +33,9 @@ LANE = 256
 #: Payload bytes after which a block ends; a longer document has its own.
 BLOCK_BYTES = 1 << 20
 #: Words whose ids a Python worker remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
+#: Lower-case ASCII letters, with at most one closing mark.
+PLAIN_WORD = re.compile(rb"([a-z]+)([.,!?;:]?)")
 #: Longest code in bits, unless the vocabulary needs longer ones.
 CODE_BITS = 16
 #: Documents in one range of ids, and the most ranges.
@@ -45,12 +48,25 @@ class WordEncoder:
     """Encodes texts word by word, remembering the ids of words seen before.
 
     Equal to encoding whole texts when the tokenizer drops white space and
-    never joins characters across it.
+    never joins characters across it.  Two shortcuts are taken if the tokenizer
+    allows them: capitals are folded before the lookup, and a word of plain
+    letters goes straight to the vocabulary's merges, apart from a closing mark.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.merges = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
+        self.special = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.folds = self._ids("Bridge") == self._ids("bridge")
+        self.direct = all(self._ids(f"{word}{mark}") == self._merged(word) + self._merged(mark)
+                          for word in ("bridge", "q", "xqzv") for mark in ("", *".,!?;:"))
+
+    def _ids(self, word: str) -> list[int]:
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+    def _merged(self, word: str) -> list[int]:
+        return [token.id for token in self.merges.tokenize(word)] if word else []
 
     @staticmethod
     def of(path: str) -> WordEncoder:
@@ -62,16 +78,27 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [text.split() for text in texts]
+        split = [self._folded(text).split() for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = list(set(chain.from_iterable(split)).difference(self.known))
-        for start in range(0, len(new), 1000):
-            part = new[start:start + 1000]
+        rest = []
+        for word in set(chain.from_iterable(split)).difference(self.known):
+            if self.direct and (plain := PLAIN_WORD.fullmatch(word)):
+                letters, mark = plain.groups()
+                self.known[word] = array("I", self._merged(letters.decode()) + self._merged(mark.decode())).tobytes()
+            else:
+                rest.append(word)
+        for start in range(0, len(rest), 1000):
+            part = rest[start:start + 1000]
             found = self.tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
             self.known.update(zip(part, (array("I", one.ids).tobytes() for one in found)))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
+    def _folded(self, text: bytes) -> bytes:
+        """ASCII capitals folded, unless that would make a special token of ordinary text."""
+        folded = text.lower() if self.folds else text
+        return text if any(token in folded for token in self.special) else folded
+
 
 def encoded_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids with ``end_id`` last, as packed 32-bit integers."""
