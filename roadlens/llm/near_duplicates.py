@@ -185,7 +185,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
     sizes = met.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("n_blocks"))
     members = (met.join(sizes, "component")
                .withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int"))
-               .join(docs.select(F.col("doc_id").alias("node"), "text"), "node")
+               .hint("merge").join(docs.select(F.col("doc_id").alias("node"), "text"), "node")
                .withColumn("other", F.explode(F.expr("sequence(0, n_blocks - 1)")))
                .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "text"))
     compared = stored(compare_groups(members, threshold), "similar-texts")
