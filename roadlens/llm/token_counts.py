@@ -2,9 +2,10 @@
 
 Text is cut into pre-tokens: a run of spaces with the word after it, or one
 line break.  No piece of the vocabulary reaches across such a cut, so a
-document's token count is the sum over its pre-tokens.  Each distinct
-pre-token is counted once; the counts are joined to the per-document
-frequencies and summed.  Token ids are never materialised.
+document's token count is the sum over its pre-tokens.  The per-document
+frequencies are brought together by pre-token, where each distinct one is
+counted once and joined to all of its frequencies; the products are summed per
+document.  Token ids are never materialised.
 """
 
 from __future__ import annotations
@@ -30,12 +31,14 @@ PRE_TOKEN = re.compile(f"[ {SPACE}]*[^ {SPACE}\n]+|[ {SPACE}]+|\n")
 BYTE_PIECE = re.compile(r"<0x[0-9A-F]{2}>")
 #: Text whose documents share one set of frequency lists.  More text means
 #: fewer repeated pre-tokens in the shuffle and more memory in the task.
-PART_BYTES = 8 << 20
+PART_BYTES = 12 << 20
 #: An entry of a frequency list holds a row number below ``PART_ROWS`` and, above it, how often.
-PART_ROWS = 1 << 12
-MOST_TIMES = (1 << 20) - 1
+PART_ROWS = 1 << 13
+MOST_TIMES = (1 << 19) - 1
 #: Entries summed at once after the join.
 SUM_ENTRIES = 2 << 20
+#: Input partitions (a power of two) within which a pre-token is counted only once.
+SHARED_PARTITIONS = 128
 
 
 @lru_cache(maxsize=2)
@@ -63,15 +66,6 @@ def count_pieces(model: sentencepiece.SentencePieceProcessor, tokens: list[str])
     return [len(ids) - 2 for ids in model.encode(["\n" + token for token in tokens], num_threads=1)]
 
 
-def distinct_pre_tokens(docs: DataFrame) -> DataFrame:
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, limit=PART_BYTES):
-            found = {token for text in part.column("text").to_pylist() for token in pre_tokens(text)}
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["pre_token"])
-
-    return docs.select("text").mapInArrow(distinct, "pre_token string").distinct()
-
-
 def packed_lists(tokens: list[list[str]]) -> tuple[pa.Array, list[bytes]]:
     """The distinct pre-tokens of some texts and, for each, its packed ``(row, times)`` entries."""
     encoded = pa.array([token for found in tokens for token in found], pa.string()).dictionary_encode()
@@ -118,8 +112,11 @@ def pre_token_frequencies(docs: DataFrame) -> DataFrame:
         frequencies, f"part long, pre_token string, entries binary, doc_ids array<{id_type}>")
 
 
-def summed(lists: DataFrame) -> DataFrame:
-    """Partial token sums per document, and one row with its id and size."""
+def summed(lists: DataFrame, model_path: str) -> DataFrame:
+    """Partial token sums per document, and one row with its id and size.
+
+    Equal pre-tokens must follow each other; each is counted once.
+    """
     id_type = lists.schema["doc_ids"].dataType.elementType
     id_arrow = to_arrow_type(id_type)
     names = ["part", "row", "doc_id", "n_bytes", "n_tokens"]
@@ -127,7 +124,7 @@ def summed(lists: DataFrame) -> DataFrame:
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            opening = pc.is_null(batch.column("pieces"))
+            opening = pc.equal(batch.column("pre_token"), "")
             for part in batch.filter(opening).to_pylist():
                 ids, sizes = part["doc_ids"], np.frombuffer(part["entries"], "<i8")
                 yield rows(np.full(len(ids), part["part"]), np.arange(len(ids)), np.zeros(len(ids)), ids, sizes)
@@ -144,9 +141,11 @@ def summed(lists: DataFrame) -> DataFrame:
         packed = table.column("entries").to_pylist()
         numbers = [len(one) // 4 for one in packed]
         entries = np.frombuffer(b"".join(packed), "<u4").astype(np.int64)
+        tokens = table.column("pre_token").combine_chunks().dictionary_encode()
+        pieces = np.array(count_pieces(load_model(model_path), tokens.dictionary.to_pylist()))[tokens.indices.to_numpy()]
         parts, part = np.unique(table.column("part").to_numpy(), return_inverse=True)
         place, of = np.unique(np.repeat(part, numbers) * PART_ROWS + entries % PART_ROWS, return_inverse=True)
-        total = np.bincount(of, np.repeat(table.column("pieces").to_numpy(), numbers) * (entries // PART_ROWS), len(place))
+        total = np.bincount(of, np.repeat(pieces, numbers) * (entries // PART_ROWS), len(place))
         return rows(parts[place // PART_ROWS], place % PART_ROWS, total, None, None)
 
     def rows(part, row, n_tokens, ids, sizes) -> pa.RecordBatch:
@@ -154,7 +153,7 @@ def summed(lists: DataFrame) -> DataFrame:
             [pa.array(part), pa.array(row.astype(np.int32)), pa.nulls(len(part), id_arrow) if ids is None else pa.array(ids, id_arrow),
              pa.nulls(len(part), pa.int64()) if sizes is None else pa.array(sizes), pa.array(n_tokens.astype(np.int64))], names)
 
-    return lists.select("part", "entries", "doc_ids", "pieces").mapInArrow(
+    return lists.mapInArrow(
         sums, f"part long, row int, doc_id {id_type.simpleString()}, n_bytes long, n_tokens long")
 
 
@@ -166,18 +165,12 @@ def token_counts(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFra
     one output row, repeated rows and ids included; columns other than
     ``doc_id`` and ``text`` are ignored.
     """
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = load_model(model_path)
-        for batch in batches:
-            tokens = batch.column("pre_token")
-            yield pa.RecordBatch.from_arrays(
-                [tokens, pa.array(count_pieces(model, tokens.to_pylist()), pa.int32())], ["pre_token", "pieces"])
-
-    pieces = distinct_pre_tokens(docs).mapInArrow(counted, "pre_token string, pieces int")
-    # A common word has a row for every part; adaptive execution splits such a key.
-    lists = pre_token_frequencies(docs).join(pieces, "pre_token", "left")
+    # A common word has a list in every part.  Only so many input partitions share a task, which bounds
+    # its lists; the word is counted again for the next ones.
+    near = F.shiftright("part", 32 + SHARED_PARTITIONS.bit_length() - 1)
+    lists = pre_token_frequencies(docs).repartition("pre_token", near).sortWithinPartitions("pre_token")
     return (
-        summed(lists).groupBy("part", "row")
+        summed(lists, model_path).groupBy("part", "row")
         .agg(F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens"))
         .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
     )
