@@ -173,8 +173,8 @@ def canonical_codes(lengths: np.ndarray) -> np.ndarray:
     return codes
 
 
-def pack(documents: list[bytes], lengths: np.ndarray, codes: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """The coded documents, each from a byte of its own, and the bit offsets of their checkpoints."""
+def pack(documents: list[bytes], lengths: np.ndarray, codes: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """The coded documents, where each begins in bits (a byte of its own), and the bit offsets of all checkpoints."""
     sizes = np.array([len(ids) // 4 for ids in documents])
     ids = np.frombuffer(b"".join(documents), "<u4")
     bits = lengths[ids].astype(np.int64)
@@ -190,7 +190,7 @@ def pack(documents: list[bytes], lengths: np.ndarray, codes: np.ndarray) -> tupl
     words[:] = np.bincount(at >> 5, (value >> np.uint64(32)).astype(np.float64), len(words))
     words[1:] += np.bincount(at >> 5, (value & np.uint64(0xFFFFFFFF)).astype(np.float64), len(words))[:-1]
     place = np.arange(len(ids)) - np.repeat(last - sizes, sizes)
-    return words.astype(">u4").tobytes()[:int(document_starts[-1] // 8)], at[place % LANE == 0]
+    return words.astype(">u4").tobytes()[:int(document_starts[-1] // 8)], document_starts, at[place % LANE == 0]
 
 
 def unpack(payload: bytes, checkpoints: np.ndarray, n_tokens: np.ndarray, table: np.ndarray, longest: int) -> np.ndarray:
@@ -246,13 +246,14 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int) -> str:
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths, codes, bounds = shared.value
         for part in text_slices(batches, "ids"):
-            ids = part.column("doc_id")
-            packed = [pack([one], lengths, codes) for one in part.column("ids").to_pylist()]
+            ids, documents = part.column("doc_id"), part.column("ids").to_pylist()
+            payload, starts, marks = pack(documents, lengths, codes)
+            sizes = np.array([len(one) // 4 for one in documents])
+            lanes = -(-sizes // LANE)
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.searchsorted(bounds, ids.fill_null(-1 << 63).to_numpy(), "right")), ids,
-                pa.array([marks for _, marks in packed], pa.list_(pa.int64())),
-                pa.array([len(one) // 4 for one in part.column("ids").to_pylist()]),
-                pa.array([payload for payload, _ in packed], pa.binary())],
+                pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lanes)]).astype(np.int32)), pa.array(marks - np.repeat(starts[:-1], lanes))),
+                pa.array(sizes), pa.array([payload[start:end] for start, end in zip((starts // 8).tolist(), (starts[1:] // 8).tolist())], pa.binary())],
                 ["bucket", "doc_id", "checkpoints", "n_tokens", "payload"])
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -311,9 +312,10 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     blocks = spark.read.parquet(f"{folder}/blocks")
     id_type = blocks.schema["doc_ids"].dataType.elementType.simpleString()
+    # At most MOST_BUCKETS rows, so they may be broadcast.
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (blocks.groupBy("bucket").agg(F.sum(F.expr("aggregate(n_tokens, 0L, (total, n) -> total + n)")).alias("total"))
                .select(F.col("bucket").alias("of"), F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset")))
     return (blocks.mapInArrow(decoded, f"bucket long, doc_id {id_type}, start long, n_tokens long, ids binary")
-            .join(offsets, F.col("bucket") == F.col("of"))
+            .join(F.broadcast(offsets), F.col("bucket") == F.col("of"))
             .select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "ids"))

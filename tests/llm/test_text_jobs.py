@@ -194,7 +194,7 @@ def test_code_round_trip(documents_ids):
     counts = np.bincount(np.concatenate(documents_ids))
     lengths = code_lengths(counts, 9)
     assert lengths.max() <= 9 and sum(2.0 ** -int(length) for length in lengths if length) <= 1
-    payload, marks = pack(packed, lengths, canonical_codes(lengths))
+    payload, _, marks = pack(packed, lengths, canonical_codes(lengths))
     ids = unpack(payload, marks, np.array([len(ids) for ids in documents_ids]), *decoding_table(lengths))
     assert ids.tolist() == sum(documents_ids, [])
 
