@@ -19,12 +19,18 @@ _INTEGER_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 def payload_text(value: Column) -> Column:
     """The message value as UTF-8 text; invalid bytes become U+FFFD."""
-    return value.cast("string")
+    return F.make_valid_utf8(value.cast("string"))
 
 
 def parsed(text: Column) -> Column:
-    """The payload as a VARIANT, or null when it is not JSON."""
-    return F.try_parse_json(text)
+    """The payload as a VARIANT, or null when it is not exactly one JSON value.
+
+    The parser stops after the first value.  Text after it breaks the payload as
+    an object's field or as an array's only element, so both must parse.
+    """
+    field = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(element.isNotNull(), F.variant_get(field, "$.value", "variant"))
 
 
 def is_object(doc: Column) -> Column:

@@ -19,7 +19,7 @@ from roadlens.schema import RUSH_HOURS
 EVENT_TIME_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})"
     r"(?:.(\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{3}|\d{6}))?)?)?"
-    r"(Z|[+-]\d{2}:\d{2})?$"
+    r"(Z|[+-]\d{2}:\d{2})?\z"
 )
 
 _MICROS_PER_HOUR = 3_600_000_000

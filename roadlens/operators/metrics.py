@@ -130,23 +130,19 @@ def refresh_metrics(readings: DataFrame, run_time: dt.datetime | None,
         count_true(congested(F.col("occupancy_rate"), threshold)).alias("_congested"))
     # grouping_id has one bit per grouping column: zone sets leave road_id and
     # road_type out (bits 1 and 0), road sets leave zone out (bit 2).
-    zone_rows = sets.filter(F.col("_gid") == 3).select(
-        F.lit("zone").alias("result"), "zone",
-        F.lit(None).cast("string").alias("road_id"), F.lit(None).cast("string").alias("road_type"),
-        "avg_vehicle_count", "avg_occupancy_rate", F.lit(None).cast("double").alias("avg_speed"),
-        F.lit(None).cast("long").alias("congestion_events"), stamp.alias("processing_time"))
-    road_rows = sets.filter(F.col("_gid") == 4).select(
-        F.lit("road").alias("result"), F.lit(None).cast("string").alias("zone"), "road_id", "road_type",
-        F.lit(None).cast("double").alias("avg_vehicle_count"),
-        F.lit(None).cast("double").alias("avg_occupancy_rate"), "avg_speed",
-        F.lit(None).cast("long").alias("congestion_events"), stamp.alias("processing_time"))
-    congestion_rows = sets.filter((F.col("_gid") == 3) & (F.col("_congested") > 0)).select(
-        F.lit("congestion").alias("result"), "zone",
-        F.lit(None).cast("string").alias("road_id"), F.lit(None).cast("string").alias("road_type"),
-        F.lit(None).cast("double").alias("avg_vehicle_count"),
-        F.lit(None).cast("double").alias("avg_occupancy_rate"), F.lit(None).cast("double").alias("avg_speed"),
-        F.col("_congested").alias("congestion_events"), stamp.alias("processing_time"))
-    return zone_rows.unionByName(road_rows).unionByName(congestion_rows).select(*METRIC_COLUMNS)
+    def result(name: str, **values: str):
+        fields = {"zone": "string", "road_id": "string", "road_type": "string", "avg_vehicle_count": "double",
+                  "avg_occupancy_rate": "double", "avg_speed": "double", "congestion_events": "long"}
+        return F.struct(F.lit(name).alias("result"), *(
+            (F.col(values[field]) if field in values else F.lit(None)).cast(kind).alias(field) for field, kind in fields.items()))
+
+    of_zone = F.col("_gid") == 3
+    rows = F.array_compact(F.array(
+        F.when(of_zone, result("zone", zone="zone", avg_vehicle_count="avg_vehicle_count", avg_occupancy_rate="avg_occupancy_rate")),
+        F.when(F.col("_gid") == 4, result("road", road_id="road_id", road_type="road_type", avg_speed="avg_speed")),
+        F.when(of_zone & (F.col("_congested") > 0), result("congestion", zone="zone", congestion_events="_congested"))))
+    # One group gives up to two rows; a union of three selections would scan the readings three times.
+    return sets.select(F.inline(rows)).withColumn("processing_time", stamp).select(*METRIC_COLUMNS)
 
 
 def split_metrics(rows: DataFrame) -> dict[str, DataFrame]:

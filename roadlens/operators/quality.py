@@ -65,9 +65,11 @@ def with_quarantine_reason(lake: DataFrame) -> DataFrame:
     for name in MEASURES:
         any_bad = any_bad | bad_measure(name, F.col(name))
     reason = (F.when(all_null, F.lit("all_null"))
-               .when(event_ts(F.col("event_time")).isNull(), F.lit("bad_event_time"))
+               .when(F.col("_event_ts").isNull(), F.lit("bad_event_time"))
                .when(any_bad, F.lit("bad_measure")))
-    return lake.select(*LAKE_COLUMNS, reason.alias("reason"))
+    # Parsed once per row: inside the branches the parser would run again for each use.
+    timed = keep_rows(lake.withColumn("_event_ts", event_ts(F.col("event_time"))), F.lit(True))
+    return timed.select(*LAKE_COLUMNS, reason.alias("reason"))
 
 
 def quarantine_readings(lake: DataFrame) -> DataFrame:

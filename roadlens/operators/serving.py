@@ -19,6 +19,11 @@ def _long_field(doc, name: str):
                   F.try_variant_get(doc, f"$.{name}", "bigint"))
 
 
+def _mean_field(doc, name: str):
+    """A mean as written in a snapshot: a number, or the text NaN, which JSON has no number for."""
+    return F.when(string_field(doc, name) == "NaN", F.lit(float("nan"))).otherwise(double_field(doc, name))
+
+
 def snapshot_scan(lines: DataFrame) -> DataFrame:
     """Records of the snapshot part files; other files and unparseable lines
     are skipped, absent fields are null."""
@@ -30,9 +35,9 @@ def snapshot_scan(lines: DataFrame) -> DataFrame:
                     string_field(doc, "zone").alias("zone"),
                     string_field(doc, "road_id").alias("road_id"),
                     string_field(doc, "road_type").alias("road_type"),
-                    double_field(doc, "avg_vehicle_count").alias("avg_vehicle_count"),
-                    double_field(doc, "avg_occupancy_rate").alias("avg_occupancy_rate"),
-                    double_field(doc, "avg_speed").alias("avg_speed"),
+                    _mean_field(doc, "avg_vehicle_count").alias("avg_vehicle_count"),
+                    _mean_field(doc, "avg_occupancy_rate").alias("avg_occupancy_rate"),
+                    _mean_field(doc, "avg_speed").alias("avg_speed"),
                     _long_field(doc, "congestion_events").alias("congestion_events"),
                     event_ts(string_field(doc, "processing_time")).alias("processing_time")))
 

@@ -3,17 +3,11 @@
 State lives under one folder:
 
 * ``sums/<attempt>``  sums and counts per (zone, road_id, road_type) after a run
-* ``folds``           (version, file_name) of every file folded in by run N
-* ``commits``         (version, run_time, sums folder) appended last, when run N
-                      is complete
+* ``folds``           the landings (folder, file and landing time) each attempt added
+* ``commits``         run time, attempt and the attempt it builds on, appended last
 
-Every attempt writes its sums to a folder of its own, so nothing is ever
-overwritten or deleted.  A run reads the newest committed version, takes only rows that landed after
-that version's run time and no later than its own (a Parquet filter on
-landed_at, so old files are skipped at the scan), drops files already folded,
-adds their sums to the stored ones and writes version N+1.  Only the commit
-row makes the new version visible, so a failed run leaves the state as it
-was: its sums folder and fold rows are simply never referenced.
+Every attempt writes under an id of its own, and only its commit row makes it
+visible, so a failed run leaves the state as it was.
 """
 
 from __future__ import annotations
@@ -25,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadlens import schema as S
 from roadlens.operators.metrics import group_sums, metrics_from_sums
 from roadlens.plans.refresh import PublishTargets, publish
 from roadlens.plans.store import micros, read_or_empty, utc
@@ -33,12 +28,12 @@ from roadlens.schema import CONGESTION_THRESHOLD, METRIC_ROW_SCHEMA
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("run_time", T.TimestampType()),
-    T.StructField("sums", T.StringType()),
+    T.StructField("attempt", T.StringType()),
+    T.StructField("parent", T.StringType()),
 ])
+LANDING = ["lake_date", "lake_zone", "file_name", "landed_at"]
 FOLD_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("file_name", T.StringType()),
-])
+    T.StructField("attempt", T.StringType()), *(S.LAKE_SCHEMA[name] for name in LANDING)])
 SUM_SCHEMA = T.StructType([
     T.StructField("zone", T.StringType()),
     T.StructField("road_id", T.StringType()),
@@ -57,25 +52,33 @@ SUM_SCHEMA = T.StructType([
 def incremental_refresh(lake: DataFrame, state_root: str, run_time: dt.datetime,
                         targets: PublishTargets | None = None,
                         threshold: float = CONGESTION_THRESHOLD) -> DataFrame:
-    """Fold new lake files into the stored sums and return this run's metric
-    rows, equal to a full refresh over readings landed by run_time."""
+    """Fold new landings into the stored sums and return this run's metric
+    rows, equal to a full refresh over readings landed by run_time.
+
+    A run builds on the newest commit that is not later than itself, so runs may
+    come in any order.  What a commit holds is known by file and landing time:
+    files that show up late are still counted, and so are later landings inside
+    a known file.  Folds of a run that never committed belong to no commit.  The
+    lake's landing columns are scanned in full; only unread rows are aggregated.
+    """
     spark = lake.sparkSession
     root = state_root.rstrip("/")
-    last = (read_or_empty(spark, f"{root}/commits", COMMIT_SCHEMA)
-            .agg(F.max_by(F.struct("version", F.unix_micros("run_time").alias("us"), "sums"), "version")
-                 .alias("c"))
-            .first()["c"])
-    version = last["version"] if last else None
-    since_us = last["us"] if last else None
-    run_us = micros(run_time)
+    commits = {row["attempt"]: row for row in read_or_empty(spark, f"{root}/commits", COMMIT_SCHEMA)
+               .withColumn("run_us", F.unix_micros("run_time")).collect()}
+    stamp = utc(run_time)
+    earlier = [row for row in commits.values() if row["run_us"] <= micros(run_time)]
+    base = max(earlier, key=lambda row: (row["run_us"], row["version"]), default=None)
 
-    new_rows = lake.filter(F.unix_micros("landed_at") <= F.lit(run_us))
-    if since_us is not None:
-        new_rows = new_rows.filter(F.unix_micros("landed_at") > F.lit(since_us))
+    new_rows = lake.filter(F.col("landed_at") <= F.lit(stamp))
+    if base is not None:
+        attempts, at = [], base
+        while at is not None:
+            attempts.append((at["attempt"],))
+            at = commits.get(at["parent"])
         folded = (spark.read.schema(FOLD_SCHEMA).parquet(f"{root}/folds")
-                  .filter(F.col("version") <= version).select("file_name"))
-        new_rows = new_rows.join(folded, ["file_name"], "left_anti")
-        old = spark.read.schema(SUM_SCHEMA).parquet(last["sums"])
+                  .join(spark.createDataFrame(attempts, "attempt string"), "attempt", "left_semi"))
+        new_rows = new_rows.join(folded, LANDING, "left_anti")
+        old = spark.read.schema(SUM_SCHEMA).parquet(f"{root}/sums/{base['attempt']}")
     else:
         old = spark.createDataFrame([], SUM_SCHEMA)
     new_sums = group_sums(new_rows, threshold).select(*[F.col(f.name).cast(f.dataType) for f in SUM_SCHEMA])
@@ -83,12 +86,13 @@ def incremental_refresh(lake: DataFrame, state_root: str, run_time: dt.datetime,
     combined = (old.unionByName(new_sums).groupBy(*keys)
                 .agg(*[F.sum(c).cast(SUM_SCHEMA[c].dataType).alias(c) for c in SUM_SCHEMA.names[3:]]))
 
-    nxt = (version or 0) + 1
-    sums_path = f"{root}/sums/{uuid.uuid4().hex}"
+    attempt = uuid.uuid4().hex
+    sums_path = f"{root}/sums/{attempt}"
     combined.write.parquet(sums_path)
-    (new_rows.select(F.lit(nxt).cast("long").alias("version"), "file_name").distinct()
+    (new_rows.select(F.lit(attempt).alias("attempt"), *LANDING).distinct()
      .write.mode("append").parquet(f"{root}/folds"))
-    (spark.createDataFrame([(nxt, utc(run_time), sums_path)], COMMIT_SCHEMA)
+    version = 1 + max((row["version"] for row in commits.values()), default=0)
+    (spark.createDataFrame([(version, stamp, attempt, base and base["attempt"])], COMMIT_SCHEMA)
      .write.mode("append").parquet(f"{root}/commits"))
 
     sums = spark.read.schema(SUM_SCHEMA).parquet(sums_path)

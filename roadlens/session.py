@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "roadlens",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int = 200, extra: dict | None = None) -> SparkSession:
     """A session tuned for roadlens jobs: UTC clock, adaptive execution, no UI.
 
     ``shuffle_partitions`` is the starting partition count of shuffles;
@@ -25,6 +25,8 @@ def build_session(master: str = "local[*]", app_name: str = "roadlens",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # Sensors that repeat a field send the last value as the valid one.
+        .config("spark.sql.variant.allowDuplicateKeys", "true")
         # Streaming state (dedup hashes, live aggregates) lives in RocksDB on
         # local disk instead of the JVM heap, so it can outgrow memory.
         .config("spark.sql.streaming.stateStore.providerClass",

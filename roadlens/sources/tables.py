@@ -54,6 +54,14 @@ def snapshot_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "snapshot_lines", S.SNAPSHOT_LINE_SCHEMA)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is an existing folder, through the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the cluster's file system."""
     jvm = spark.sparkContext._jvm

@@ -8,6 +8,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from roadlens.functions.payload import is_object, parsed, payload_text
+from roadlens.functions.timefields import event_ts
 from roadlens.operators import messages as M
 from roadlens.schema import MESSAGE_SCHEMA
 from roadlens.sources import tables
@@ -148,3 +150,18 @@ def test_publish_round_trip(spark):
                 assert d[c] is None
             else:
                 assert abs(o[c] - d[c]) <= 0.05
+
+
+def test_payload_is_exactly_one_json_object(spark):
+    # Made-up payloads, some of them deliberately broken.
+    cases = {'{"a":1}': True, ' {"a":1} ': True, '{"a":1} trailing': False, '{"a":1}{"a":2}': False, '{"a":1},{"a":2}': False,
+             '{"a":1}} x': False, '{"a":1}] {}': False, '{"a":1,"a":2}': True, '{"a":1},"b":{}': False, '[1]': False, '': False}
+    rows = spark.createDataFrame([(text,) for text in cases], "text string")
+    found = {row[0]: row[1] for row in rows.select("text", is_object(parsed(F.col("text")))).collect()}
+    assert found == cases
+
+
+def test_invalid_utf8_and_trailing_line_break(spark):
+    # Made up: a payload with a broken byte, and a time followed by a line break.
+    row = spark.range(1).select(payload_text(F.lit(bytearray(b"a\xffb"))), event_ts(F.lit("2025-01-01\n")), event_ts(F.lit("2025-01-01"))).first()
+    assert row[0] == "a�b" and row[1] is None and row[2] is not None

@@ -166,3 +166,26 @@ def test_failed_incremental_run_leaves_state_as_before(spark, lake, scratch, mon
     rows = incremental.incremental_refresh(lake, state, hi)
     full = metrics.metrics_from_sums(metrics.group_sums(_landed_by(lake, hi)), hi)
     assert_rows_match(rows.collect(), full.collect(), label="after failed run")
+
+
+def test_incremental_runs_in_any_order_with_late_and_mixed_files(spark, scratch):
+    def reading(file, hour):
+        return ("2025-01-01", "Suburb", file, dt.datetime(2025, 1, 1, hour), "s", "r", "Street", "Suburb", 1, 30.0, 25.0, "2025-01-01")
+
+    def run(readings, hour):
+        lake, at = spark.createDataFrame(readings, LAKE_SCHEMA), dt.datetime(2025, 1, 1, hour, tzinfo=UTC)
+        found = incremental.incremental_refresh(lake, os.path.join(scratch, "state"), at)
+        full = metrics.metrics_from_sums(metrics.group_sums(_landed_by(lake, at)), at)
+        assert_rows_match(found.collect(), full.collect(), label=f"run at {hour}")
+
+    early = [reading("a.json", 1), reading("a.json", 3), reading("b.json", 2)]
+    run(early, 2)
+    run(early, 3)
+    run(early, 1)
+    run([*early, reading("late.json", 1)], 4)
+    run([*early, reading("late.json", 1)], 2)
+
+
+def test_refresh_scans_the_lake_once(spark, lake):
+    plan = metrics.refresh_metrics(lake, None)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1

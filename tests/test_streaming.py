@@ -109,3 +109,13 @@ def test_watermarked_windows_append_final_windows(spark, msgs, scratch):
     final = complete.join(keys, F.col("zone").eqNullSafe(F.col("k_zone"))
                           & (F.col("window_start") == F.col("k_start")))
     assert_rows_match(got.collect(), final.select(*got.columns).collect(), label="final windows")
+
+
+def test_topic_table_stored_as_folder(spark, scratch):
+    folder = f"{scratch}/sensor_messages.parquet"
+    stored = spark.read.parquet(f"{data_dir('odd')}/sensor_messages.parquet")
+    stored.repartition(3).write.parquet(folder)
+    query = (record_stream(spark, folder).writeStream.format("memory").queryName("folder_topic")
+             .option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.table("folder_topic").count() == stored.count()
