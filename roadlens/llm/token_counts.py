@@ -32,9 +32,11 @@ BYTE_PIECE = re.compile(r"<0x[0-9A-F]{2}>")
 #: Text whose documents share one set of frequency lists.  More text means
 #: fewer repeated pre-tokens in the shuffle and more memory in the task.
 PART_BYTES = 12 << 20
-#: An entry of a frequency list holds a row number below ``PART_ROWS`` and, above it, how often.
+#: An entry of a frequency list holds a row number below ``PART_ROWS`` and, above it, how often:
+#: up to ``MOST_TIMES``, so a pre-token that is more frequent in a document takes several entries.
+ENTRY = np.dtype("<u2")
 PART_ROWS = 1 << 13
-MOST_TIMES = (1 << 19) - 1
+MOST_TIMES = (1 << 3) - 1
 #: Entries summed at once after the join.
 SUM_ENTRIES = 2 << 20
 #: Input partitions (a power of two) within which a pre-token is counted only once.
@@ -71,13 +73,12 @@ def packed_lists(tokens: list[list[str]]) -> tuple[pa.Array, list[bytes]]:
     encoded = pa.array([token for found in tokens for token in found], pa.string()).dictionary_encode()
     rows = np.repeat(np.arange(len(tokens)), [len(found) for found in tokens])
     pairs, times = np.unique(encoded.indices.to_numpy().astype(np.int64) * PART_ROWS + rows, return_counts=True)
-    # A count too large for one entry takes several.
     needed = -(-times // MOST_TIMES)
     entries = np.repeat(pairs % PART_ROWS + PART_ROWS * np.where(needed > 1, MOST_TIMES, times), needed)
     ends = np.cumsum(needed)
     entries[ends - 1] = pairs % PART_ROWS + PART_ROWS * (times - (needed - 1) * MOST_TIMES)
-    packed = entries.astype("<u4").tobytes()
-    last = 4 * np.concatenate([[0], ends])[np.searchsorted(pairs, np.arange(len(encoded.dictionary) + 1) * PART_ROWS)]
+    packed = entries.astype(ENTRY).tobytes()
+    last = ENTRY.itemsize * np.concatenate([[0], ends])[np.searchsorted(pairs, np.arange(len(encoded.dictionary) + 1) * PART_ROWS)]
     return encoded.dictionary, [packed[start:end] for start, end in zip(last.tolist(), last[1:].tolist())]
 
 
@@ -130,7 +131,7 @@ def summed(lists: DataFrame, model_path: str) -> DataFrame:
                 yield rows(np.full(len(ids), part["part"]), np.arange(len(ids)), np.zeros(len(ids)), ids, sizes)
             held.append(batch.filter(pc.invert(opening)))
             size += pc.sum(pc.binary_length(held[-1].column("entries"))).as_py() or 0
-            if size >= 4 * SUM_ENTRIES:
+            if size >= ENTRY.itemsize * SUM_ENTRIES:
                 yield added(held)
                 held, size = [], 0
         if held:
@@ -139,8 +140,8 @@ def summed(lists: DataFrame, model_path: str) -> DataFrame:
     def added(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(batches)
         packed = table.column("entries").to_pylist()
-        numbers = [len(one) // 4 for one in packed]
-        entries = np.frombuffer(b"".join(packed), "<u4").astype(np.int64)
+        numbers = [len(one) // ENTRY.itemsize for one in packed]
+        entries = np.frombuffer(b"".join(packed), ENTRY).astype(np.int64)
         tokens = table.column("pre_token").combine_chunks().dictionary_encode()
         pieces = np.array(count_pieces(load_model(model_path), tokens.dictionary.to_pylist()))[tokens.indices.to_numpy()]
         parts, part = np.unique(table.column("part").to_numpy(), return_inverse=True)
