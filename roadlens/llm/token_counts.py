@@ -39,8 +39,13 @@ PART_ROWS = 1 << 13
 MOST_TIMES = (1 << 3) - 1
 #: Entries summed at once after the join.
 SUM_ENTRIES = 2 << 20
-#: Input partitions (a power of two) within which a pre-token is counted only once.
-SHARED_PARTITIONS = 128
+#: Input partitions within which a pre-token is counted only once, and the shares
+#: that their pre-tokens are dealt into.  A document has at most one partial sum per share.
+SHARED_PARTITIONS, SHARES = 16, 16
+#: Documents whose sums a task holds at once.
+HELD_ROWS = 4 << 20
+#: Parts are numbered from ``PARTITION_PARTS`` times their input partition on.
+PARTITION_PARTS = 1 << 24
 
 
 @lru_cache(maxsize=2)
@@ -93,7 +98,7 @@ def pre_token_frequencies(docs: DataFrame) -> DataFrame:
     names = ["part", "pre_token", "entries", "doc_ids"]
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
+        number = TaskContext.get().partitionId() * PARTITION_PARTS
         for part in text_slices(batches, limit=PART_BYTES):
             for start in range(0, part.num_rows, PART_ROWS):
                 yield from lists(number, part.slice(start, PART_ROWS))
@@ -120,42 +125,44 @@ def summed(lists: DataFrame, model_path: str) -> DataFrame:
     """
     id_type = lists.schema["doc_ids"].dataType.elementType
     id_arrow = to_arrow_type(id_type)
-    names = ["part", "row", "doc_id", "n_bytes", "n_tokens"]
+    names = ["row", "doc_id", "n_bytes", "n_tokens"]
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size, sums = [], 0, (np.zeros(0, np.int64), np.zeros(0))
         for batch in batches:
             opening = pc.equal(batch.column("pre_token"), "")
             for part in batch.filter(opening).to_pylist():
-                ids, sizes = part["doc_ids"], np.frombuffer(part["entries"], "<i8")
-                yield rows(np.full(len(ids), part["part"]), np.arange(len(ids)), np.zeros(len(ids)), ids, sizes)
+                sizes = np.frombuffer(part["entries"], "<i8")
+                yield rows(part["part"] * PART_ROWS + np.arange(len(sizes)), np.zeros(len(sizes)), part["doc_ids"], sizes)
             held.append(batch.filter(pc.invert(opening)))
             size += pc.sum(pc.binary_length(held[-1].column("entries"))).as_py() or 0
             if size >= ENTRY.itemsize * SUM_ENTRIES:
-                yield added(held)
+                sums = added(held, *sums)
                 held, size = [], 0
-        if held:
-            yield added(held)
+            if len(sums[0]) > HELD_ROWS:
+                yield rows(*sums)
+                sums = sums[0][:0], sums[1][:0]
+        yield rows(*(added(held, *sums) if held else sums))
 
-    def added(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    def added(batches: list[pa.RecordBatch], row: np.ndarray, n_tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sums so far together with those of more frequency lists."""
         table = pa.Table.from_batches(batches)
         packed = table.column("entries").to_pylist()
         numbers = [len(one) // ENTRY.itemsize for one in packed]
         entries = np.frombuffer(b"".join(packed), ENTRY).astype(np.int64)
         tokens = table.column("pre_token").combine_chunks().dictionary_encode()
-        pieces = np.array(count_pieces(load_model(model_path), tokens.dictionary.to_pylist()))[tokens.indices.to_numpy()]
-        parts, part = np.unique(table.column("part").to_numpy(), return_inverse=True)
-        place, of = np.unique(np.repeat(part, numbers) * PART_ROWS + entries % PART_ROWS, return_inverse=True)
-        total = np.bincount(of, np.repeat(pieces, numbers) * (entries // PART_ROWS), len(place))
-        return rows(parts[place // PART_ROWS], place % PART_ROWS, total, None, None)
+        pieces = np.array(count_pieces(load_model(model_path), tokens.dictionary.to_pylist()), np.int64)[tokens.indices.to_numpy()]
+        found = np.repeat(table.column("part").to_numpy() * PART_ROWS, numbers) + entries % PART_ROWS
+        row, of = np.unique(np.concatenate([row, found]), return_inverse=True)
+        return row, np.bincount(of, np.concatenate([n_tokens, np.repeat(pieces, numbers) * (entries // PART_ROWS)]), len(row))
 
-    def rows(part, row, n_tokens, ids, sizes) -> pa.RecordBatch:
+    def rows(row, n_tokens, ids=None, sizes=None) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array(part), pa.array(row.astype(np.int32)), pa.nulls(len(part), id_arrow) if ids is None else pa.array(ids, id_arrow),
-             pa.nulls(len(part), pa.int64()) if sizes is None else pa.array(sizes), pa.array(n_tokens.astype(np.int64))], names)
+            [pa.array(row), pa.nulls(len(row), id_arrow) if ids is None else pa.array(ids, id_arrow),
+             pa.nulls(len(row), pa.int64()) if sizes is None else pa.array(sizes), pa.array(n_tokens.astype(np.int64))], names)
 
     return lists.mapInArrow(
-        sums, f"part long, row int, doc_id {id_type.simpleString()}, n_bytes long, n_tokens long")
+        sums, f"row long, doc_id {id_type.simpleString()}, n_bytes long, n_tokens long")
 
 
 def token_counts(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFrame:
@@ -166,12 +173,14 @@ def token_counts(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFra
     one output row, repeated rows and ids included; columns other than
     ``doc_id`` and ``text`` are ignored.
     """
-    # A common word has a list in every part.  Only so many input partitions share a task, which bounds
-    # its lists; the word is counted again for the next ones.
-    near = F.shiftright("part", 32 + SHARED_PARTITIONS.bit_length() - 1)
-    lists = pre_token_frequencies(docs).repartition("pre_token", near).sortWithinPartitions("pre_token")
+    # A common word has a list in every part.  Only neighbouring input partitions bring theirs together,
+    # which bounds the lists; the word is counted again for the next ones.  Sorting by hash also brings
+    # equal pre-tokens together, and compares numbers instead of strings.
+    near = F.floor(F.col("part") / (PARTITION_PARTS * SHARED_PARTITIONS))
+    share = F.pmod(F.xxhash64("pre_token"), F.lit(SHARES))
+    lists = pre_token_frequencies(docs).repartition(near, share).sortWithinPartitions(F.xxhash64("pre_token"))
     return (
-        summed(lists, model_path).groupBy("part", "row")
+        summed(lists, model_path).groupBy("row")
         .agg(F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens"))
         .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
     )
