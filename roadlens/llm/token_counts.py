@@ -11,6 +11,7 @@ document.  Token ids are never materialised.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -42,6 +43,8 @@ SUM_ENTRIES = 2 << 20
 #: Input partitions within which a pre-token is counted only once, and the shares
 #: that their pre-tokens are dealt into.  A document has at most one partial sum per share.
 SHARED_PARTITIONS, SHARES = 16, 16
+#: Pre-tokens that travel in one row.  Spark's cost per row far exceeds that per list element.
+ROW_TOKENS = 32
 #: Documents whose sums a task holds at once.
 HELD_ROWS = 4 << 20
 #: Parts are numbered from ``PARTITION_PARTS`` times their input partition on.
@@ -90,12 +93,14 @@ def packed_lists(tokens: list[list[str]]) -> tuple[pa.Array, list[bytes]]:
 def pre_token_frequencies(docs: DataFrame) -> DataFrame:
     """Inverted frequency lists: per part and pre-token, in which rows it occurs and how often.
 
+    A row holds some pre-tokens whose hashes follow each other, from ``hash`` on.
+
     A part is a run of neighbouring documents, numbered inside it, which keeps
-    the lists small on the wire.  One more entry per part, under the empty
-    pre-token, holds its documents' ids and sizes.
+    the lists small on the wire.  One more row per part, without
+    pre-tokens, holds its documents' ids and sizes.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    names = ["part", "pre_token", "entries", "doc_ids"]
+    names = ["part", "share", "hash", "pre_tokens", "entries", "doc_ids"]
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() * PARTITION_PARTS
@@ -108,20 +113,32 @@ def pre_token_frequencies(docs: DataFrame) -> DataFrame:
         texts, ids = part.column("text").to_pylist(), part.column("doc_id")
         sizes = np.array([len(text.encode()) if text else 0 for text in texts], "<i8")
         yield pa.RecordBatch.from_arrays(
-            [pa.array([number]), pa.array([""]), pa.array([sizes.tobytes()], pa.binary()),
+            [pa.array([number]), pa.array([0]), pa.array([0]), pa.nulls(1, pa.list_(pa.string())), pa.array([[sizes.tobytes()]], pa.list_(pa.binary())),
              pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), ids)], names)
         tokens, entries = packed_lists([pre_tokens(text) for text in texts])
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(tokens), number)), tokens, pa.array(entries, pa.binary()),
-                                          pa.nulls(len(tokens), pa.list_(ids.type))], names)
+        if not entries:
+            return
+        hashes = np.array([zlib.crc32(token.encode()) for token in tokens.to_pylist()])
+        order = np.argsort(hashes, kind="stable")
+        hashes = hashes[order]
+        share = hashes * SHARES >> 32
+        bounds = np.searchsorted(share, np.arange(SHARES + 1)).tolist()
+        starts = np.concatenate([np.arange(start, end, ROW_TOKENS) for start, end in zip(bounds, bounds[1:])])
+        offsets = pa.array(np.append(starts, len(order)).astype(np.int32))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(starts), number)), pa.array(share[starts]), pa.array(hashes[starts]),
+             pa.ListArray.from_arrays(offsets, tokens.take(pa.array(order))),
+             pa.ListArray.from_arrays(offsets, pa.array(entries, pa.binary()).take(pa.array(order))),
+             pa.nulls(len(starts), pa.list_(ids.type))], names)
 
     return docs.select("doc_id", "text").mapInArrow(
-        frequencies, f"part long, pre_token string, entries binary, doc_ids array<{id_type}>")
+        frequencies, f"part long, share long, hash long, pre_tokens array<string>, entries array<binary>, doc_ids array<{id_type}>")
 
 
 def summed(lists: DataFrame, model_path: str) -> DataFrame:
     """Partial token sums per document, and one row with its id and size.
 
-    Equal pre-tokens must follow each other; each is counted once.
+    Rows come in order of their hashes, so equal pre-tokens are close together and counted once.
     """
     id_type = lists.schema["doc_ids"].dataType.elementType
     id_arrow = to_arrow_type(id_type)
@@ -130,12 +147,12 @@ def summed(lists: DataFrame, model_path: str) -> DataFrame:
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, sums = [], 0, (np.zeros(0, np.int64), np.zeros(0))
         for batch in batches:
-            opening = pc.equal(batch.column("pre_token"), "")
+            opening = pc.is_null(batch.column("pre_tokens"))
             for part in batch.filter(opening).to_pylist():
-                sizes = np.frombuffer(part["entries"], "<i8")
+                sizes = np.frombuffer(part["entries"][0], "<i8")
                 yield rows(part["part"] * PART_ROWS + np.arange(len(sizes)), np.zeros(len(sizes)), part["doc_ids"], sizes)
             held.append(batch.filter(pc.invert(opening)))
-            size += pc.sum(pc.binary_length(held[-1].column("entries"))).as_py() or 0
+            size += pc.sum(pc.binary_length(held[-1].column("entries").flatten())).as_py() or 0
             if size >= ENTRY.itemsize * SUM_ENTRIES:
                 sums = added(held, *sums)
                 held, size = [], 0
@@ -147,12 +164,13 @@ def summed(lists: DataFrame, model_path: str) -> DataFrame:
     def added(batches: list[pa.RecordBatch], row: np.ndarray, n_tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The sums so far together with those of more frequency lists."""
         table = pa.Table.from_batches(batches)
-        packed = table.column("entries").to_pylist()
+        packed = pc.list_flatten(table.column("entries")).to_pylist()
         numbers = [len(one) // ENTRY.itemsize for one in packed]
         entries = np.frombuffer(b"".join(packed), ENTRY).astype(np.int64)
-        tokens = table.column("pre_token").combine_chunks().dictionary_encode()
+        tokens = pc.list_flatten(table.column("pre_tokens")).combine_chunks().dictionary_encode()
         pieces = np.array(count_pieces(load_model(model_path), tokens.dictionary.to_pylist()), np.int64)[tokens.indices.to_numpy()]
-        found = np.repeat(table.column("part").to_numpy() * PART_ROWS, numbers) + entries % PART_ROWS
+        parts = np.repeat(table.column("part").to_numpy(), pc.list_value_length(table.column("pre_tokens")).to_numpy())
+        found = np.repeat(parts * PART_ROWS, numbers) + entries % PART_ROWS
         row, of = np.unique(np.concatenate([row, found]), return_inverse=True)
         return row, np.bincount(of, np.concatenate([n_tokens, np.repeat(pieces, numbers) * (entries // PART_ROWS)]), len(row))
 
@@ -174,11 +192,9 @@ def token_counts(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFra
     ``doc_id`` and ``text`` are ignored.
     """
     # A common word has a list in every part.  Only neighbouring input partitions bring theirs together,
-    # which bounds the lists; the word is counted again for the next ones.  Sorting by hash also brings
-    # equal pre-tokens together, and compares numbers instead of strings.
+    # which bounds the lists; the word is counted again for the next ones.
     near = F.floor(F.col("part") / (PARTITION_PARTS * SHARED_PARTITIONS))
-    share = F.pmod(F.xxhash64("pre_token"), F.lit(SHARES))
-    lists = pre_token_frequencies(docs).repartition(near, share).sortWithinPartitions(F.xxhash64("pre_token"))
+    lists = pre_token_frequencies(docs).repartition(near, "share").sortWithinPartitions("hash")
     return (
         summed(lists, model_path).groupBy("row")
         .agg(F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens"))
