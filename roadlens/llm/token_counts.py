@@ -93,14 +93,15 @@ def packed_lists(tokens: list[list[str]]) -> tuple[pa.Array, list[bytes]]:
 def pre_token_frequencies(docs: DataFrame) -> DataFrame:
     """Inverted frequency lists: per part and pre-token, in which rows it occurs and how often.
 
-    A row holds some pre-tokens whose hashes follow each other, from ``hash`` on.
+    A row holds some pre-tokens whose hashes follow each other, from ``hash`` on,
+    with their entries end to end and in ``sizes`` the number of entries of each.
 
     A part is a run of neighbouring documents, numbered inside it, which keeps
     the lists small on the wire.  One more row per part, without
     pre-tokens, holds its documents' ids and sizes.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    names = ["part", "share", "hash", "pre_tokens", "entries", "doc_ids"]
+    names = ["part", "share", "hash", "pre_tokens", "sizes", "entries", "doc_ids"]
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() * PARTITION_PARTS
@@ -113,7 +114,7 @@ def pre_token_frequencies(docs: DataFrame) -> DataFrame:
         texts, ids = part.column("text").to_pylist(), part.column("doc_id")
         sizes = np.array([len(text.encode()) if text else 0 for text in texts], "<i8")
         yield pa.RecordBatch.from_arrays(
-            [pa.array([number]), pa.array([0]), pa.array([0]), pa.nulls(1, pa.list_(pa.string())), pa.array([[sizes.tobytes()]], pa.list_(pa.binary())),
+            [pa.array([number]), pa.array([0]), pa.array([0]), pa.nulls(1, pa.list_(pa.string())), pa.array([sizes.tobytes()], pa.binary()), pa.nulls(1, pa.binary()),
              pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), ids)], names)
         tokens, entries = packed_lists([pre_tokens(text) for text in texts])
         if not entries:
@@ -124,15 +125,18 @@ def pre_token_frequencies(docs: DataFrame) -> DataFrame:
         share = hashes * SHARES >> 32
         bounds = np.searchsorted(share, np.arange(SHARES + 1)).tolist()
         starts = np.concatenate([np.arange(start, end, ROW_TOKENS) for start, end in zip(bounds, bounds[1:])])
-        offsets = pa.array(np.append(starts, len(order)).astype(np.int32))
+        ends = np.append(starts[1:], len(order))
+        ordered = [entries[at] for at in order.tolist()]
+        numbers = np.array([len(one) // ENTRY.itemsize for one in ordered], "<u4")
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.full(len(starts), number)), pa.array(share[starts]), pa.array(hashes[starts]),
-             pa.ListArray.from_arrays(offsets, tokens.take(pa.array(order))),
-             pa.ListArray.from_arrays(offsets, pa.array(entries, pa.binary()).take(pa.array(order))),
+             pa.ListArray.from_arrays(pa.array(np.append(starts, len(order)).astype(np.int32)), tokens.take(pa.array(order))),
+             pa.array([numbers[start:end].tobytes() for start, end in zip(starts, ends)], pa.binary()),
+             pa.array([b"".join(ordered[start:end]) for start, end in zip(starts, ends)], pa.binary()),
              pa.nulls(len(starts), pa.list_(ids.type))], names)
 
     return docs.select("doc_id", "text").mapInArrow(
-        frequencies, f"part long, share long, hash long, pre_tokens array<string>, entries array<binary>, doc_ids array<{id_type}>")
+        frequencies, f"part long, share long, hash long, pre_tokens array<string>, sizes binary, entries binary, doc_ids array<{id_type}>")
 
 
 def summed(lists: DataFrame, model_path: str) -> DataFrame:
@@ -149,10 +153,10 @@ def summed(lists: DataFrame, model_path: str) -> DataFrame:
         for batch in batches:
             opening = pc.is_null(batch.column("pre_tokens"))
             for part in batch.filter(opening).to_pylist():
-                sizes = np.frombuffer(part["entries"][0], "<i8")
+                sizes = np.frombuffer(part["sizes"], "<i8")
                 yield rows(part["part"] * PART_ROWS + np.arange(len(sizes)), np.zeros(len(sizes)), part["doc_ids"], sizes)
             held.append(batch.filter(pc.invert(opening)))
-            size += pc.sum(pc.binary_length(held[-1].column("entries").flatten())).as_py() or 0
+            size += pc.sum(pc.binary_length(held[-1].column("entries"))).as_py() or 0
             if size >= ENTRY.itemsize * SUM_ENTRIES:
                 sums = added(held, *sums)
                 held, size = [], 0
@@ -164,9 +168,8 @@ def summed(lists: DataFrame, model_path: str) -> DataFrame:
     def added(batches: list[pa.RecordBatch], row: np.ndarray, n_tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The sums so far together with those of more frequency lists."""
         table = pa.Table.from_batches(batches)
-        packed = pc.list_flatten(table.column("entries")).to_pylist()
-        numbers = [len(one) // ENTRY.itemsize for one in packed]
-        entries = np.frombuffer(b"".join(packed), ENTRY).astype(np.int64)
+        numbers = np.frombuffer(b"".join(table.column("sizes").to_pylist()), "<u4")
+        entries = np.frombuffer(b"".join(table.column("entries").to_pylist()), ENTRY).astype(np.int64)
         tokens = pc.list_flatten(table.column("pre_tokens")).combine_chunks().dictionary_encode()
         pieces = np.array(count_pieces(load_model(model_path), tokens.dictionary.to_pylist()), np.int64)[tokens.indices.to_numpy()]
         parts = np.repeat(table.column("part").to_numpy(), pc.list_value_length(table.column("pre_tokens")).to_numpy())
