@@ -17,13 +17,13 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from roadlens.llm.corpus import stored, text_slices, utf8_values
 from roadlens.session import fresh_folder
@@ -34,8 +34,11 @@ LANE = 256
 BLOCK_BYTES = 1 << 20
 #: Words whose ids a Python worker remembers; beyond that it starts afresh.
 REMEMBERED_WORDS = 500_000
-#: Lower-case ASCII letters, with at most one closing mark.
-PLAIN_WORD = re.compile(rb"([a-z]+)([.,!?;:]?)")
+#: Lower-case letters of Western European languages, then ASCII marks other than the apostrophe.
+PLAIN_WORD = re.compile(r"([a-z\u00df-\u00f6\u00f8-\u00ff]+)([!-&(-/:-@\[-`{-~]*)")
+#: Vocabularies over bytes spell each byte of an accented letter as a character of its own.
+LETTER_BYTES = {code: ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(code))[0][0]
+                for code in range(0xDF, 0x100)}
 #: Longest code in bits, unless the vocabulary needs longer ones.
 CODE_BITS = 16
 #: Documents in one range of ids, and the most ranges.
@@ -44,29 +47,32 @@ BUCKET_ROWS, MOST_BUCKETS = 20_000, 50_000
 _encoders: dict[str, WordEncoder] = {}
 
 
-class WordEncoder:
-    """Encodes texts word by word, remembering the ids of words seen before.
+class WordEncoder(dict):
+    """The ids of words, worked out when a word is first looked up.
 
-    Equal to encoding whole texts when the tokenizer drops white space and
-    never joins characters across it.  Two shortcuts are taken if the tokenizer
-    allows them: capitals are folded before the lookup, and a word of plain
-    letters goes straight to the vocabulary's merges, apart from a closing mark.
+    Encoding word by word equals encoding whole texts when the tokenizer drops
+    white space and never joins characters across it.  Two shortcuts are taken
+    if the tokenizer allows them: capitals are folded before the lookup, and a
+    word of plain letters goes straight to the vocabulary's merges, apart from
+    the marks that close it.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.merges = self.tokenizer.model
-        self.known: dict[bytes, bytes] = {}
         self.special = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.folds = self._ids("Bridge") == self._ids("bridge")
-        self.direct = all(self._ids(f"{word}{mark}") == self._merged(word) + self._merged(mark)
-                          for word in ("bridge", "q", "xqzv") for mark in ("", *".,!?;:"))
+        self.direct = all(self._ids(f"{word}{marks}") == self._merged(word) + self._merged(marks)
+                          for word in ("bridge", "q", "xqzv", "stra\u00dfe", "\u00e0\u00ed\u00ff")
+                          for marks in ("", *".,!?;:", "...", "&&#", ")\"", "$|<>"))
 
     def _ids(self, word: str) -> list[int]:
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 
     def _merged(self, word: str) -> list[int]:
-        return [token.id for token in self.merges.tokenize(word)] if word else []
+        spelled = word if word.isascii() else word.translate(LETTER_BYTES)
+        return [token.id for token in self.merges.tokenize(spelled)] if word else []
 
     @staticmethod
     def of(path: str) -> WordEncoder:
@@ -76,23 +82,22 @@ class WordEncoder:
             _encoders[path] = WordEncoder(path)
         return _encoders[path]
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [self._folded(text).split() for text in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        rest = []
-        for word in set(chain.from_iterable(split)).difference(self.known):
-            if self.direct and (plain := PLAIN_WORD.fullmatch(word)):
-                letters, mark = plain.groups()
-                self.known[word] = array("I", self._merged(letters.decode()) + self._merged(mark.decode())).tobytes()
-            else:
-                rest.append(word)
-        for start in range(0, len(rest), 1000):
-            part = rest[start:start + 1000]
-            found = self.tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
-            self.known.update(zip(part, (array("I", one.ids).tobytes() for one in found)))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        plain = PLAIN_WORD.fullmatch(text) if self.direct else None
+        if plain and plain[2]:
+            letters = plain[1].encode()
+            found = self[letters] + self[word[len(letters):]]
+        else:
+            found = array("I", self._merged(text) if plain else self._ids(text)).tobytes()
+        self[word] = found
+        return found
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a text as little-endian unsigned 32-bit integers."""
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, self._folded(text).split()))
 
     def _folded(self, text: bytes) -> bytes:
         """ASCII capitals folded, unless that would make a special token of ordinary text."""
@@ -107,7 +112,7 @@ def encoded_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> Data
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder.of(tokenizer_path)
         for part in text_slices(batches):
-            ids = [found + end for found in encoder.encode(utf8_values(part.column("text")))]
+            ids = [encoder.encode(text) + end for text in utf8_values(part.column("text"))]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
