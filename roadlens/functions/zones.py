@@ -29,3 +29,22 @@ def canonical_zone(zone: Column) -> Column:
 def normalised_zone(zone: Column) -> Column:
     """The canonical name when there is one, otherwise the trimmed text."""
     return F.coalesce(canonical_zone(zone), trimmed(zone))
+
+
+# Spark reads a folder of this name, which it also gives to empty text, as null.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
+def zone_folder(zone: Column) -> Column:
+    """The folder name a zone text is stored under.
+
+    It is the text itself; texts that Spark would read back as null, and those
+    that begin with the mark itself, get a leading ``=``.
+    """
+    marked = (zone == "") | (zone == _NULL_FOLDER) | zone.startswith("=")
+    return F.when(marked, F.concat(F.lit("="), zone)).otherwise(zone)
+
+
+def zone_of_folder(folder: Column) -> Column:
+    """The zone text stored under a folder name."""
+    return F.when(folder.startswith("="), F.substring(folder, 2, 1 << 30)).otherwise(folder)

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from roadlens.operators.history import as_metric_rows
 from roadlens.operators.metrics import split_metrics
 from roadlens.plans.store import HistoryStore, micros, read_or_empty
-from roadlens.schema import CONGESTION_THRESHOLD, METRIC_COLUMNS
+from roadlens.schema import CONGESTION_THRESHOLD, METRIC_ROW_SCHEMA
 from roadlens.session import checkpoint_root
 
 RUN_LOG_SCHEMA = T.StructType([T.StructField("processing_time", T.TimestampType())])
@@ -49,19 +49,20 @@ def backfill_rows(lake: DataFrame, start: dt.datetime, end: dt.datetime, every_s
     produced, in metric-row shape."""
     start_us, end_us = micros(start), micros(end)
     if end_us < start_us:
-        return lake.sparkSession.createDataFrame([], "result string").select(
-            *[F.lit(None).alias(c) for c in METRIC_COLUMNS]).limit(0)
+        return lake.sparkSession.createDataFrame([], METRIC_ROW_SCHEMA)
     step = every_s * 1_000_000
     last_run = (end_us - start_us) // step
     landed = F.unix_micros("landed_at")
     first_run = F.greatest(F.lit(0), F.ceil((landed - F.lit(start_us)) / F.lit(step))).cast("int")
     # Readings landed after the last run time are seen by no run.
     rows = lake.withColumn("k", first_run).filter(F.col("k") <= F.lit(last_run))
+    # Kept, so that the three results below share one scan of the lake.
+    checkpoint_root(lake.sparkSession)
     partials = rows.groupBy("zone", "road_id", "road_type", "k").agg(
         F.sum("vehicle_count").cast("double").alias("vc_sum"), F.count("vehicle_count").alias("vc_n"),
         F.sum("occupancy_rate").alias("occ_sum"), F.count("occupancy_rate").alias("occ_n"),
         F.sum("average_speed").alias("speed_sum"), F.count("average_speed").alias("speed_n"),
-        count_true(congested(F.col("occupancy_rate"), threshold)).alias("congested"))
+        count_true(congested(F.col("occupancy_rate"), threshold)).alias("congested")).checkpoint()
     zone_part = partials.groupBy("zone", "k").agg(
         *[F.sum(c).alias(c) for c in ["vc_sum", "vc_n", "occ_sum", "occ_n", "congested"]])
     road_part = partials.groupBy("road_id", "road_type", "k").agg(

@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadlens.functions.zones import zone_folder, zone_of_folder
 from roadlens.plans.store import read_or_empty
 from roadlens.schema import LAKE_SCHEMA, READING_FIELDS
+from roadlens.session import checkpoint_root
 
 VERSION_SCHEMA = T.StructType([T.StructField("version", T.LongType()),
                                T.StructField("path", T.StringType())])
@@ -31,13 +33,17 @@ def current_version(spark: SparkSession, root: str):
             .agg(F.max_by(F.struct("version", "path"), "version").alias("v")).first()["v"])
 
 
-def read_current(spark: SparkSession, root: str) -> DataFrame:
+def read_current(spark: SparkSession, root: str, source: DataFrame | None = None) -> DataFrame:
     """The lake as of its newest committed version, with the file each row
-    lives in."""
+    lives in.  Before the first version that is ``source``, the lake that is
+    being compacted."""
     current = current_version(spark, root)
     if current is None:
+        if source is not None:
+            return source.select(*COMPACT_SCHEMA.names, "file_name")
         return spark.createDataFrame([], COMPACT_SCHEMA).withColumn("file_name", F.lit(None).cast("string"))
     return (spark.read.schema(COMPACT_SCHEMA).parquet(current["path"])
+            .withColumn("lake_zone", zone_of_folder(F.col("lake_zone")))
             .withColumn("file_name", F.element_at(F.split(F.input_file_name(), "/"), -1)))
 
 
@@ -46,13 +52,17 @@ def compact(lake: DataFrame, root: str, rows_per_file: int = 1_000_000) -> DataF
     return per-folder rows, files before and files after."""
     spark = lake.sparkSession
     folder = ["lake_date", "lake_zone"]
+    checkpoint_root(spark)
+    # One row per folder, used for the split and again for the report.
     before = lake.groupBy(*folder).agg(F.count(F.lit(1)).alias("rows"),
-                                       F.count_distinct("file_name").alias("files_before"))
+                                       F.count_distinct("file_name").alias("files_before")).checkpoint()
     target = before.select(*folder, F.least(
         F.col("files_before"), F.greatest(F.lit(1), F.ceil(F.col("rows") / F.lit(rows_per_file)))
     ).alias("n_files"))
     salt = F.pmod(F.xxhash64(*READING_FIELDS, "landed_at"), F.col("n_files"))
-    rows = lake.join(target, folder).withColumn("_salt", salt)
+    target = target.toDF("_date", "_zone", "n_files")
+    same_folder = F.col("lake_date").eqNullSafe(F.col("_date")) & F.col("lake_zone").eqNullSafe(F.col("_zone"))
+    rows = lake.join(target, same_folder).withColumn("_salt", salt)
     current = current_version(spark, root)
     version = (current["version"] if current else 0) + 1
     # Each attempt writes a folder of its own; only the version row makes it
@@ -60,12 +70,13 @@ def compact(lake: DataFrame, root: str, rows_per_file: int = 1_000_000) -> DataF
     # overwritten.
     out = f"{root}/v{version}-{uuid.uuid4().hex}"
     (rows.repartition(*folder, "_salt")
-     .select(*[f.name for f in COMPACT_SCHEMA.fields])
+     .select(*COMPACT_SCHEMA.names).withColumn("lake_zone", zone_folder(F.col("lake_zone")))
      .write.partitionBy(*folder).parquet(out))
     spark.createDataFrame([(version, out)], VERSION_SCHEMA).write.mode("append").parquet(f"{root}/_versions")
     after = (read_current(spark, root).groupBy(*folder)
              .agg(F.count_distinct("file_name").alias("files_after")))
-    return before.join(after, folder, "left").select(
+    after = after.toDF("_date", "_zone", "files_after")
+    return before.join(after, same_folder, "left").select(
         *folder, "rows", "files_before", F.coalesce("files_after", F.lit(0)).cast("long").alias("files_after"))
 
 

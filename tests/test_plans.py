@@ -2,10 +2,12 @@
 compaction and curated tables."""
 
 import datetime as dt
+import json
 import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from roadlens.operators import messages as M
 from roadlens.operators import metrics
@@ -13,8 +15,9 @@ from roadlens.operators import quality as Q
 from roadlens.plans import backfill, compaction, curated, incremental, landing
 from roadlens.plans.refresh import CheckFailed, PublishTargets, input_check, refresh
 from roadlens.plans.store import HistoryStore
-from roadlens.schema import LAKE_SCHEMA
+from roadlens.schema import LAKE_SCHEMA, MESSAGE_SCHEMA, METRIC_ROW_SCHEMA
 from roadlens.sources import tables
+from roadlens.sources.lake import scan_landed_lake, scan_raw_lake
 from tests.support import assert_rows_match, data_dir
 
 UTC = dt.timezone.utc
@@ -106,6 +109,67 @@ def test_batch_landing_rerun_adds_nothing(spark, scratch):
     assert spark.read.parquet(rejects).count() == M.rejected_messages(msgs).count()
 
 
+def _message(offset, payload):
+    return (None, payload.encode(), "sensors", 0, offset, dt.datetime(2025, 1, 1), 0)
+
+
+@pytest.mark.parametrize("writes", [1, 2, 3])
+def test_landing_retried_after_a_crash_lands_each_message_once(spark, scratch, monkeypatch, writes):
+    msgs = tables.sensor_messages(spark, data_dir("odd"))
+    lake_root, rejects = os.path.join(scratch, "lake"), os.path.join(scratch, "rejects")
+    done = []
+
+    def dying(write):
+        def run(self, path, *args, **kwargs):
+            if len(done) == writes:
+                raise RuntimeError("simulated crash")
+            if "landing=" in path:
+                done.append(path)
+            return write(self, path, *args, **kwargs)
+        return run
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "text", dying(DataFrameWriter.text))
+        patch.setattr(DataFrameWriter, "parquet", dying(DataFrameWriter.parquet))
+        with pytest.raises(RuntimeError):
+            landing.land_batch(msgs, lake_root, rejects)
+    landing.land_batch(msgs, lake_root, rejects)
+    assert landing.read_text_lake(spark, lake_root).count() == M.route_messages(msgs).count()
+    assert landing.read_rejects(spark, lake_root, rejects).count() == M.rejected_messages(msgs).count()
+
+
+def test_landed_lake_feeds_refresh_and_compaction_with_zones_as_sent(spark, scratch):
+    zones = ["", "=", "=x", "__HIVE_DEFAULT_PARTITION__", "Suburb", " a/b "]
+    # Made-up readings, one per zone text.
+    msgs = spark.createDataFrame([_message(n, json.dumps({
+        "sensor_id": f"s{n}", "road_id": "r", "road_type": "Street", "zone": zone, "vehicle_count": n,
+        "average_speed": 30.0, "occupancy_rate": 25.0, "event_time": "2025-01-01T08:00:00"}))
+        for n, zone in enumerate(zones)] + [_message(99, "broken")], MESSAGE_SCHEMA)
+    lake_root = os.path.join(scratch, "lake")
+    landing.land_batch(msgs.filter("offset = 99"), lake_root, os.path.join(scratch, "rejects"))
+    assert scan_landed_lake(spark, lake_root).count() == scan_raw_lake(spark, lake_root).count() == 0
+    landing.land_batch(msgs, lake_root, os.path.join(scratch, "rejects"))
+    landed = scan_landed_lake(spark, lake_root)
+    assert landed.schema.names == LAKE_SCHEMA.names
+    assert sorted(r.lake_zone for r in landed.collect()) == sorted(zones)
+
+    at = dt.datetime(2100, 1, 1, tzinfo=UTC)
+    found = incremental.incremental_refresh(landed, os.path.join(scratch, "state"), at)
+    assert_rows_match(found.collect(), metrics.metrics_from_sums(metrics.group_sums(landed), at).collect())
+
+    compacted = os.path.join(scratch, "compacted")
+    assert compaction.read_current(spark, compacted, landed).count() == len(zones)
+    assert {r.files_after for r in compaction.compact(landed, compacted).collect()} == {1}
+    assert sorted(r.lake_zone for r in compaction.read_current(spark, compacted, landed).collect()) == sorted(zones)
+
+
+def test_backfill_reads_the_lake_once(spark, lake):
+    start = dt.datetime(2025, 3, 1, tzinfo=UTC)
+    plan = backfill.backfill_rows(lake, start, start + dt.timedelta(days=60))._jdf.queryExecution().optimizedPlan().toString()
+    assert "lake_readings" not in plan and "Relation [" not in plan
+    assert backfill.backfill_rows(lake, start, start - dt.timedelta(days=1)).schema == METRIC_ROW_SCHEMA
+
+
 def test_compaction_keeps_readings(spark, lake, scratch):
     root = os.path.join(scratch, "compact")
     stats = compaction.compact(lake, root, rows_per_file=100)
@@ -142,8 +206,6 @@ def test_dedup_copies_sum_to_rows(spark, lake, scratch):
 
 
 def test_failed_incremental_run_leaves_state_as_before(spark, lake, scratch, monkeypatch):
-    from pyspark.sql.readwriter import DataFrameWriter
-
     lo, hi = lake.agg(F.min("landed_at"), F.max("landed_at")).first()
     lo, hi = lo.replace(tzinfo=UTC), hi.replace(tzinfo=UTC)
     state = os.path.join(scratch, "state")
