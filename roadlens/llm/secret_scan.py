@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 #: What a credential can look like: issued keys, key blocks, assigned values, bare digests.
 CANDIDATE = "|".join((
     r"AKIA[0-9A-Z]{16}", r"gh[pousr]_[0-9A-Za-z]{36}", r"xox[abprs]-[0-9A-Za-z-]{10,}", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----",
-    r"(?i:password|passwd|pwd|secret|token|api_?key|access_?key)\s{0,3}[=:]\s{0,3}[\"']?[^\s\"']{6,200}[\"']?",
+    r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)[\"']?\s*+[=:]\s*+[\"']?[^\s\"']{6,200}[\"']?",
     r"\b[0-9a-f]{32,64}\b"))
 #: The value inside an assignment.
-VALUE = r"(?i)^(?:[a-z_]+\s*[=:]\s*)?[\"']?(.*?)[\"']?$"
+VALUE = r"(?i)^(?:[a-z_-]+[\"']?\s*[=:]\s*)?[\"']?(.*?)[\"']?$"
 #: Words that placeholders are made of.
 DICTIONARY = ("your", "password", "secret", "token", "key", "example", "change", "change_?me", "sample", "dummy", "test", "here",
               "insert", "none", "null", "true", "false", "user", "admin", "value", "string", "default", "placeholder", "env", "config",
