@@ -15,13 +15,22 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: A private key through its END line; without one, the header and key lines that follow.
+KEY_BEGIN, KEY_END = (rf"-----{word} [A-Z0-9 ]{{0,20}}PRIVATE KEY(?: BLOCK)?-----" for word in ("BEGIN", "END"))
+KEY_BLOCK = (rf"{KEY_BEGIN}(?:(?:[^-]++|-(?!----))*+{KEY_END}"
+             r"|(?:(?:\s|\\[nr])++(?:[A-Z][A-Za-z-]*+: [^\r\n\\]++|[0-9A-Za-z+/=]{40,}+|[0-9A-Za-z+/=]++(?=\s*+\z)))*+)")
+#: An assigned value: through the closing quote of its line, else to the next blank or quote.
+ASSIGNED = (r"(?:\"(?![\s,;)\]}])(?:[^\"\\\r\n]|\\.){6,}+\"|'(?![\s,;)\]}])(?:[^'\\\r\n]|\\.){6,}+'"
+            r"|[\"']?[^\s\"']{6,}+[\"']?)")
 #: What a credential can look like: issued keys, key blocks, assigned values, bare digests.
+#: Repetitions are possessive, so that their length is not bounded by the stack.
 CANDIDATE = "|".join((
-    r"AKIA[0-9A-Z]{16}", r"gh[pousr]_[0-9A-Za-z]{36}", r"xox[abprs]-[0-9A-Za-z-]{10,}", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----",
-    r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)[\"']?\s*+[=:]\s*+[\"']?[^\s\"']{6,200}[\"']?",
-    r"\b[0-9a-f]{32,64}\b"))
+    r"AKIA[0-9A-Z]{16}", r"gh[pousr]_[0-9A-Za-z]{36,}+", r"xox[abprs]-[0-9A-Za-z-]{10,}+", KEY_BLOCK,
+    r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)[\"']?\s*+[=:]\s*+"
+    rf"(?![\"']?-----BEGIN ){ASSIGNED}",
+    r"\b[0-9a-f]{32,}+\b"))
 #: The value inside an assignment.
-VALUE = r"(?i)^(?:[a-z_-]+[\"']?\s*[=:]\s*)?[\"']?(.*?)[\"']?$"
+VALUE = r"(?is)^(?:[a-z_-]+[\"']?\s*[=:]\s*)?[\"']?(.*?)[\"']?$"
 #: Words that placeholders are made of.
 DICTIONARY = ("your", "password", "secret", "token", "key", "example", "change", "change_?me", "sample", "dummy", "test", "here",
               "insert", "none", "null", "true", "false", "user", "admin", "value", "string", "default", "placeholder", "env", "config",
