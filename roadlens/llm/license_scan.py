@@ -4,7 +4,9 @@ Templates and documents are sequences of words.  Of every few consecutive word
 triples the one with the smallest hash is a fingerprint, so texts that share a
 long enough run share a fingerprint.  An inverted index of the templates'
 fingerprints picks the places worth a look; there a sequence alignment in a
-narrow band reports how much of the template is present, and where.
+narrow band reports how much of the template is present, and where.  Notices of
+different licenses share most of their words, so the name and version that tell
+them apart must be there besides.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from roadlens.llm.corpus import hashed_words, mixed, text_slices, utf8_values
-from roadlens.llm.license_templates import TEMPLATES
+from roadlens.llm.license_templates import DISTINGUISHING, TEMPLATES
 from roadlens.llm.phrase_index import FOLD
 
 TRIPLE = 3
@@ -63,7 +65,9 @@ def align(template: list[bytes], words: list[bytes], shift: int) -> tuple[int, i
     """Words of the template found in order near ``shift``, and the first and last place they take.
 
     The longest common subsequence of the template and the words, where template
-    word ``i`` may stand up to ``BAND`` places off ``shift + i``.
+    word ``i`` may stand up to ``BAND`` places off ``shift + i``.  Of equally long
+    ones the one that begins last is taken, so that a notice does not borrow the
+    first words of another one before it.
     """
     width = 2 * BAND + 1
     nothing = (0, 0, 0)
@@ -72,26 +76,37 @@ def align(template: list[bytes], words: list[bytes], shift: int) -> tuple[int, i
         left, new = nothing, []
         for place in range(width):
             where = shift + at + place - BAND
-            best = max(left, row[place + 1], key=lambda cell: cell[0])  # skip a word of either side
+            best = max(left, row[place + 1], key=lambda cell: cell[:2])  # skip a word of either side
             if 0 <= where < len(words) and words[where] == word:
                 count, first, _ = row[place]
-                if count + 1 > best[0]:
-                    best = (count + 1, first if count else where, where)
+                taken = (count + 1, first if count else where, where)
+                if taken[:2] > best[:2]:
+                    best = taken
             new.append(best)
             left = best
         row = [*new, nothing]
-    return max(row, key=lambda cell: cell[0])
+    return max(row, key=lambda cell: cell[:2])
 
 
-def license_notices(docs: DataFrame, templates: dict[str, str] | None = None, min_coverage: float = 0.8) -> DataFrame:
+def holds(words: list[bytes], phrases: list[bytes]) -> bool:
+    """Whether every phrase stands in the words, unbroken."""
+    text = b" %b " % b" ".join(words)
+    return all(phrase in text for phrase in phrases)
+
+
+def license_notices(docs: DataFrame, templates: dict[str, str] | None = None, min_coverage: float = 0.8,
+                    distinguishing: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """One row per notice: ``doc_id``, ``license``, ``coverage``, ``first_char`` and ``end_char``.
 
-    ``coverage`` is the share of the template's words present.  Where notices
+    ``coverage`` is the share of the template's words present.  The phrases that
+    ``distinguishing`` lists for a license must all be among them.  Where notices
     overlap, the one with more words stands.  Null and empty texts have none;
     repeated rows report theirs each.  The templates travel to every task, so
     they should be a library of notices, not a corpus.
     """
     listed = tuple((TEMPLATES if templates is None else templates).items())
+    telling = DISTINGUISHING if distinguishing is None else distinguishing
+    phrases = [[b" %b " % b" ".join(phrase.encode().translate(FOLD).split()) for phrase in telling.get(name, ())] for name, _ in listed]
 
     def scan(text: bytes, hits: list[tuple[int, int]]) -> Iterator[tuple]:
         *_, words_of = template_index(listed)
@@ -99,10 +114,11 @@ def license_notices(docs: DataFrame, templates: dict[str, str] | None = None, mi
         words = text.translate(FOLD).split()
         found, last = set(), {}
         for number, shift in sorted(hits):
-            if shift - last.get(number, -BAND - 1) > BAND:
+            size = len(words_of[number])
+            if shift - last.get(number, shift - BAND - 1) > BAND and holds(words[max(shift - BAND, 0):shift + size + BAND], phrases[number]):
                 last[number] = shift
                 count, first, end = align(words_of[number], words, shift)
-                if count >= min_coverage * len(words_of[number]):
+                if count >= min_coverage * size and holds(words[first:end + 1], phrases[number]):
                     found.add((count, -number, first, end))
         taken: list[tuple[int, int]] = []
         for count, number, first, end in sorted(found, reverse=True):
