@@ -18,6 +18,10 @@ DOCUMENTS = T.StructType([
     T.StructField("lang", T.StringType()), T.StructField("source", T.StringType()),
     T.StructField("n_chars", T.LongType())])
 BENCHMARK = T.StructType([T.StructField("item_id", T.LongType()), T.StructField("text", T.StringType())])
+LABELS = T.StructType([
+    T.StructField("doc_id", T.LongType()), T.StructField("quality", T.IntegerType()), T.StructField("toxic", T.IntegerType())])
+EMBEDDINGS = T.StructType([
+    T.StructField("vec_id", T.LongType()), T.StructField("embedding", T.ArrayType(T.FloatType())), T.StructField("label", T.IntegerType())])
 CONVERSATIONS = T.StructType([
     T.StructField("conv_id", T.LongType()), T.StructField("turn", T.LongType()),
     T.StructField("role", T.StringType()), T.StructField("text", T.StringType())])
@@ -39,6 +43,14 @@ def conversations(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "conversations", CONVERSATIONS)
 
 
+def labels(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "labels", LABELS)
+
+
+def embeddings(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "embeddings", EMBEDDINGS)
+
+
 def stored(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """Write a frame below the shared checkpoint folder and read it back.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm import corpus
+from roadlens.llm.filter_audit import audit_filters
 from roadlens.llm.license_scan import license_notices
 from roadlens.llm.line_quality import judge_documents
 from roadlens.llm.near_duplicates import near_duplicates
@@ -66,3 +67,8 @@ def token_file_contents(spark: SparkSession, root: str) -> DataFrame:
 def file_report(docs: DataFrame) -> DataFrame:
     folder = write_token_files(docs, tokenizer_file("word_bpe_49k.json"), end_id=2)
     return read_token_files(docs.sparkSession, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from each source, in every order they could run in."""
+    return audit_filters(corpus.documents(spark, root), corpus.labels(spark, root))
