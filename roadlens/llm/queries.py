@@ -17,6 +17,7 @@ from roadlens.llm.repeated_text import remove_repeats
 from roadlens.llm.source_mixing import mix
 from roadlens.llm.token_counts import token_counts
 from roadlens.llm.token_files import read_token_files, write_token_files
+from roadlens.llm.word_table import decode_ids, encode_texts
 
 
 def tokenizer_file(name: str) -> str:
@@ -72,3 +73,11 @@ def file_report(docs: DataFrame) -> DataFrame:
 def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
     """What five text filters remove from each source, in every order they could run in."""
     return audit_filters(corpus.documents(spark, root), corpus.labels(spark, root))
+
+
+def encoded_and_decoded(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document, decode the ids again, and give digests of both."""
+    path = tokenizer_file("word_bpe_49k.json")
+    return decode_ids(encode_texts(corpus.documents(spark, root), path), path).select(
+        "doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

@@ -97,9 +97,9 @@ class WordEncoder(dict):
         """The ids of a text as little-endian unsigned 32-bit integers."""
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        return b"".join(map(self.__getitem__, self._folded(text).split()))
+        return b"".join(map(self.__getitem__, self.folded(text).split()))
 
-    def _folded(self, text: bytes) -> bytes:
+    def folded(self, text: bytes) -> bytes:
         """ASCII capitals folded, unless that would make a special token of ordinary text."""
         folded = text.lower() if self.folds else text
         return text if any(token in folded for token in self.special) else folded
