@@ -13,7 +13,6 @@ Decoding joins every id to its piece in the vocabulary.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 
 from roadlens.llm.corpus import hashed_words, mixed, text_slices, utf8_values
-from roadlens.llm.token_files import WordEncoder
+from roadlens.llm.word_encoder import WordEncoder
 
 #: Text of one part.  Larger parts repeat fewer words and need more memory.
 PART_BYTES = 12 << 20
@@ -48,15 +47,23 @@ class Part:
 
     def __init__(self, number: int, docs: pa.RecordBatch, encoder: WordEncoder):
         self.number, self.doc_ids = number, docs.column("doc_id")
-        texts = [encoder.folded(text).split() for text in utf8_values(docs.column("text"))]
-        self.sizes = np.array([len(words) for words in texts])
-        found = pa.array(chain.from_iterable(texts), pa.binary()).dictionary_encode()
+        texts = pc.ascii_split_whitespace(encoder.folded(pc.fill_null(docs.column("text"), "")))
+        words = pc.list_flatten(texts)
+        filled = pc.greater(pc.binary_length(words), 0)  # white space at an end leaves an empty word
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(texts))])
+        self.sizes = np.diff(np.concatenate([[0], np.cumsum(filled)])[ends])
+        found = words.filter(filled).dictionary_encode()
         places = found.indices.to_numpy()
         by_frequency = np.argsort(-np.bincount(places, minlength=len(found.dictionary)), kind="stable")
         numbers = np.empty(len(by_frequency), np.int64)
         numbers[by_frequency] = np.arange(len(numbers))
-        self.words, self.texts = found.dictionary.take(pa.array(by_frequency)).to_pylist(), numbers[places]
-        self.hashes = hashed_words([b"\n".join(self.words)])[0]
+        self.words, self.texts = found.dictionary.take(pa.array(by_frequency)), numbers[places]
+        self.hashes = hashed_words(self.lines(np.array([0, len(numbers)])))[0]
+
+    def lines(self, bounds: np.ndarray, order: np.ndarray | None = None) -> list[bytes]:
+        """The words between neighbouring bounds, one on a line, perhaps in another order."""
+        words = self.words if order is None else self.words.take(pa.array(order))
+        return utf8_values(pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), words), "\n"))
 
     def word_sum(self, numbers: np.ndarray) -> int:
         """A sum over some of the words and their numbers; sums of pieces add up to that of the whole."""
@@ -75,10 +82,12 @@ def part_words(docs: DataFrame, tokenizer_path: str, part_bytes: int, buckets: i
         for part in parts(batches, WordEncoder.of(tokenizer_path), part_bytes):
             bucket = (part.hashes % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
-            groups = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []
+            bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            bounds = np.append(bounds[:-1][np.diff(bounds) > 0], len(order))
             yield pa.RecordBatch.from_pylist([{
-                "part": part.number, "bucket": int(bucket[group[0]]), "numbers": packed(group), "word_sum": part.word_sum(group),
-                "words": zstandard.compress(b"\n".join([part.words[at] for at in group.tolist()]), 1)} for group in groups],
+                "part": part.number, "bucket": int(bucket[order[start]]), "numbers": packed(order[start:end]),
+                "word_sum": part.word_sum(order[start:end]), "words": zstandard.compress(lines, 1)}
+                for start, end, lines in zip(bounds, bounds[1:], part.lines(bounds, order))],
                 pa.schema([("part", pa.int64()), ("bucket", pa.int64()), ("numbers", pa.binary()), ("word_sum", pa.int64()), ("words", pa.binary())]))
 
     return docs.select("doc_id", "text").mapInArrow(words, "part long, bucket long, numbers binary, word_sum long, words binary")
@@ -125,12 +134,15 @@ def text_ids(words: list[dict], texts: dict) -> list[bytes]:
     size, start = np.zeros(len(numbers), np.int64), np.zeros(len(numbers), np.int64)
     size[numbers], start[numbers] = sizes, np.cumsum(sizes, dtype=np.int64) - sizes
     found = unpacked(texts["numbers"])
-    lengths = size[found]
-    ends = np.concatenate([[0], np.cumsum(lengths)])
-    places = np.arange(ends[-1]) + np.repeat(start[found] - ends[:-1], lengths)
-    packed_ids = ids[places].tobytes()
-    bounds = 4 * ends[np.concatenate([[0], np.cumsum(unpacked(texts["sizes"]), dtype=np.int64)])]
-    return [packed_ids[start:end] for start, end in zip(bounds.tolist(), bounds[1:].tolist())]
+    bounds = np.cumsum(np.concatenate([[0], unpacked(texts["sizes"])]), dtype=np.int64).tolist()
+    return [ids_of(found[at:end], size, start, ids) for at, end in zip(bounds, bounds[1:])]
+
+
+def ids_of(words: np.ndarray, size: np.ndarray, start: np.ndarray, ids: np.ndarray) -> bytes:
+    """The ids of a text: for each of its words the stretch of ``ids`` that is the word's."""
+    lengths = size[words]
+    ends = np.cumsum(lengths)
+    return ids[np.arange(lengths.sum()) + np.repeat(start[words] - ends + lengths, lengths)].tobytes()
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, part_bytes: int = PART_BYTES) -> DataFrame:
@@ -174,46 +186,43 @@ def vocabulary(spark, tokenizer_path: str) -> DataFrame:
 def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id``, ``ids`` and ``text``, the pieces of the ids with blanks between them.
 
-    Every id becomes a row and is joined to the vocabulary, whose size bounds the
-    broadcast.  A row without an id opens each document; rows stay in their order,
-    since nothing is shuffled.  Ids outside the vocabulary have no piece.
+    The distinct ids of some neighbouring documents become rows ahead of them and
+    are joined to the vocabulary, whose size bounds the broadcast.  Nothing is
+    shuffled, so the pieces arrive ahead of their documents.  Ids outside the
+    vocabulary have no piece.
     """
-    id_type = encoded.schema["doc_id"].dataType.simpleString()
+    id_type = encoded.schema["doc_id"].dataType
+    names = ["doc_id", "ids", "id"]
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "ids"):
-            ids = [np.frombuffer(one, "<u4") for one in part.column("ids").to_pylist()]
-            opens = np.cumsum([0, *(len(one) + 1 for one in ids[:-1])])
-            rows = np.full(opens[-1] + len(ids[-1]) + 1, -1)
-            opening = np.zeros(len(rows), bool)
-            opening[opens] = True
-            rows[~opening] = np.concatenate(ids)
-            document = np.where(opening, np.cumsum(opening) - 1, -1)
-            document = pa.array(document, mask=~opening)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(document), part.column("ids").take(document), pa.array(rows, pa.int32(), mask=opening)], ["doc_id", "ids", "id"])
-
-    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, pieces = None, []
+            ids = np.unique(np.frombuffer(b"".join(part.column("ids").to_pylist()), "<u4"))
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(ids), to_arrow_type(id_type)), pa.nulls(len(ids), pa.binary()), pa.array(ids, pa.int32())], names)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("ids"), pa.nulls(part.num_rows, pa.int32())], names)
+
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, complete = [], False
         for batch in batches:
-            found = batch.column("piece")
-            opens = np.flatnonzero(batch.column("ids").is_valid())
-            bounds = np.concatenate([[0], np.cumsum(found.is_valid())])[[0, *opens, len(found)]]
-            texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), found.drop_null()), " ").to_pylist()
-            pieces += texts[:1] if bounds[1] else []
-            if not len(opens):
-                continue
-            openings = batch.select(["doc_id", "ids"]).take(pa.array(opens))
-            if held:
-                yield with_texts(held, [" ".join(pieces)])
-            yield with_texts(openings.slice(0, len(opens) - 1), texts[1:-1])
-            held, pieces = openings.slice(len(opens) - 1), texts[-1:] if bounds[-1] > bounds[-2] else []
-        if held:
-            yield with_texts(held, [" ".join(pieces)])
-
-    def with_texts(openings: pa.RecordBatch, texts: list[str]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([*openings.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
-
-    return (encoded.select("doc_id", "ids").mapInArrow(spread, f"doc_id {id_type}, ids binary, id int")
+            is_text = np.asarray(batch.column("ids").is_valid())
+            bounds = [0, *np.flatnonzero(is_text[1:] != is_text[:-1]) + 1, batch.num_rows]
+            for start, end in zip(bounds, bounds[1:]):
+                part = batch.slice(start, end - start)
+                if is_text[start]:
+                    yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("ids"), joined_pieces(part.column("ids").to_pylist(), table)], ["doc_id", "ids", "text"])
+                else:
+                    table = [part] if complete else [*table, part]
+                complete = is_text[start]
+
+    return (encoded.select("doc_id", "ids").mapInArrow(spread, f"doc_id {id_type.simpleString()}, ids binary, id int")
             .join(F.broadcast(vocabulary(encoded.sparkSession, tokenizer_path)), "id", "left")
-            .select("doc_id", "ids", "piece").mapInArrow(gathered, f"doc_id {id_type}, ids binary, text string"))
+            .select(*names, "piece").mapInArrow(decoded, f"doc_id {id_type.simpleString()}, ids binary, text string"))
+
+
+def joined_pieces(texts: list[bytes], table: list[pa.RecordBatch]) -> pa.Array:
+    """The texts that packed ids spell, from a table of ``id`` in ascending order and ``piece``."""
+    known = pa.Table.from_batches(table).filter(pc.field("piece").is_valid()) if table else pa.table({"id": [], "piece": pa.array([], pa.string())})
+    numbers, ids = known.column("id").to_numpy(), np.frombuffer(b"".join(texts), "<u4")
+    spelled = np.isin(ids, numbers)
+    ends = np.concatenate([[0], np.cumsum(spelled)])[np.cumsum([0, *(len(text) // 4 for text in texts)])]
+    pieces = known.column("piece").combine_chunks().take(pa.array(np.searchsorted(numbers, ids[spelled])))
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces), " ")

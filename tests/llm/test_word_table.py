@@ -39,6 +39,12 @@ def test_odd_rows_over_small_parts(spark):
     assert decode_ids(encode_texts(documents(spark, []), path), path).count() == 0
 
 
+def test_unknown_ids_have_no_piece(spark):
+    path = queries.tokenizer_file("word_bpe_49k.json")
+    encoded = spark.createDataFrame([(1, np.array([320, 60_000, 343], "<u4").tobytes())], "doc_id long, ids binary")
+    assert decode_ids(encoded, path).first()["text"] == Tokenizer.from_file(path).decode([320, 60_000, 343])
+
+
 def test_changed_documents_are_noticed():
     texts = {"word_sum": 5, "numbers": packed(np.zeros(1)), "sizes": packed(np.ones(1))}
     with pytest.raises(RuntimeError, match="changed"):
