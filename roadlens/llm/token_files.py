@@ -13,111 +13,25 @@ each id's code, and ``blocks`` with one row per block.
 
 from __future__ import annotations
 
-import os
-import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
-from roadlens.llm.corpus import stored, text_slices, utf8_values
+from roadlens.llm.corpus import stored, text_slices
+from roadlens.llm.word_table import encode_texts
 from roadlens.session import fresh_folder
 
 #: Ids between two checkpoints of a document.
 LANE = 256
 #: Payload bytes after which a block ends; a longer document has its own.
 BLOCK_BYTES = 1 << 20
-#: Words whose ids a Python worker remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 500_000
-#: Lower-case letters of Western European languages, then ASCII marks other than the apostrophe.
-PLAIN_WORD = re.compile(r"([a-z\u00df-\u00f6\u00f8-\u00ff]+)([!-&(-/:-@\[-`{-~]*)")
-#: Vocabularies over bytes spell each byte of an accented letter as a character of its own.
-LETTER_BYTES = {code: ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(code))[0][0]
-                for code in range(0xDF, 0x100)}
 #: Longest code in bits, unless the vocabulary needs longer ones.
 CODE_BITS = 16
-#: Documents in one range of ids, and the most ranges.
-BUCKET_ROWS, MOST_BUCKETS = 20_000, 50_000
-
-_encoders: dict[str, WordEncoder] = {}
-
-
-class WordEncoder(dict):
-    """The ids of words, worked out when a word is first looked up.
-
-    Encoding word by word equals encoding whole texts when the tokenizer drops
-    white space and never joins characters across it.  Two shortcuts are taken
-    if the tokenizer allows them: capitals are folded before the lookup, and a
-    word of plain letters goes straight to the vocabulary's merges, apart from
-    the marks that close it.
-    """
-
-    def __init__(self, path: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
-        self.merges = self.tokenizer.model
-        self.special = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.folds = self._ids("Bridge") == self._ids("bridge")
-        self.direct = all(self._ids(f"{word}{marks}") == self._merged(word) + self._merged(marks)
-                          for word in ("bridge", "q", "xqzv", "stra\u00dfe", "\u00e0\u00ed\u00ff")
-                          for marks in ("", *".,!?;:", "...", "&&#", ")\"", "$|<>"))
-
-    def _ids(self, word: str) -> list[int]:
-        return self.tokenizer.encode(word, add_special_tokens=False).ids
-
-    def _merged(self, word: str) -> list[int]:
-        spelled = word if word.isascii() else word.translate(LETTER_BYTES)
-        return [token.id for token in self.merges.tokenize(spelled)] if word else []
-
-    @staticmethod
-    def of(path: str) -> WordEncoder:
-        """The Python worker's encoder; workers serve many tasks."""
-        if path not in _encoders:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-            _encoders[path] = WordEncoder(path)
-        return _encoders[path]
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        plain = PLAIN_WORD.fullmatch(text) if self.direct else None
-        if plain and plain[2]:
-            letters = plain[1].encode()
-            found = self[letters] + self[word[len(letters):]]
-        else:
-            found = array("I", self._merged(text) if plain else self._ids(text)).tobytes()
-        self[word] = found
-        return found
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers."""
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        return b"".join(map(self.__getitem__, self.folded(text).split()))
-
-    def folded(self, text: bytes) -> bytes:
-        """ASCII capitals folded, unless that would make a special token of ordinary text."""
-        folded = text.lower() if self.folds else text
-        return text if any(token in folded for token in self.special) else folded
-
-
-def encoded_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """``doc_id`` and ``ids``, the token ids with ``end_id`` last, as packed 32-bit integers."""
-    end = np.array([end_id], "<u4").tobytes()
-
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder.of(tokenizer_path)
-        for part in text_slices(batches):
-            ids = [encoder.encode(text) + end for text in utf8_values(part.column("text"))]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encoded, f"doc_id {id_type}, ids binary")
-
+#: Tokens in one range of document ids on average, and the most ranges.
+BUCKET_TOKENS, MOST_BUCKETS = 16 << 20, 50_000
 
 def id_counts(encoded: DataFrame) -> np.ndarray:
     """How often each id occurs in the corpus; at most one number per vocabulary entry reaches the driver."""
@@ -233,17 +147,20 @@ def decoding_table(lengths: np.ndarray) -> tuple[np.ndarray, int]:
     return table, longest
 
 
-def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int) -> str:
+def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, bucket_tokens: int = BUCKET_TOKENS) -> str:
     """Encode all documents and write their token files; returns the folder.
 
-    Null texts count as empty and hold the end id alone.  Rows that share an id
+    The block files in the order of their names hold the documents in the order
+    of their ids, with about ``bucket_tokens`` ids in each.  Null texts count as empty and hold the end id alone.  Rows that share an id
     are all written, next to each other; null ids come first.  Other columns
     than ``doc_id`` and ``text`` are ignored.
     """
     spark = docs.sparkSession
-    encoded = stored(encoded_documents(docs, tokenizer_path, end_id), "token-ids")
-    lengths = code_lengths(id_counts(encoded))
-    buckets = min(MOST_BUCKETS, encoded.count() // BUCKET_ROWS + 1)
+    end = F.lit(bytearray(end_id.to_bytes(4, "little")))
+    encoded = stored(encode_texts(docs, tokenizer_path).select("doc_id", F.concat("ids", end).alias("ids")), "token-ids")
+    counts = id_counts(encoded)
+    lengths = code_lengths(counts)
+    buckets = min(MOST_BUCKETS, int(counts.sum()) // bucket_tokens + 1)
     bounds = encoded.select(F.percentile_approx(
         "doc_id", [number / buckets for number in range(1, buckets)] or [0.5], 10 * buckets)).first()[0] or []
     shared = spark.sparkContext.broadcast((lengths, canonical_codes(lengths), np.array(bounds[:buckets - 1], np.int64)))
@@ -287,7 +204,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int) -> str:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     spark.createDataFrame([(number, int(length)) for number, length in enumerate(lengths)], "id int, bits int").coalesce(1).write.parquet(f"{folder}/code")
     (encoded.mapInArrow(coded, f"bucket long, doc_id {id_type}, checkpoints array<long>, n_tokens long, payload binary")
-     .repartition("bucket").sortWithinPartitions("bucket", "doc_id", "n_tokens", "payload")
+     .repartitionById(buckets, F.col("bucket").cast("int")).sortWithinPartitions("bucket", "doc_id", "n_tokens", "payload")
      .mapInArrow(blocks, f"bucket long, before long, doc_ids array<{id_type}>, n_tokens array<long>, checkpoints array<long>, payload binary")
      .write.option("compression", "uncompressed").parquet(f"{folder}/blocks"))
     return folder

@@ -210,6 +210,16 @@ def test_unlimited_code_is_as_short_as_huffman():
     assert int((code_lengths(counts, 32).astype(int) * counts).sum()) == total
 
 
+def test_files_in_order_of_their_names_hold_ascending_ids(spark):
+    docs = documents(spark, [(number * 7 % 500, f"text number {number}") for number in range(500)]).repartition(3, "n_chars")
+    folder = write_token_files(corpus.stored(docs, "documents"), queries.tokenizer_file("word_bpe_49k.json"), end_id=2, bucket_tokens=300)
+    blocks = spark.read.parquet(f"{folder}/blocks").selectExpr("_metadata.file_name AS file", "doc_ids").orderBy("file").collect()
+    assert len({row["file"] for row in blocks}) > 5
+    assert [number for row in blocks for number in row["doc_ids"]] == list(range(500))
+    found = read_token_files(spark, folder).orderBy("doc_id").select("start", "n_tokens").collect()
+    assert [row["start"] for row in found] == np.cumsum([0, *(row["n_tokens"] for row in found[:-1])]).tolist()
+
+
 @pytest.mark.parametrize("rows", [ODD_TEXTS, [], None])
 def test_token_files_hold_the_tokenizers_ids(spark, rows):
     path = queries.tokenizer_file("word_bpe_49k.json")
