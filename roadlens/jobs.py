@@ -25,12 +25,13 @@ from roadlens.operators import quality as Q
 from roadlens.operators import rankings as R
 from roadlens.operators import sequences as SQ
 from roadlens.operators import serving as V
-from roadlens.plans import backfill, compaction, curated, incremental, landing
+from roadlens.plans import backfill, compaction, curated, incremental, ingest, landing, repair, retention
 from roadlens.plans import refresh as refresh_plan
 from roadlens.plans.store import HistoryStore
 from roadlens.schema import METRIC_ROW_SCHEMA
 from roadlens.session import fresh_folder
 from roadlens.sources import tables, topic
+from roadlens.sources.lake import scan_landed_lake
 from roadlens.streaming import landing as s_landing
 from roadlens.streaming import live
 
@@ -109,6 +110,10 @@ def route_messages(spark: SparkSession, root: str) -> DataFrame:
     return M.route_messages(tables.sensor_messages(spark, root))
 
 
+def payload_fields(spark: SparkSession, root: str) -> DataFrame:
+    return M.payload_fields(tables.sensor_messages(spark, root))
+
+
 def rejected_messages(spark: SparkSession, root: str) -> DataFrame:
     """Writes the unlandable messages to a quarantine table and returns it."""
     out = fresh_folder(spark, "rejected_messages")
@@ -158,6 +163,11 @@ def late_readings(spark: SparkSession, root: str) -> DataFrame:
     return Q.late_readings(tables.lake_readings(spark, root))
 
 
+def late_landing_impact(spark: SparkSession, root: str) -> DataFrame:
+    """What every run in the zone history counted, and what it missed by up to an hour."""
+    return Q.late_landing_impact(tables.zone_history(spark, root), tables.lake_readings(spark, root))
+
+
 def duplicate_readings(spark: SparkSession, root: str) -> DataFrame:
     return Q.duplicate_readings(tables.lake_readings(spark, root))
 
@@ -401,6 +411,40 @@ def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     return rows
 
 
+def lake_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Takes folders before 17 March 2025 out of the lake and refreshes the metrics from the rest and the totals."""
+    lake = tables.lake_readings(spark, root)
+    _, run_time = _span(lake, "landed_at")
+    state = fresh_folder(spark, "lake_retention")
+    retention.expire(lake, state, dt.date(2025, 3, 17))
+    return retention.metrics_with_totals(lake, state, run_time or _EPOCH)
+
+
+def ingest_and_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Lands all messages in an empty lake and publishes its metrics, stamped with the newest message's time."""
+    messages = tables.sensor_messages(spark, root)
+    _, run_time = _span(messages, "timestamp")
+    out = fresh_folder(spark, "ingest_and_refresh")
+    names = {"zone_stats": "zone_metrics", "road_stats": "road_metrics", "congestion_stats": "congestion_alerts"}
+    targets = refresh_plan.PublishTargets(
+        json_root=f"{out}/snapshots/json", parquet_root=f"{out}/snapshots/parquet",
+        history=HistoryStore(spark, f"{out}/history", names=names))
+    return ingest.ingest_and_refresh(messages, out, run_time or _EPOCH, targets)
+
+
+def landing_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Lands the messages that the lake lacks beside it and returns them."""
+    out = fresh_folder(spark, "landing_repair")
+    return repair.repair_landing(tables.sensor_messages(spark, root), tables.lake_readings(spark, root), f"{out}/lake", f"{out}/missing")
+
+
+def landed_lake_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Lands all messages in an empty lake and reads it with folder, file and landing time."""
+    out = fresh_folder(spark, "landed_lake_scan")
+    landing.land_batch(tables.sensor_messages(spark, root), f"{out}/lake", f"{out}/rejects")
+    return scan_landed_lake(spark, f"{out}/lake")
+
+
 def batch_landing(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_folder(spark, "batch_landing")
     landing.land_batch(tables.sensor_messages(spark, root), f"{out}/lake", f"{out}/rejects")
@@ -447,9 +491,9 @@ def stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     return landing.read_text_lake(spark, f"{out}/lake")
 
 
-def _live(spark: SparkSession, root: str, name: str, view) -> DataFrame:
+def _live(spark: SparkSession, root: str, name: str, view, **options) -> DataFrame:
     out = fresh_folder(spark, name)
-    q = live.start_table(view(_messages_stream(spark, root)), f"{out}/table", f"{out}/checkpoint", trigger=None)
+    q = live.start_table(view(_messages_stream(spark, root)), f"{out}/table", f"{out}/checkpoint", trigger=None, **options)
     q.awaitTermination()
     return spark.read.parquet(f"{out}/table")
 
@@ -470,8 +514,14 @@ def live_congestion_counts(spark: SparkSession, root: str) -> DataFrame:
     return _live(spark, root, "live_congestion_counts", live.congestion_counts_view)
 
 
+def live_congestion_alerts(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_folder(spark, "live_congestion_alerts")
+    live.start_alerts(_messages_stream(spark, root), f"{out}/table", f"{out}/checkpoint", trigger=None).awaitTermination()
+    return spark.read.parquet(f"{out}/table")
+
+
 def live_landing_counts(spark: SparkSession, root: str) -> DataFrame:
-    return _live(spark, root, "live_landing_counts", live.landing_counts_view)
+    return _live(spark, root, "live_landing_counts", live.landing_counts_view, finish=live.with_rejects_row)
 
 
 # ---- alerts -------------------------------------------------------------------------------
@@ -488,6 +538,10 @@ def speed_drop_alerts(spark: SparkSession, root: str) -> DataFrame:
     return AL.speed_drop_alerts(tables.lake_readings(spark, root))
 
 
+def road_incidents(spark: SparkSession, root: str) -> DataFrame:
+    return AL.road_incidents(tables.lake_readings(spark, root))
+
+
 def refresh_checks(spark: SparkSession, root: str) -> DataFrame:
     """Run the refresh stamped with the latest landing time, then report its
     input check (lake holds readings) and output check (the run reached the

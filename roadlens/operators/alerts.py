@@ -1,18 +1,18 @@
 """Road and sensor alerts built on the core metrics: how often roads jam,
-the usual hourly volume of each zone, and sensors whose latest speed drops
-far below their smoothed baseline."""
+the usual hourly volume of each zone, sensors whose latest speed drops far
+below their smoothed baseline, and hours in which a road was unusually slow."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.measures import congested, count_true
 from roadlens.functions.rows import keep_rows
-from roadlens.functions.timefields import TIMED_LAKE_DUCKDB, event_ts, utc_hour
+from roadlens.functions.timefields import TIMED_LAKE_DUCKDB, event_ts, hour_start, utc_hour
 from roadlens.functions.zones import canonical_zone
 from roadlens.operators.sequences import speed_ewma
-from roadlens.schema import CONGESTION_THRESHOLD
+from roadlens.schema import CONGESTION_THRESHOLD, MEASURE_BOUNDS
 
 
 def road_congestion_rate(lake: DataFrame, threshold: float = CONGESTION_THRESHOLD) -> DataFrame:
@@ -53,6 +53,24 @@ def speed_drop_alerts(lake: DataFrame, alpha: float = 0.3, ratio: float = 0.5) -
                     (F.col("latest_speed") / F.col("ewma_speed")).alias("ratio")))
 
 
+def road_incidents(lake: DataFrame, ratio: float = 0.5) -> DataFrame:
+    """Hours in which a road was slower than ``ratio`` times what is usual there at that hour of day.
+
+    A road's usual speed is the mean over its other windows at the same UTC hour,
+    each weighing the same.  It is taken from the total of all of them less the
+    window itself, so no window is joined to the others.
+    """
+    low, high = MEASURE_BOUNDS["average_speed"]
+    rows = lake.filter(F.col("road_id").isNotNull() & F.col("average_speed").between(low, high)).select(
+        "road_id", "average_speed", event_ts(F.col("event_time")).alias("event_ts"))
+    windows = (keep_rows(rows, F.col("event_ts").isNotNull()).groupBy("road_id", hour_start(F.col("event_ts")).alias("hour_start"))
+               .agg(F.count(F.lit(1)).alias("readings"), F.avg("average_speed").alias("avg_speed")))
+    alike = Window.partitionBy("road_id", utc_hour(F.col("hour_start")))
+    others = F.count(F.lit(1)).over(alike) - 1
+    usual = F.when(others > 0, (F.sum("avg_speed").over(alike) - F.col("avg_speed")) / others)
+    return windows.withColumn("usual_speed", usual).filter(F.col("avg_speed") < F.col("usual_speed") * ratio)
+
+
 # ---- reference SQL (DuckDB, tables as views under their names) -----------------------
 
 ROAD_CONGESTION_RATE_SQL = """
@@ -88,3 +106,13 @@ e AS (SELECT sensor_id, max(event_ts) AS last_event_ts,
 SELECT sensor_id, last_event_ts, latest_speed, ewma_speed, latest_speed / ewma_speed AS ratio
 FROM e WHERE latest_speed < 0.5 * ewma_speed
 """
+
+ROAD_INCIDENTS_SQL = "WITH " + TIMED_LAKE_DUCKDB + """
+, w AS (SELECT road_id, event_us // 3600000000 AS h, count(*)::BIGINT AS readings, avg(average_speed) AS avg_speed
+        FROM tl WHERE road_id IS NOT NULL AND event_us IS NOT NULL AND average_speed BETWEEN 0 AND 250
+          AND NOT isnan(average_speed) GROUP BY ALL),
+u AS (SELECT a.road_id, a.h, any_value(a.readings) AS readings, any_value(a.avg_speed) AS avg_speed, avg(b.avg_speed) AS usual_speed
+      FROM w a JOIN w b ON a.road_id = b.road_id AND a.h % 24 = b.h % 24 AND a.h <> b.h GROUP BY a.road_id, a.h)
+SELECT road_id, timezone('UTC', make_timestamp(h * 3600000000)) AS hour_start, readings, avg_speed, usual_speed
+FROM u WHERE avg_speed < usual_speed / 2
+"""

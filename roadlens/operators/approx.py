@@ -41,18 +41,17 @@ def approx_arrival_lag_quantiles(lake: DataFrame, accuracy: int = 10000) -> Data
                     F.col("_q")[1].alias("p95"), F.col("_q")[2].alias("p99")))
 
 
-def approx_heavy_roads(lake: DataFrame, report_share: float = 0.0075) -> DataFrame:
-    """Roads carrying a large share of all readings.
-
-    Counts per road are combined map-side (one partial counter per road and
-    task), so a hot road costs one row per task in the shuffle and memory is
-    bounded by the number of distinct roads, not by readings.  Counts are
-    exact, so the reported share has no error; roads at or above
-    ``report_share`` are reported.
+def approx_heavy_roads(lake: DataFrame, report_share: float = 0.0075, tracked: int = 10_000) -> DataFrame:
+    """Roads carrying a large share of all readings, with their estimated share.
+
+    A frequency sketch keeps at most ``tracked`` roads per task, however many there
+    are, and loses track only of rare ones: an estimate is off by less than
+    four readings in ``tracked``.  Roads at or above ``report_share`` are reported.
     """
     roads = lake.filter(F.col("road_id").isNotNull())
-    per_road = roads.groupBy("road_id").agg(F.count(F.lit(1)).alias("n"))
-    total = per_road.agg(F.sum("n").alias("_total"))
-    return (per_road.crossJoin(F.broadcast(total))
-            .select("road_id", (F.col("n") / F.col("_total")).alias("est_share"))
+    # No more roads than this can have the share.
+    most = int(1 / report_share) + 1
+    found = roads.agg(F.call_function("approx_top_k", F.col("road_id"), F.lit(most), F.lit(tracked)).alias("top"), F.count(F.lit(1)).alias("total"))
+    return (found.select(F.explode("top").alias("road"), "total")
+            .select(F.col("road.item").alias("road_id"), (F.col("road.count") / F.col("total")).alias("est_share"))
             .filter(F.col("est_share") >= F.lit(report_share)))

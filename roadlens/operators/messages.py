@@ -40,6 +40,23 @@ def rejected_side(routed: DataFrame) -> DataFrame:
     return keep_rows(routed, F.col("reason").isNotNull())
 
 
+def payload_fields(messages: DataFrame) -> DataFrame:
+    """Every top-level field that payloads hold, with its JSON types and when each was seen.
+
+    Objects are taken apart into their fields, so a field needs no place in the
+    reading schema to be found.  If an object repeats a name, one of its values counts.
+    """
+    docs = messages.select("timestamp", parsed(payload_text(F.col("value"))).alias("doc"))
+    docs = keep_rows(docs, is_object(F.col("doc")))
+    fields = docs.lateralJoin(docs.sparkSession.tvf.variant_explode(F.col("doc").outer()))
+    kind = F.schema_of_variant("value")
+    json_type = (F.when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean").when(kind == "VOID", "null")
+                 .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("number"))
+    return (fields.groupBy(F.col("key").alias("field"), json_type.alias("json_type"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+            .withColumn("in_schema", F.col("field").isin(READING_FIELDS)))
+
+
 def route_messages(messages: DataFrame) -> DataFrame:
     """Routable messages with their lake folder date and zone, instant and payload."""
     routed = routed_frame(messages).select("partition", "offset", "date", "zone", "event_ts", "payload", "reason")
@@ -144,6 +161,16 @@ DECODE_MESSAGES_SQL = _R + f"""
 SELECT "partition", "offset", {DECODED_FIELDS_DUCKDB} FROM routed WHERE is_obj
 """
 
+PAYLOAD_FIELDS_SQL = _R + f"""
+, f AS (SELECT "timestamp" AS t, e.key AS field, CASE e.type
+          WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+          WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type
+        FROM (SELECT * FROM routed WHERE is_obj) r, json_each(r.payload) e)
+SELECT field, json_type, count(*)::BIGINT AS messages, min(t) AS first_seen, max(t) AS last_seen,
+       field IN ({", ".join(repr(name) for name in READING_FIELDS)}) AS in_schema
+FROM f GROUP BY field, json_type
+"""
+
 ROUTE_MESSAGES_SQL = _R + """
 SELECT "partition", "offset", date, folder_zone AS zone, event_ts, payload FROM routed WHERE reason IS NULL
 """
@@ -196,18 +223,18 @@ LIVE_LANDING_COUNTS_SQL = _R + """
 SELECT date, folder_zone AS zone, count(*)::BIGINT AS messages FROM routed GROUP BY ALL
 """
 
-_LIVE = _R + f", rd AS (SELECT {DECODED_FIELDS_DUCKDB}, event_us FROM routed WHERE reason IS NULL) "
+LIVE_READINGS_SQL = _R + f", rd AS (SELECT {DECODED_FIELDS_DUCKDB}, event_us FROM routed WHERE reason IS NULL) "
 
-LIVE_ZONE_STATS_SQL = _LIVE + """
+LIVE_ZONE_STATS_SQL = LIVE_READINGS_SQL + """
 SELECT zone, count(*)::BIGINT AS readings, avg(vehicle_count) AS avg_vehicle_count,
        avg(occupancy_rate) AS avg_occupancy_rate FROM rd GROUP BY zone
 """
 
-LIVE_ROAD_SPEED_SQL = _LIVE + """
+LIVE_ROAD_SPEED_SQL = LIVE_READINGS_SQL + """
 SELECT road_id, road_type, count(*)::BIGINT AS readings, avg(average_speed) AS avg_speed FROM rd GROUP BY ALL
 """
 
-LIVE_WINDOWED_ZONE_STATS_SQL = _LIVE + """
+LIVE_WINDOWED_ZONE_STATS_SQL = LIVE_READINGS_SQL + """
 SELECT zone, timezone('UTC', make_timestamp((event_us // 3600000000) * 3600000000)) AS window_start,
        timezone('UTC', make_timestamp((event_us // 3600000000 + 1) * 3600000000)) AS window_end,
        count(*)::BIGINT AS readings, avg(vehicle_count) AS avg_vehicle_count,
@@ -215,9 +242,19 @@ SELECT zone, timezone('UTC', make_timestamp((event_us // 3600000000) * 360000000
 FROM rd GROUP BY ALL
 """
 
-LIVE_CONGESTION_COUNTS_SQL = _LIVE + """
+LIVE_CONGESTION_COUNTS_SQL = LIVE_READINGS_SQL + """
 SELECT zone, timezone('UTC', make_timestamp((event_us // 300000000) * 300000000)) AS window_start,
        timezone('UTC', make_timestamp((event_us // 300000000 + 1) * 300000000)) AS window_end,
        count(*)::BIGINT AS congestion_events
 FROM rd WHERE occupancy_rate > 20 GROUP BY ALL
 """
+
+# Gaps between congested windows split them into runs.
+LIVE_CONGESTION_ALERTS_SQL = LIVE_READINGS_SQL + """
+, w AS (SELECT zone, event_us // 300000000 AS n, count(*) FILTER (WHERE occupancy_rate > 20) AS jammed, count(*) AS measured
+        FROM rd WHERE occupancy_rate IS NOT NULL GROUP BY ALL),
+jams AS (SELECT *, n - row_number() OVER (PARTITION BY zone ORDER BY n) AS run FROM w WHERE jammed > 0.5 * measured)
+SELECT zone, timezone('UTC', make_timestamp(min(n) * 300000000)) AS raised_at,
+       timezone('UTC', make_timestamp((max(n) + 1) * 300000000)) AS cleared_at, sum(jammed)::BIGINT AS congestion_events
+FROM jams GROUP BY zone, run
+"""

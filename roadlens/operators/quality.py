@@ -3,7 +3,7 @@ quarantine, repeats, lateness and conflicting attributes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.measures import bad_measure, congested, count_true, out_of_range
@@ -170,6 +170,38 @@ def sensor_zone_changes(lake: DataFrame) -> DataFrame:
             .filter(F.size("zones") >= 2))
 
 
+def late_landing_impact(runs: DataFrame, lake: DataFrame, delay_s: int = 3600) -> DataFrame:
+    """Per refresh run, the readings it counted and the past ones that a run ``delay_s`` later would have added.
+
+    A run at time T misses a reading while T lies between the later of its event
+    and ``delay_s`` before its landing, and the landing itself.  Each reading
+    therefore adds one at the first of these times and takes it off at the second;
+    a run's figures are the sums up to its time.  Sums run inside minutes and over
+    the minutes' totals, so no run meets single readings of another minute.
+    """
+    readings = lake.select(F.unix_micros("landed_at").alias("landed"), F.unix_micros(event_ts(F.col("event_time"))).alias("event"))
+    since = F.greatest("event", F.col("landed") - delay_s * 1_000_000)
+    missable = (F.col("event").isNotNull() & (since < F.col("landed"))).cast("long")
+
+    def step(at, counted, missed):
+        return F.struct(at.alias("at"), F.lit(counted).cast("long").alias("counted"), missed.alias("missed"))
+
+    steps = readings.select(F.inline(F.array(step(F.col("landed"), 1, -missable), step(since, 0, missable))))
+    steps = steps.groupBy("at").agg(F.sum("counted").alias("counted"), F.sum("missed").alias("missed"), F.lit(False).alias("is_run"))
+    times = runs.select(F.unix_micros("processing_time").alias("at")).distinct().select(
+        "at", F.lit(0).cast("long").alias("counted"), F.lit(0).cast("long").alias("missed"), F.lit(True).alias("is_run"))
+    marks = steps.unionByName(times).withColumn("minute", F.floor(F.col("at") / 60_000_000))
+    inside = Window.partitionBy("minute").orderBy("at", "is_run").rowsBetween(Window.unboundedPreceding, 0)
+    found = marks.select("minute", "at", "is_run", *[F.sum(name).over(inside).alias(name) for name in ("counted", "missed")]).filter("is_run")
+    # One row per minute with data: half a million a year, however many readings.
+    before = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    totals = marks.groupBy("minute").agg(F.sum("counted").alias("_counted"), F.sum("missed").alias("_missed"))
+    earlier = totals.select("minute", *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(name) for name in ("_counted", "_missed")])
+    return found.join(earlier, "minute").select(
+        F.timestamp_micros("at").alias("run_time"), (F.col("counted") + F.col("_counted")).alias("counted"),
+        (F.col("missed") + F.col("_missed")).alias("missed"))
+
+
 # ---- reference SQL (DuckDB, tables as views under their names) -----------------------
 
 _T = "WITH " + TIMED_LAKE_DUCKDB + " "
@@ -274,3 +306,11 @@ WITH n AS (SELECT sensor_id, coalesce({_CANON}, regexp_replace(zone, '^[ \\t]+|[
 SELECT sensor_id, list_sort(list(DISTINCT z)) AS zones, count(*)::BIGINT AS readings
 FROM n GROUP BY sensor_id HAVING count(DISTINCT z) >= 2
 """
+
+# With the default delay of one hour.
+LATE_LANDING_IMPACT_SQL = "WITH " + TIMED_LAKE_DUCKDB + """
+, r AS (SELECT DISTINCT processing_time AS t FROM zone_history)
+SELECT t AS run_time, count(*) FILTER (WHERE landed_at <= t)::BIGINT AS counted,
+       count(*) FILTER (WHERE event_ts <= t AND landed_at > t AND landed_at <= t + INTERVAL 1 HOUR)::BIGINT AS missed
+FROM r LEFT JOIN tl ON true GROUP BY t
+"""

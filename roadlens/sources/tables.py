@@ -63,8 +63,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, through the cluster's file system."""
+    """Whether a file or folder exists, through the cluster's file system; ``*``
+    in its last part stands for any text."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if hpath.getName().endswith("*"):
+        return bool(fs.globStatus(hpath))
     return bool(fs.exists(hpath))

@@ -15,7 +15,10 @@ from roadlens.operators import serving as SV
 from roadlens.operators import timeviews as TV
 from roadlens.plans import backfill as BF
 from roadlens.plans import compaction as CP
+from roadlens.plans import ingest as IN
 from roadlens.plans import refresh as RF
+from roadlens.plans import repair as RP
+from roadlens.plans import retention as RT
 from tests.support import assert_rows_match, data_dir, duck
 
 CASES = {
@@ -93,6 +96,13 @@ CASES = {
     "road_congestion_rate": (jobs.road_congestion_rate, AL.ROAD_CONGESTION_RATE_SQL),
     "zone_hourly_profile": (jobs.zone_hourly_profile, AL.ZONE_HOURLY_PROFILE_SQL),
     "speed_drop_alerts": (jobs.speed_drop_alerts, AL.SPEED_DROP_ALERTS_SQL),
+    "payload_fields": (jobs.payload_fields, ME.PAYLOAD_FIELDS_SQL),
+    "late_landing_impact": (jobs.late_landing_impact, QU.LATE_LANDING_IMPACT_SQL),
+    "road_incidents": (jobs.road_incidents, AL.ROAD_INCIDENTS_SQL),
+    "live_congestion_alerts": (jobs.live_congestion_alerts, ME.LIVE_CONGESTION_ALERTS_SQL),
+    "landing_repair": (jobs.landing_repair, RP.LANDING_REPAIR_SQL),
+    "lake_retention": (jobs.lake_retention, RT.LAKE_RETENTION_SQL),
+    "ingest_and_refresh": (jobs.ingest_and_refresh, IN.INGEST_AND_REFRESH_SQL),
     "refresh_checks": (jobs.refresh_checks, RF.REFRESH_CHECKS_SQL),
 }
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from roadlens.functions.payload import reading_columns
 from roadlens.operators import messages as M
 from roadlens.plans.landing import one_line, read_text_lake
+from roadlens.schema import MESSAGE_SCHEMA
 from roadlens.sources import tables
 from roadlens.sources.topic import record_stream
 from roadlens.streaming import landing as SL
@@ -119,3 +120,28 @@ def test_topic_table_stored_as_folder(spark, scratch):
              .option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
     assert spark.table("folder_topic").count() == stored.count()
+
+
+def test_rejects_row_is_there_without_rejects(spark):
+    counts = spark.createDataFrame([("2025-01-01", "Suburb", 3)], "date string, zone string, messages long")
+    assert sorted(map(tuple, live.with_rejects_row(counts).collect()), key=repr) == [("2025-01-01", "Suburb", 3), (None, None, 0)]
+
+
+def test_alerts_follow_late_readings(spark, scratch):
+    def message(offset, minute, occupancy):
+        value = f'{{"zone": "Suburb", "occupancy_rate": {occupancy}, "event_time": "2025-01-01T08:{minute:02}:00"}}'
+        return (None, value.encode(), "sensors", 0, offset, None, 0)
+
+    def alerts(*readings):
+        count = len(os.listdir(f"{scratch}/topic")) if os.path.exists(f"{scratch}/topic") else 0
+        rows = [message(100 * count + n, *reading) for n, reading in enumerate(readings)]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/topic/{count}")
+        live.start_alerts(_source(spark, f"{scratch}/topic"), f"{scratch}/alerts", f"{scratch}/checkpoint", trigger=None).awaitTermination()
+        found = spark.read.parquet(f"{scratch}/alerts").orderBy("raised_at").collect()
+        return [(row["raised_at"].minute, row["cleared_at"].minute, row["congestion_events"]) for row in found]
+
+    # Made-up readings: two jams, then late ones that join, split and remove them.
+    assert alerts((0, 30), (10, 30), (11, 40)) == [(0, 5, 1), (10, 15, 2)]
+    assert alerts((5, 21)) == [(0, 15, 4)]
+    assert alerts((6, 20)) == [(0, 5, 1), (10, 15, 2)]
+    assert alerts((1, 0)) == [(10, 15, 2)]
