@@ -69,6 +69,7 @@ def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def signatures(docs: DataFrame, length: int) -> DataFrame:
     """``doc_id``, ``text_key`` of the shingle set and the label prefix in every tree.
 
+    ``row_key`` tells texts apart that share an id.
     Documents without words have a null key and no labels.
     """
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,13 +87,14 @@ def signatures(docs: DataFrame, length: int) -> DataFrame:
             packed = np.stack(keys, axis=1).tobytes() if len(starts) else b""
             rows = np.cumsum(filled) - 1
             yield pa.RecordBatch.from_arrays([
-                part.column("doc_id"),
+                part.column("doc_id"), part.column("row_key"),
                 pa.array([packed[16 * row:16 * row + 16] if some else None for row, some in zip(rows, filled)], pa.binary()),
                 pa.array([[label.tobytes() for label in labels[row]] if some else None for row, some in zip(rows, filled)],
-                         pa.list_(pa.binary()))], ["doc_id", "text_key", "labels"])
+                         pa.list_(pa.binary()))], ["doc_id", "row_key", "text_key", "labels"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(signed, f"doc_id {id_type}, text_key binary, labels array<binary>")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("row_key")).mapInArrow(
+        signed, f"doc_id {id_type}, row_key long, text_key binary, labels array<binary>")
 
 
 def shared_counts(found: np.ndarray, begins: np.ndarray) -> np.ndarray:
@@ -166,45 +168,61 @@ def compare_groups(members: DataFrame, threshold: float) -> DataFrame:
             .mapInArrow(compared, "node long, n_links long, near long"))
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.995) -> DataFrame:
-    """One row per document: ``doc_id``, ``class_id``, ``n_links`` and ``n_copies``.
+def classified(docs: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """Every row with its class: ``doc_id``, ``row_key``, ``n_links``, ``n_copies`` and ``first``.
 
-    ``class_id`` is the smallest id of the documents that links connect;
-    ``n_links`` counts the other texts with a similarity of at least
-    ``threshold``, copies of one text counting once; ``n_copies`` the documents
-    with the same shingles, this one included.  Rows that repeat an id are one
-    document and are compared by one of their texts.  Documents without words
-    and rows without an id have no links and are their own class.
+    ``first`` is the ``(doc_id, row_key)`` of the class's row with the smallest id.
+    Texts are numbered for the comparison, so those that share an id stay apart.
     """
     signed = stored(signatures(docs, prefix_length(threshold, recall)), "signatures")
+    row = F.struct("doc_id", "row_key")
     keyed = signed.filter("text_key IS NOT NULL AND doc_id IS NOT NULL")
-    texts = stored(keyed.groupBy("text_key").agg(F.min("doc_id").alias("node"), F.count("*").alias("n_copies"), F.first("labels").alias("labels")), "texts")
+    texts = stored(keyed.groupBy("text_key").agg(F.min(row).alias("first"), F.count("*").alias("n_copies"), F.first("labels").alias("labels"))
+                   .withColumn("node", F.monotonically_increasing_id()), "texts")
     labels = texts.select("node", F.posexplode("labels").alias("tree", "label"))
     meeting = labels.groupBy("tree", "label").agg(F.min("node").alias("hub"), F.count("*").alias("size")).filter("size > 1")
     met = connected_components(labels.join(meeting, ["tree", "label"]).select(F.col("node").alias("a"), F.col("hub").alias("b")))
     sizes = met.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("n_blocks"))
-    members = (met.join(sizes, "component")
+    members = (met.join(sizes, "component").join(texts.select("node", "first.*"), "node")
                .withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int"))
-               .hint("merge").join(docs.select(F.col("doc_id").alias("node"), "text"), "node")
+               .hint("merge").join(docs.select("doc_id", F.xxhash64("text").alias("row_key"), "text"), ["doc_id", "row_key"])
                .withColumn("other", F.explode(F.expr("sequence(0, n_blocks - 1)")))
                .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "text"))
     compared = stored(compare_groups(members, threshold), "similar-texts")
     classes = connected_components(compared.select(F.col("node").alias("a"), F.col("near").alias("b")))
-    known = (texts.select("text_key", "node", "n_copies")
+    heads = classes.join(texts.select("node", "first"), "node").groupBy("component").agg(F.min("first").alias("head"))
+    known = (texts.select("text_key", "node", "first", "n_copies")
              .join(compared.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
-             .join(classes, "node", "left")
-             .select("text_key", "n_copies", "n_links", F.coalesce("component", "node").alias("class_id")))
-    return signed.select("doc_id", "text_key").join(known, "text_key", "left").select(
-        "doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id")).alias("class_id"),
+             .join(classes.join(heads, "component"), "node", "left")
+             .select("text_key", "n_copies", "n_links", F.coalesce("head", "first").alias("first")))
+    return signed.select("doc_id", "row_key", "text_key").join(known, "text_key", "left").select(
+        "doc_id", "row_key", F.when(F.col("doc_id").isNotNull(), F.coalesce("first", row)).alias("first"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("n_copies", F.lit(1)).cast("long").alias("n_copies"))
 
 
-def one_of_each(docs: DataFrame, **options) -> DataFrame:
+def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.995) -> DataFrame:
+    """One row per document: ``doc_id``, ``class_id``, ``n_links`` and ``n_copies``.
+
+    ``class_id`` is the smallest id of the documents that links connect;
+    ``n_links`` counts the other texts with a similarity of at least
+    ``threshold``, copies of one text counting once; ``n_copies`` the documents
+    with the same shingles, this one included.  Rows that repeat an id are
+    documents of their own, each compared by its text.  Documents without words
+    and rows without an id have no links and are their own class.
+    """
+    return classified(docs, threshold, recall).select("doc_id", F.col("first.doc_id").alias("class_id"), "n_links", "n_copies")
+
+
+def one_of_each(docs: DataFrame, threshold: float = 0.8, recall: float = 0.995) -> DataFrame:
     """The documents without near copies: of each class the one with the smallest id stays.
 
-    All columns stay.  Of rows that repeat an id one stays; rows without an id all stay.
+    All columns stay.  Of rows that repeat both id and text one stays; rows without
+    an id all stay.
     """
-    kept = near_duplicates(docs, **options).filter("doc_id = class_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    with_id = docs.filter("doc_id IS NOT NULL")
-    return (with_id.join(kept, with_id["doc_id"] == kept["kept_id"], "left_semi").dropDuplicates(["doc_id"])
+    kept = (classified(docs, threshold, recall).filter("doc_id = first.doc_id AND row_key = first.row_key")
+            .select(F.col("doc_id").alias("kept_id"), F.col("row_key").alias("kept_key")).distinct())
+    key = "row_key_of_near_duplicates"
+    with_id = docs.filter("doc_id IS NOT NULL").withColumn(key, F.xxhash64("text"))
+    return (with_id.join(kept, (with_id["doc_id"] == kept["kept_id"]) & (with_id[key] == kept["kept_key"]), "left_semi")
+            .dropDuplicates(["doc_id", key]).drop(key)
             .unionAll(docs.filter("doc_id IS NULL")))

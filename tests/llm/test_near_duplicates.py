@@ -71,10 +71,17 @@ def test_odd_rows(spark):
         number: 1 if number == 7 else number for number, _ in ODD_TEXTS}
     kept = one_of_each(docs)
     assert kept.columns == docs.columns
-    assert sorted((row["doc_id"] or 0 for row in kept.collect())) == [0, 1, 2, 3, 4, 5, 6, 8, 9, 10, 11]
+    assert sorted((row["doc_id"] or 0 for row in kept.collect())) == [0, 1, 2, 3, 4, 5, 6, 8, 8, 9, 10, 11]
     assert near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_texts_that_share_an_id_are_kept_apart(spark):
+    one, other = "a text of its own under the first id", "another text that two ids have in common"
+    docs = documents(spark, [(1, one), (1, other), (2, other), (3, f"{other} again"), (3, other)])
+    assert sorted((row["doc_id"], row["text"]) for row in one_of_each(docs, threshold=0.75).collect()) == [(1, one), (1, other)]
+    assert {(row["class_id"], row["n_copies"]) for row in near_duplicates(docs, threshold=0.75).collect()} == {(1, 1), (1, 3)}
+
+
 def test_prefix_is_shortened_until_the_recall_is_met():
     assert prefix_length(0.8, 0.995) == 5
     assert prefix_length(0.95, 0.995) == 8
