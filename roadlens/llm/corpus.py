@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -81,6 +81,18 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             yield batch.slice(start)
 
 
+def tidy(step: Callable[..., Iterator[pa.RecordBatch]]) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """A step on record batches that gives freed memory back at the end of its task.
+
+    Python workers wait for further tasks and would keep it, several on one executor.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def utf8_values(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of a string column; null counts as empty."""
     return [value or b"" for value in column.cast(pa.binary()).to_pylist()]

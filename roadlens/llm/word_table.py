@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 
-from roadlens.llm.corpus import hashed_words, mixed, text_slices, utf8_values
+from roadlens.llm.corpus import hashed_words, mixed, text_slices, tidy, utf8_values
 from roadlens.llm.word_encoder import WordEncoder
 
 #: Text of one part.  Larger parts repeat fewer words and need more memory.
@@ -78,6 +78,7 @@ def parts(batches: Iterator[pa.RecordBatch], encoder: WordEncoder, part_bytes: i
 
 def part_words(docs: DataFrame, tokenizer_path: str, part_bytes: int, buckets: int) -> DataFrame:
     """The distinct words of every part, one row per part and bucket."""
+    @tidy
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts(batches, WordEncoder.of(tokenizer_path), part_bytes):
             bucket = (part.hashes % np.uint64(buckets)).astype(np.int64)
@@ -95,6 +96,7 @@ def part_words(docs: DataFrame, tokenizer_path: str, part_bytes: int, buckets: i
 
 def part_texts(docs: DataFrame, tokenizer_path: str, part_bytes: int) -> DataFrame:
     """The texts of every part as numbers of its words, one row per part."""
+    @tidy
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts(batches, WordEncoder.of(tokenizer_path), part_bytes):
             yield pa.RecordBatch.from_arrays([
@@ -109,6 +111,7 @@ def part_texts(docs: DataFrame, tokenizer_path: str, part_bytes: int) -> DataFra
 
 def encoded_words(words: DataFrame, tokenizer_path: str) -> DataFrame:
     """The ids of the words, each distinct word encoded once; ``sizes`` has the number of ids of each."""
+    @tidy
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, bucket = WordEncoder.of(tokenizer_path), None
         for batch in batches:
@@ -120,6 +123,7 @@ def encoded_words(words: DataFrame, tokenizer_path: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist([{
                     "part": row["part"], "numbers": row["numbers"], "word_sum": row["word_sum"],
                     "sizes": packed(np.array([len(one) // 4 for one in ids])), "ids": packed(np.frombuffer(b"".join(ids), "<u4"))}])
+        encoder.clear()
 
     return (words.repartition("bucket").sortWithinPartitions("bucket")
             .mapInArrow(encoded, "part long, numbers binary, word_sum long, sizes binary, ids binary"))
@@ -159,6 +163,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, part_bytes: int = PART_BY
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     words = encoded_words(part_words(docs, tokenizer_path, part_bytes, buckets), tokenizer_path)
 
+    @tidy
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: list[dict] = []
         for batch in batches:
@@ -194,12 +199,14 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     id_type = encoded.schema["doc_id"].dataType
     names = ["doc_id", "ids", "id"]
 
+    @tidy
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "ids"):
             ids = np.unique(np.frombuffer(b"".join(part.column("ids").to_pylist()), "<u4"))
             yield pa.RecordBatch.from_arrays([pa.nulls(len(ids), to_arrow_type(id_type)), pa.nulls(len(ids), pa.binary()), pa.array(ids, pa.int32())], names)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("ids"), pa.nulls(part.num_rows, pa.int32())], names)
 
+    @tidy
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, complete = [], False
         for batch in batches:
