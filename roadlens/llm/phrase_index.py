@@ -44,7 +44,7 @@ def build_index(docs: DataFrame) -> DataFrame:
 
     ``doc_ids`` and ``starts`` say which documents it holds and at which
     position each begins; one position between two documents stays free, so no
-    phrase crosses them.  The sorted positions of word ``i`` of ``terms`` are
+    exact phrase crosses them.  The sorted positions of word ``i`` of ``terms`` are
     ``positions[offsets[i]:offsets[i + 1]]``.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -77,23 +77,31 @@ def phrase_windows(text: bytes, length: int) -> list[tuple[bytes, ...]]:
     return [tuple(found[at:at + length]) for at in range(max(1, len(found) - length + 1))] if found else []
 
 
-def locate(lists: list[np.ndarray], slack: int) -> np.ndarray:
-    """Starts of a phrase, given the sorted positions of each of its words.
+def locate(lists: list[np.ndarray], slack: int, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last positions of each match of a phrase, given the sorted positions of each of its words.
 
     Word ``i`` stands ``i`` places after the start, or up to ``slack`` places
-    off; the rarest word's place fixes the start.
+    off; the rarest word's place fixes the start.  ``begins`` holds where each
+    document begins and the last one ends: all words lie in the rarest word's
+    document.
     """
     order = sorted(range(len(lists)), key=lambda word: len(lists[word]))
-    starts = lists[order[0]] - order[0]
+    rarest = lists[order[0]]
+    starts = rarest - order[0]
+    document = np.searchsorted(begins, rarest, "right")
+    low, high = begins[document - 1], begins[document] - 2
+    first = last = rarest
     for word in order[1:]:
         places, expected = lists[word], starts + word
-        nearest = np.searchsorted(places, expected - slack)
+        nearest = np.searchsorted(places, np.maximum(expected - slack, low))
         found = nearest < len(places)
-        found[found] = places[nearest[found]] <= expected[found] + slack
-        starts = starts[found]
+        found[found] = places[nearest[found]] <= np.minimum(expected + slack, high)[found]
+        place = places[nearest[found]]
+        starts, low, high = starts[found], low[found], high[found]
+        first, last = np.minimum(first[found], place), np.maximum(last[found], place)
         if not len(starts):
             break
-    return starts
+    return first, last
 
 
 def phrase_batches(phrases: DataFrame, length: int) -> Iterator[tuple[list[bytes], np.ndarray, list]]:
@@ -149,8 +157,9 @@ def find_phrases(index: DataFrame, phrases: DataFrame, length: int = 10, slack:
         open_end: dict = defaultdict(list)
         for at in np.flatnonzero(((windows < 0) | (numbers[windows] >= 0)).all(axis=1)):
             terms = numbers[windows[at][windows[at] >= 0]]
-            for start in locate([positions[offsets[term]:offsets[term + 1]] for term in terms], slack).tolist():
-                open_end[items[at]].append((start, start + len(terms) - 1))
+            firsts, lasts = locate([positions[offsets[term]:offsets[term + 1]] for term in terms], slack, starts)
+            for hit in zip(firsts.tolist(), lasts.tolist()):
+                open_end[items[at]].append(hit)
         for item, hits in open_end.items():
             hits.sort()
             first, last = hits[0]

@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.llm.corpus import stored
+
 #: A private key through its END line; without one, the header and key lines that follow.
 KEY_BEGIN, KEY_END = (rf"-----{word} [A-Z0-9 ]{{0,20}}PRIVATE KEY(?: BLOCK)?-----" for word in ("BEGIN", "END"))
 KEY_BLOCK = (rf"{KEY_BEGIN}(?:(?:[^-]++|-(?!----))*+{KEY_END}"
@@ -80,24 +82,35 @@ def described(candidates: DataFrame) -> DataFrame:
         "telling_words": found(F.lower(F.concat_ws(" ", "before", "candidate")), TELLING_WORDS)})
 
 
-def train_filter(findings: DataFrame, max_findings: int = 50_000, trees: int = 40, seed: int = 11) -> PipelineModel:
+def train_filter(findings: DataFrame, max_findings: int = 50_000, trees: int = 40, seed: int = 11) -> PipelineModel | None:
     """Train the forest on labelled findings: the columns of ``find_candidates`` and ``is_secret``.
 
     Of more than ``max_findings`` labelled rows those with the smallest hash are
-    used; rows without a label are ignored.
+    used; rows without a label are ignored.  Without any labelled row there is
+    nothing to learn from, and no forest: ``find_secrets`` then keeps every candidate.
     """
     chosen = (described(findings.filter("is_secret IS NOT NULL")).withColumn("label", F.col("is_secret").cast("double"))
-              .orderBy(F.xxhash64("doc_id", "candidate", "first_char")).limit(max_findings))
+              .orderBy(F.xxhash64("doc_id", "candidate", "first_char")).limit(max_findings)
+              .select("label", *FEATURES))
+    chosen = stored(chosen, "labelled-findings")
+    if chosen.isEmpty():
+        return None
     return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-                            RandomForestClassifier(numTrees=trees, maxDepth=6, seed=seed)]).fit(chosen.select("label", *FEATURES))
+                            RandomForestClassifier(numTrees=trees, maxDepth=6, seed=seed)]).fit(chosen)
 
 
-def find_secrets(docs: DataFrame, model: PipelineModel, path: str = "source", threshold: float = 0.5) -> DataFrame:
+def find_secrets(docs: DataFrame, model: PipelineModel | None, path: str = "source", threshold: float = 0.5) -> DataFrame:
     """The candidates that the forest takes for real, with their ``probability``.
 
     The credential itself is not repeated in the result: ``first_char`` and
     ``n_chars`` say where it stands and ``secret_sha256`` which ones are equal.
+    Without a model all candidates are returned, their probability null.
     """
-    judged = model.transform(described(find_candidates(docs, path)))
-    return judged.withColumn("probability", F.get(vector_to_array("probability"), F.lit(1))).filter(F.col("probability") >= threshold).select(
+    candidates = find_candidates(docs, path)
+    if model is None:
+        judged = candidates.withColumn("probability", F.lit(None).cast("double"))
+    else:
+        judged = (model.transform(described(candidates)).withColumn("probability", F.get(vector_to_array("probability"), F.lit(1)))
+                  .filter(F.col("probability") >= threshold))
+    return judged.select(
         "doc_id", "path", "first_char", F.length("candidate").cast("long").alias("n_chars"), F.sha2("candidate", 256).alias("secret_sha256"), "probability")

@@ -69,14 +69,15 @@ def mix(docs: DataFrame, quality: Column | None = None, seed: int = 17, **target
     words that is.  A document joins the last, partial pass if at least half of
     it fits the rest of the budget, so a source ends within half a document of
     its target.  Null sources form one source; documents without words cost
-    nothing and take part in the whole passes only.
+    nothing and take part in the whole passes only.  The result does not depend
+    on the order of the rows, not even where they share an id.
     """
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 1) / F.lit(float(2**53 + 1))
     # Range-sorted once and stored: the partition numbers must not change between the two uses.
     ranked = stored(
         docs.select("doc_id", "source", n_words().alias("size"),
                     (-F.log(draw) / F.greatest(prose_quality() if quality is None else quality, F.lit(1e-6))).alias("key"))
-        .repartitionByRange("source", "key", "doc_id")
+        .repartitionByRange("source", "key", "doc_id", "size")
         .withColumn("part", F.spark_partition_id()), "mix-order")
     parts = ranked.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
     ahead = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -84,7 +85,7 @@ def mix(docs: DataFrame, quality: Column | None = None, seed: int = 17, **target
     budgets = source_targets(ranked, **targets)
     keyed = parts.join(budgets, parts["source"].eqNullSafe(budgets["source"])).select(
         parts["source"].alias("in_source"), F.col("part").alias("in_part"), "ahead", "source_size", "target")
-    inside = Window.partitionBy("part", "source").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("part", "source").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(1)
     return (
         ranked.withColumn("before", F.coalesce(F.sum("size").over(inside), F.lit(0)))

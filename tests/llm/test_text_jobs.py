@@ -133,6 +133,13 @@ def test_proximity_matches(spark):
     assert sorted(row["row"] for row in find_phrases(index, phrase, slack=1).select("row").collect()) == [0, 1]
 
 
+def test_proximity_matches_stay_inside_a_document(spark):
+    docs = documents(spark, [(1, "one two"), (2, "three four"), (3, "two one three")]).coalesce(1)
+    phrase = spark.createDataFrame([(1, "one two three")], corpus.BENCHMARK)
+    found = find_phrases(build_index(docs), phrase, slack=2).select("row", "first", "last").distinct().collect()
+    assert [tuple(row) for row in found] == [(2, 0, 2)]
+
+
 # Mixing
 
 def plain_targets(sizes):
@@ -180,6 +187,13 @@ def test_better_documents_get_the_extra_copy(spark):
     assert mixed_documents(docs, share=0.5).columns == docs.columns
 
 
+def test_mix_does_not_depend_on_row_order_where_ids_repeat(spark):
+    texts = [(number % 3, "word " * (1 + number % 7)) for number in range(60)]
+    one, other = (sorted(map(tuple, mix(documents(spark, rows).drop("source").selectExpr("*", "'one' AS source"), share=0.6).collect()))
+                  for rows in (texts, texts[::-1]))
+    assert one == other
+
+
 def test_mix_of_odd_and_empty_tables(spark):
     assert mix(documents(spark)).count() == len(ODD_TEXTS)
     assert mix(documents(spark, [])).count() == 0
