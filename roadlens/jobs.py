@@ -25,6 +25,7 @@ from roadlens.operators import quality as Q
 from roadlens.operators import rankings as R
 from roadlens.operators import sequences as SQ
 from roadlens.operators import serving as V
+from roadlens.operators.zone_fill import fill_zones
 from roadlens.plans import backfill, compaction, curated, incremental, ingest, landing, repair, retention
 from roadlens.plans import refresh as refresh_plan
 from roadlens.plans.store import HistoryStore
@@ -32,8 +33,8 @@ from roadlens.schema import METRIC_ROW_SCHEMA
 from roadlens.session import fresh_folder
 from roadlens.sources import tables, topic
 from roadlens.sources.lake import scan_landed_lake
+from roadlens.streaming import current, live
 from roadlens.streaming import landing as s_landing
-from roadlens.streaming import live
 
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -255,6 +256,12 @@ def zone_period_stats(spark: SparkSession, root: str) -> DataFrame:
     return timeviews.zone_period_stats(lake, start, start + dt.timedelta(days=7))
 
 
+def period_metrics(spark: SparkSession, root: str, start: dt.datetime = dt.datetime(2025, 3, 10, tzinfo=dt.timezone.utc),
+                   end: dt.datetime = dt.datetime(2025, 3, 17, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """The refresh's figures for one event-time period."""
+    return timeviews.period_metrics(tables.lake_readings(spark, root), start, end)
+
+
 def event_span(lake: DataFrame) -> tuple[dt.datetime | None, dt.datetime | None]:
     """Earliest and latest valid event time of a lake (UTC)."""
     return _span(lake.select(event_ts(F.col("event_time")).alias("t")), "t")
@@ -341,6 +348,11 @@ def alert_feed(spark: SparkSession, root: str) -> DataFrame:
     return V.alert_feed(V.snapshot_scan(tables.snapshot_lines(spark, root)))
 
 
+def dashboard_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Figures that differ between the snapshots and the history's newest run."""
+    return V.dashboard_reconciliation(snapshot_scan(spark, root), latest_history_block(spark, root))
+
+
 def zone_chart_data(spark: SparkSession, root: str) -> DataFrame:
     return V.zone_chart_data(V.snapshot_scan(tables.snapshot_lines(spark, root)))
 
@@ -469,6 +481,14 @@ def dedup_readings(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/readings")
 
 
+def missing_zone_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Writes all readings with missing zones filled and returns the rows that lacked one."""
+    out = fresh_folder(spark, "missing_zone_fill")
+    fill_zones(tables.lake_readings(spark, root)).write.parquet(f"{out}/readings")
+    return spark.read.parquet(f"{out}/readings").filter("lacked_zone").select(
+        "lake_date", "lake_zone", "file_name", "sensor_id", "event_time", F.col("sent_zone").alias("zone"), "known_at", "filled_zone")
+
+
 # ---- streams over the stored topic records ------------------------------------------
 
 def _messages_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -520,6 +540,14 @@ def live_congestion_alerts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/table")
 
 
+def current_metrics(spark: SparkSession, root: str,
+                    batch_time: dt.datetime = dt.datetime(2025, 3, 24, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Metrics over the lake as of ``batch_time`` and the topic's messages that it lacks."""
+    out = fresh_folder(spark, "current_metrics")
+    current.start_current_metrics(_messages_stream(spark, root), tables.lake_readings(spark, root), batch_time, out, trigger=None).awaitTermination()
+    return current.read_current_metrics(spark, out)
+
+
 def live_landing_counts(spark: SparkSession, root: str) -> DataFrame:
     return _live(spark, root, "live_landing_counts", live.landing_counts_view, finish=live.with_rejects_row)
 
@@ -534,6 +562,10 @@ def zone_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
     return AL.zone_hourly_profile(tables.lake_readings(spark, root))
 
 
+def zone_weekday_profile(spark: SparkSession, root: str) -> DataFrame:
+    return AL.zone_weekday_profile(tables.lake_readings(spark, root))
+
+
 def speed_drop_alerts(spark: SparkSession, root: str) -> DataFrame:
     return AL.speed_drop_alerts(tables.lake_readings(spark, root))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.measures import congested, count_true
 from roadlens.functions.rows import keep_rows
-from roadlens.functions.timefields import TIMED_LAKE_DUCKDB, event_ts, hour_start, utc_hour
+from roadlens.functions.timefields import TIMED_LAKE_DUCKDB, event_ts, hour_start, utc_date, utc_hour
 from roadlens.functions.zones import canonical_zone
 from roadlens.operators.sequences import speed_ewma
 from roadlens.schema import CONGESTION_THRESHOLD, MEASURE_BOUNDS
@@ -34,6 +34,15 @@ def zone_hourly_profile(lake: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("readings"), F.avg("vehicle_count").alias("mean_vehicle_count")))
 
 
+def zone_weekday_profile(lake: DataFrame) -> DataFrame:
+    """Mean vehicle count per canonical zone, weekday (1 is Monday) and UTC hour over
+    all weeks, to see whether weekends need a forecast profile of their own."""
+    rows = lake.select(canonical_zone(F.col("zone")).alias("zone"), "vehicle_count", event_ts(F.col("event_time")).alias("event_ts"))
+    rows = keep_rows(rows, F.col("zone").isNotNull() & F.col("event_ts").isNotNull() & F.col("vehicle_count").isNotNull())
+    return (rows.groupBy("zone", (F.weekday(utc_date(F.col("event_ts"))) + 1).alias("weekday"), utc_hour(F.col("event_ts")).alias("utc_hour"))
+            .agg(F.count(F.lit(1)).alias("readings"), F.avg("vehicle_count").alias("mean_vehicle_count")))
+
+
 def speed_drop_alerts(lake: DataFrame, alpha: float = 0.3, ratio: float = 0.5) -> DataFrame:
     """Sensors whose latest speed is below ``ratio`` times their smoothed speed.
 
@@ -93,6 +102,13 @@ SELECT z AS zone, utc_hour, count(*)::BIGINT AS readings, avg(vehicle_count) AS
 FROM c WHERE z IS NOT NULL GROUP BY ALL
 """
 
+ZONE_WEEKDAY_PROFILE_SQL = "WITH " + TIMED_LAKE_DUCKDB + f"""
+, c AS (SELECT {_CANON} AS z, vehicle_count, make_timestamp(event_us) AS t FROM tl WHERE event_us IS NOT NULL)
+SELECT z AS zone, isodow(t)::INTEGER AS weekday, hour(t)::INTEGER AS utc_hour, count(*)::BIGINT AS readings,
+       avg(vehicle_count) AS mean_vehicle_count
+FROM c WHERE z IS NOT NULL AND vehicle_count IS NOT NULL GROUP BY ALL
+"""
+
 SPEED_DROP_ALERTS_SQL = "WITH " + TIMED_LAKE_DUCKDB + """
 , x AS (SELECT sensor_id, event_ts, landed_at, average_speed AS v,
                row_number() OVER (PARTITION BY sensor_id ORDER BY event_ts, landed_at, average_speed) AS i,

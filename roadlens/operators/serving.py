@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from roadlens.functions.payload import double_field, is_object, parsed, string_field
 from roadlens.functions.timefields import duckdb_event_us, duckdb_ts, event_ts
 from roadlens.functions.rows import keep_rows
+from roadlens.operators.history import LATEST_HISTORY_BLOCK_SQL
+from roadlens.schema import METRIC_COLUMNS
 
 SNAPSHOTS = ["zone_stats", "road_stats", "congestion_stats"]
 
@@ -82,6 +84,21 @@ def alert_feed(records: DataFrame) -> DataFrame:
 
 
 
+def dashboard_reconciliation(records: DataFrame, newest: DataFrame) -> DataFrame:
+    """Figures that only one dashboard shows: snapshot records against the history's newest run.
+
+    Both sides are grouped together by all their figures, so nulls and NaN equal
+    themselves and repeated rows count once; what one side alone holds remains.
+    """
+    named = F.create_map(*[F.lit(text) for pair in zip(SNAPSHOTS, ("zone", "road", "congestion")) for text in pair])
+    figures = [name for name in METRIC_COLUMNS if name != "processing_time"]
+    shown = records.withColumn("result", F.try_element_at(named, F.col("snapshot"))).filter("result IS NOT NULL")
+    both = (shown.select(F.lit("snapshot").alias("found_in"), *figures)
+            .unionByName(newest.select(F.lit("history").alias("found_in"), *figures)))
+    return (both.groupBy(*figures).agg(F.min("found_in").alias("found_in"), F.max("found_in").alias("_other"))
+            .filter(F.col("found_in") == F.col("_other")).select("found_in", *figures))
+
+
 # ---- reference SQL (DuckDB, tables as views under their names) -----------------------
 
 _SNAPSHOT_RECORDS = """
@@ -133,3 +150,13 @@ SELECT zone, congestion_events,
        || coalesce(congestion_events::VARCHAR, 'nan') || ' high occupancy events logged)' AS message
 FROM recs WHERE snapshot = 'congestion_stats'
 """
+
+DASHBOARD_RECONCILIATION_SQL = _records_sql() + f"""
+, s AS (SELECT CASE snapshot WHEN 'zone_stats' THEN 'zone' WHEN 'road_stats' THEN 'road' WHEN 'congestion_stats' THEN 'congestion' END AS result,
+               * EXCLUDE (snapshot, processing_time) FROM recs),
+snap AS (SELECT * FROM s WHERE result IS NOT NULL),
+newest AS (SELECT * EXCLUDE (processing_time) FROM ({LATEST_HISTORY_BLOCK_SQL}))
+SELECT 'snapshot' AS found_in, * FROM (SELECT * FROM snap EXCEPT SELECT * FROM newest)
+UNION ALL
+SELECT 'history', * FROM (SELECT * FROM newest EXCEPT SELECT * FROM snap)
+"""

@@ -15,6 +15,7 @@ from roadlens.functions.measures import congested, count_true
 from roadlens.functions.rows import keep_rows
 from roadlens.functions.timefields import (
     TIMED_LAKE_DUCKDB, event_ts, hour_start, is_rush, utc_date, utc_hour, with_time_fields)
+from roadlens.operators.metrics import refresh_metrics
 from roadlens.schema import CONGESTION_THRESHOLD
 
 
@@ -107,6 +108,18 @@ def zone_period_stats(readings: DataFrame, start: dt.datetime, end: dt.datetime,
                  count_true(congested(F.col("occupancy_rate"), threshold)).alias("congestion_events")))
 
 
+def period_metrics(readings: DataFrame, start: dt.datetime, end: dt.datetime,
+                   threshold: float = CONGESTION_THRESHOLD) -> DataFrame:
+    """The refresh's zone, road and congestion rows over readings whose event time
+    lies in [start, end), whenever they landed.  All-time figures hide last week's."""
+    first, last = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
+    rows = readings.select("zone", "road_id", "road_type", "vehicle_count", "average_speed", "occupancy_rate",
+                           event_ts(F.col("event_time")).alias("event_ts"))
+    inside = keep_rows(rows, (F.col("event_ts") >= first) & (F.col("event_ts") < last))
+    return (refresh_metrics(inside, None, threshold).drop("processing_time")
+            .withColumns({"period_start": first, "period_end": last}))
+
+
 def peak_hours(readings: DataFrame, k: int = 3) -> DataFrame:
     """The k busiest UTC hours of each zone by mean vehicle count.
 
@@ -241,3 +254,18 @@ SELECT zone, count(*)::BIGINT AS readings, avg(vehicle_count) AS avg_vehicle_cou
 FROM tl WHERE event_us >= (SELECT lo FROM b) AND event_us < (SELECT lo FROM b) + 7 * {_US_DAY}
 GROUP BY zone
 """
+
+# period_metrics for the week from 2025-03-10 00:00 UTC.
+PERIOD_METRICS_SQL = _T + """
+, p AS (SELECT *, TIMESTAMPTZ '2025-03-10 00:00:00+00' AS period_start, TIMESTAMPTZ '2025-03-17 00:00:00+00' AS period_end FROM tl),
+w AS (SELECT * FROM p WHERE event_ts >= period_start AND event_ts < period_end)
+SELECT 'zone' AS result, zone, NULL::VARCHAR AS road_id, NULL::VARCHAR AS road_type, avg(vehicle_count) AS avg_vehicle_count,
+       avg(occupancy_rate) AS avg_occupancy_rate, NULL::DOUBLE AS avg_speed, NULL::BIGINT AS congestion_events, period_start, period_end
+FROM w GROUP BY zone, period_start, period_end
+UNION ALL
+SELECT 'road', NULL, road_id, road_type, NULL, NULL, avg(average_speed), NULL, period_start, period_end
+FROM w GROUP BY road_id, road_type, period_start, period_end
+UNION ALL
+SELECT 'congestion', zone, NULL, NULL, NULL, NULL, NULL, count(*)::BIGINT, period_start, period_end
+FROM w WHERE occupancy_rate > 20 GROUP BY zone, period_start, period_end
+"""

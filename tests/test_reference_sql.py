@@ -13,12 +13,14 @@ from roadlens.operators import rankings as RK
 from roadlens.operators import sequences as SQ
 from roadlens.operators import serving as SV
 from roadlens.operators import timeviews as TV
+from roadlens.operators import zone_fill as ZF
 from roadlens.plans import backfill as BF
 from roadlens.plans import compaction as CP
 from roadlens.plans import ingest as IN
 from roadlens.plans import refresh as RF
 from roadlens.plans import repair as RP
 from roadlens.plans import retention as RT
+from roadlens.streaming import current as CM
 from tests.support import assert_rows_match, data_dir, duck
 
 CASES = {
@@ -103,6 +105,11 @@ CASES = {
     "landing_repair": (jobs.landing_repair, RP.LANDING_REPAIR_SQL),
     "lake_retention": (jobs.lake_retention, RT.LAKE_RETENTION_SQL),
     "ingest_and_refresh": (jobs.ingest_and_refresh, IN.INGEST_AND_REFRESH_SQL),
+    "zone_weekday_profile": (jobs.zone_weekday_profile, AL.ZONE_WEEKDAY_PROFILE_SQL),
+    "period_metrics": (jobs.period_metrics, TV.PERIOD_METRICS_SQL),
+    "dashboard_reconciliation": (jobs.dashboard_reconciliation, SV.DASHBOARD_RECONCILIATION_SQL),
+    "missing_zone_fill": (jobs.missing_zone_fill, ZF.MISSING_ZONE_FILL_SQL),
+    "current_metrics": (jobs.current_metrics, CM.CURRENT_METRICS_SQL),
     "refresh_checks": (jobs.refresh_checks, RF.REFRESH_CHECKS_SQL),
 }
 
