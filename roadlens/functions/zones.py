@@ -48,3 +48,8 @@ def zone_folder(zone: Column) -> Column:
 def zone_of_folder(folder: Column) -> Column:
     """The zone text stored under a folder name."""
     return F.when(folder.startswith("="), F.substring(folder, 2, 1 << 30)).otherwise(folder)
+
+
+# The canonical zone of column zone, for reference SQL in tests.
+CANONICAL_ZONE_DUCKDB = ("CASE lower(regexp_replace(zone, '^[ \\t]+|[ \\t]+$', '', 'g')) "
+                         + " ".join(f"WHEN '{name.lower()}' THEN '{name}'" for name in ZONES) + " END")

@@ -474,6 +474,14 @@ def quarantine_readings(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine")
 
 
+def clean_refresh(spark: SparkSession, root: str, run_time: dt.datetime = dt.datetime(2025, 5, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Refreshes the metrics from clean, distinct readings below a fresh folder."""
+    out = fresh_folder(spark, "clean_refresh")
+    targets = refresh_plan.PublishTargets(
+        json_root=f"{out}/snapshots/json", parquet_root=f"{out}/snapshots/parquet", history=HistoryStore(spark, f"{out}/history"))
+    return curated.clean_refresh(tables.lake_readings(spark, root), run_time, f"{out}/run", targets)
+
+
 def dedup_readings(spark: SparkSession, root: str) -> DataFrame:
     """Writes the deduplicated reading table and returns it."""
     out = fresh_folder(spark, "dedup_readings")

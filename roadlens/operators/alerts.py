@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadlens.functions.measures import congested, count_true
 from roadlens.functions.rows import keep_rows
 from roadlens.functions.timefields import TIMED_LAKE_DUCKDB, event_ts, hour_start, utc_date, utc_hour
-from roadlens.functions.zones import canonical_zone
+from roadlens.functions.zones import CANONICAL_ZONE_DUCKDB, canonical_zone
 from roadlens.operators.sequences import speed_ewma
 from roadlens.schema import CONGESTION_THRESHOLD, MEASURE_BOUNDS
 
@@ -91,19 +91,15 @@ SELECT road_id, road_type,
 FROM lake_readings GROUP BY ALL
 """
 
-_CANON = ("CASE lower(regexp_replace(zone, '^[ \\t]+|[ \\t]+$', '', 'g'))"
-          " WHEN 'downtown' THEN 'Downtown' WHEN 'suburb' THEN 'Suburb'"
-          " WHEN 'industrial' THEN 'Industrial' WHEN 'residential' THEN 'Residential' END")
-
 ZONE_HOURLY_PROFILE_SQL = "WITH " + TIMED_LAKE_DUCKDB + f"""
-, c AS (SELECT {_CANON} AS z, vehicle_count, CAST((event_us // 3600000000) % 24 AS INTEGER) AS utc_hour
+, c AS (SELECT {CANONICAL_ZONE_DUCKDB} AS z, vehicle_count, CAST((event_us // 3600000000) % 24 AS INTEGER) AS utc_hour
         FROM tl WHERE event_us IS NOT NULL)
 SELECT z AS zone, utc_hour, count(*)::BIGINT AS readings, avg(vehicle_count) AS mean_vehicle_count
 FROM c WHERE z IS NOT NULL GROUP BY ALL
 """
 
 ZONE_WEEKDAY_PROFILE_SQL = "WITH " + TIMED_LAKE_DUCKDB + f"""
-, c AS (SELECT {_CANON} AS z, vehicle_count, make_timestamp(event_us) AS t FROM tl WHERE event_us IS NOT NULL)
+, c AS (SELECT {CANONICAL_ZONE_DUCKDB} AS z, vehicle_count, make_timestamp(event_us) AS t FROM tl WHERE event_us IS NOT NULL)
 SELECT z AS zone, isodow(t)::INTEGER AS weekday, hour(t)::INTEGER AS utc_hour, count(*)::BIGINT AS readings,
        avg(vehicle_count) AS mean_vehicle_count
 FROM c WHERE z IS NOT NULL AND vehicle_count IS NOT NULL GROUP BY ALL

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.measures import bad_measure, congested, count_true, out_of_range
 from roadlens.functions.timefields import TIMED_LAKE_DUCKDB, event_ts, seconds_between
-from roadlens.functions.zones import canonical_zone, normalised_zone
+from roadlens.functions.zones import CANONICAL_ZONE_DUCKDB, canonical_zone, normalised_zone
 from roadlens.schema import CONGESTION_THRESHOLD, LAKE_COLUMNS, MEASURES, READING_FIELDS
 from roadlens.functions.rows import keep_rows
 
@@ -205,18 +205,15 @@ def late_landing_impact(runs: DataFrame, lake: DataFrame, delay_s: int = 3600) -
 # ---- reference SQL (DuckDB, tables as views under their names) -----------------------
 
 _T = "WITH " + TIMED_LAKE_DUCKDB + " "
-_CANON = ("CASE lower(regexp_replace(zone, '^[ \\t]+|[ \\t]+$', '', 'g'))"
-          " WHEN 'downtown' THEN 'Downtown' WHEN 'suburb' THEN 'Suburb'"
-          " WHEN 'industrial' THEN 'Industrial' WHEN 'residential' THEN 'Residential' END")
 
 ZONE_LABEL_VARIANTS_SQL = f"""
-SELECT zone AS raw_zone, {_CANON} AS canonical, coalesce(zone = {_CANON}, false) AS is_canonical,
+SELECT zone AS raw_zone, {CANONICAL_ZONE_DUCKDB} AS canonical, coalesce(zone = {CANONICAL_ZONE_DUCKDB}, false) AS is_canonical,
        count(*)::BIGINT AS readings
 FROM lake_readings GROUP BY zone
 """
 
 CANONICAL_ZONE_STATS_SQL = f"""
-SELECT {_CANON} AS zone, count(*)::BIGINT AS readings, avg(vehicle_count) AS avg_vehicle_count,
+SELECT {CANONICAL_ZONE_DUCKDB} AS zone, count(*)::BIGINT AS readings, avg(vehicle_count) AS avg_vehicle_count,
        avg(occupancy_rate) AS avg_occupancy_rate,
        count(*) FILTER (WHERE occupancy_rate > 20)::BIGINT AS congestion_events
 FROM lake_readings GROUP BY 1
@@ -253,14 +250,16 @@ _ALL_NULL = ("(sensor_id IS NULL AND road_id IS NULL AND road_type IS NULL AND z
              " AND vehicle_count IS NULL AND average_speed IS NULL AND occupancy_rate IS NULL"
              " AND event_time IS NULL)")
 
-QUARANTINE_READINGS_SQL = _T + f"""
+# Every reading with the reason that sets it aside, or null.
+CLASSIFIED_READINGS_DUCKDB = _T + f"""
 , q AS (SELECT lake_date, lake_zone, file_name, landed_at, sensor_id, road_id, road_type, zone,
                vehicle_count, average_speed, occupancy_rate, event_time,
                CASE WHEN {_ALL_NULL} THEN 'all_null' WHEN event_us IS NULL THEN 'bad_event_time'
                     WHEN {_BAD} THEN 'bad_measure' END AS reason FROM tl)
-SELECT * FROM q WHERE reason IS NOT NULL
 """
 
+QUARANTINE_READINGS_SQL = CLASSIFIED_READINGS_DUCKDB + "SELECT * FROM q WHERE reason IS NOT NULL"
+
 LAKE_FILE_STATS_SQL = """
 SELECT lake_date, lake_zone, count(DISTINCT file_name)::BIGINT AS files, count(*)::BIGINT AS readings,
        count(*) / count(DISTINCT file_name) AS rows_per_file,
@@ -301,7 +300,7 @@ GROUP BY road_id HAVING count(DISTINCT road_type) >= 2
 """
 
 SENSOR_ZONE_CHANGES_SQL = f"""
-WITH n AS (SELECT sensor_id, coalesce({_CANON}, regexp_replace(zone, '^[ \\t]+|[ \\t]+$', '', 'g')) AS z
+WITH n AS (SELECT sensor_id, coalesce({CANONICAL_ZONE_DUCKDB}, regexp_replace(zone, '^[ \\t]+|[ \\t]+$', '', 'g')) AS z
            FROM lake_readings WHERE sensor_id IS NOT NULL AND zone IS NOT NULL)
 SELECT sensor_id, list_sort(list(DISTINCT z)) AS zones, count(*)::BIGINT AS readings
 FROM n GROUP BY sensor_id HAVING count(DISTINCT z) >= 2

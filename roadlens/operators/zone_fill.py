@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.rows import keep_rows
 from roadlens.functions.timefields import TIMED_LAKE_DUCKDB, event_ts, floor_seconds
-from roadlens.functions.zones import canonical_zone
+from roadlens.functions.zones import CANONICAL_ZONE_DUCKDB, canonical_zone
 
 BUCKET_S = 60
 
@@ -60,10 +60,8 @@ def fill_zones(lake: DataFrame) -> DataFrame:
 
 # ---- reference SQL (DuckDB, tables as views under their names) -----------------------
 
-MISSING_ZONE_FILL_SQL = "WITH " + TIMED_LAKE_DUCKDB + """
-, z AS (SELECT *, CASE lower(regexp_replace(zone, '^[ \\t]+|[ \\t]+$', '', 'g'))
-                  WHEN 'downtown' THEN 'Downtown' WHEN 'suburb' THEN 'Suburb'
-                  WHEN 'industrial' THEN 'Industrial' WHEN 'residential' THEN 'Residential' END AS canon
+MISSING_ZONE_FILL_SQL = "WITH " + TIMED_LAKE_DUCKDB + f"""
+, z AS (SELECT *, {CANONICAL_ZONE_DUCKDB} AS canon
         FROM tl WHERE sensor_id IS NOT NULL AND event_us IS NOT NULL),
 k AS (SELECT sensor_id AS s, event_ts AS t, min(canon) AS filled_zone FROM z WHERE canon IS NOT NULL GROUP BY ALL),
 m AS (SELECT *, row_number() OVER () AS n FROM z WHERE canon IS NULL),

@@ -16,6 +16,7 @@ from roadlens.operators import timeviews as TV
 from roadlens.operators import zone_fill as ZF
 from roadlens.plans import backfill as BF
 from roadlens.plans import compaction as CP
+from roadlens.plans import curated as CU_PLAN
 from roadlens.plans import ingest as IN
 from roadlens.plans import refresh as RF
 from roadlens.plans import repair as RP
@@ -108,6 +109,7 @@ CASES = {
     "zone_weekday_profile": (jobs.zone_weekday_profile, AL.ZONE_WEEKDAY_PROFILE_SQL),
     "period_metrics": (jobs.period_metrics, TV.PERIOD_METRICS_SQL),
     "dashboard_reconciliation": (jobs.dashboard_reconciliation, SV.DASHBOARD_RECONCILIATION_SQL),
+    "clean_refresh": (jobs.clean_refresh, CU_PLAN.CLEAN_REFRESH_SQL),
     "missing_zone_fill": (jobs.missing_zone_fill, ZF.MISSING_ZONE_FILL_SQL),
     "current_metrics": (jobs.current_metrics, CM.CURRENT_METRICS_SQL),
     "refresh_checks": (jobs.refresh_checks, RF.REFRESH_CHECKS_SQL),

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from roadlens import jobs
 from roadlens.operators import serving, timeviews
 from roadlens.operators.zone_fill import fill_zones
+from roadlens.plans.curated import clean_refresh
+from roadlens.plans.refresh import PublishTargets
+from roadlens.plans.store import HistoryStore
 from roadlens.schema import LAKE_SCHEMA, METRIC_ROW_SCHEMA
 from roadlens.sources import tables
 from roadlens.sources.topic import record_stream
@@ -86,3 +89,20 @@ def test_current_metrics_after_restarts_and_a_replayed_trigger(spark, scratch, m
     run()
     assert_rows_match(current.read_current_metrics(spark, root).collect(), jobs.current_metrics(spark, data_dir("odd")).collect())
     assert spark.read.parquet(f"{root}/live").select("part").distinct().count() == 3
+
+
+def test_clean_refresh_ignores_repeats_spellings_and_faults(spark, scratch):
+    lake = readings(spark, [("a", "Suburb", "2025-03-01T09:00:00"), ("b", "?", "2025-03-01T09:00:00")]).fillna(
+        {"vehicle_count": 10, "occupancy_rate": 30.0, "average_speed": 50.0})
+    spelt = lake.withColumn("zone", F.concat(F.lit(" "), F.upper("zone")))
+    faulty = lake.withColumn("occupancy_rate", F.lit(float("nan")))
+    run_time, history = dt.datetime(2025, 5, 1, tzinfo=UTC), HistoryStore(spark, f"{scratch}/history")
+    targets = PublishTargets(json_root=f"{scratch}/json", history=history)
+    once = clean_refresh(lake, run_time, f"{scratch}/one", targets).collect()
+    again = clean_refresh(lake.unionAll(lake).unionAll(spelt).unionAll(faulty), run_time, f"{scratch}/two", targets).collect()
+    assert_rows_match(again, once)
+    assert {(row["zone"], row["congestion_events"]) for row in once if row["result"] == "congestion"} == {("Suburb", 1), (None, 1)}
+    assert history.zone_history().count() == 2
+    assert spark.read.parquet(f"{scratch}/two/quarantine").count() == 2
+    assert clean_refresh(faulty, run_time, f"{scratch}/three", targets).isEmpty()
+    assert spark.read.json(f"{scratch}/json/zone_stats").count() == 2
