@@ -51,14 +51,19 @@ def embeddings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "embeddings", EMBEDDINGS)
 
 
-def stored(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+def stored(df: DataFrame, name: str, partition_by: str | None = None, group_bytes: int | None = None) -> DataFrame:
     """Write a frame below the shared checkpoint folder and read it back.
 
     Cuts lineage: a lost executor costs a reread, never a recomputation, and
-    every later use sees the same rows.
+    every later use sees the same rows.  Rows of several megabytes need
+    ``group_bytes``: Parquet else looks at a row group's size only after a
+    hundred rows, and writer and reader hold a whole group in memory.
     """
     path = fresh_folder(df.sparkSession, name)
     writer = df.write.option("compression", "zstd")
+    if group_bytes:
+        writer = writer.options(**{"parquet.block.size": group_bytes, "parquet.page.size.row.check.min": 1,
+                                   "parquet.page.size.row.check.max": 1})
     (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

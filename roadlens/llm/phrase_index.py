@@ -31,6 +31,8 @@ FOLD = bytes(byte + 32 if 65 <= byte <= 90 else byte if 48 <= byte <= 57 or 97 <
              for byte in range(256))
 #: Text that one part of the index covers.
 PART_BYTES = 4 << 20
+#: Size of the index's row groups, which tasks hold whole; a part is never divided.
+GROUP_BYTES = 16 << 20
 #: Phrase texts sent to the tasks at once; more are looked up in further passes.
 PHRASE_BYTES = 16 << 20
 
@@ -68,7 +70,7 @@ def build_index(docs: DataFrame) -> DataFrame:
 
     return stored(docs.select("doc_id", "text").mapInArrow(
         indexed, f"part long, doc_ids array<{id_type}>, starts array<int>, terms array<binary>, offsets array<int>, positions array<int>"),
-        "phrase-index")
+        "phrase-index", group_bytes=GROUP_BYTES)
 
 
 def phrase_windows(text: bytes, length: int) -> list[tuple[bytes, ...]]:

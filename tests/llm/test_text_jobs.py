@@ -7,13 +7,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from roadlens.llm import corpus, queries
+from roadlens.llm import corpus, phrase_index, queries
 from roadlens.llm.line_quality import LineRules, clean_documents, judge, judge_documents
 from roadlens.llm.phrase_index import build_index, clean_of_benchmarks, contamination, find_phrases
 from roadlens.llm.source_mixing import mix, mixed_documents
@@ -125,6 +126,15 @@ def test_contamination_of_odd_rows(spark):
     assert not contamination(documents(spark), phrases.limit(0)).filter("contaminated").count()
 
 
+def test_index_row_groups_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(phrase_index, "PART_BYTES", 50_000)
+    monkeypatch.setattr(phrase_index, "GROUP_BYTES", 400_000)
+    texts = [(number, " ".join(f"w{number * 7919 + i}" for i in range(6000))) for number in range(40)]
+    files = [pq.ParquetFile(path.removeprefix("file://")).metadata for path in build_index(documents(spark, texts).coalesce(1)).inputFiles()]
+    assert sum(file.num_rows for file in files) == 40
+    assert max(file.row_group(i).num_rows for file in files for i in range(file.num_row_groups)) < 10
+
+
 def test_proximity_matches(spark):
     docs = documents(spark, [(1, "one two filler three"), (2, "one two three"), (3, "one filler filler filler two three")]).coalesce(1)
     phrase = spark.createDataFrame([(1, "one two three")], corpus.BENCHMARK)
