@@ -28,19 +28,17 @@ RUN_LOG_SCHEMA = T.StructType([T.StructField("processing_time", T.TimestampType(
 
 
 def _running(partials: DataFrame, keys: list[str], measures: list[str], last_run: int) -> DataFrame:
-    """Running totals per key for every run from the key's first run on.
+    """Running totals per key, one row per run ``k`` that saw new readings of the key.
 
-    The running sums are taken over the sparse (key, run) rows that carry new
-    readings; each is then repeated for the runs up to the key's next such
-    row with ``explode(sequence(...))``, so the dense run grid is produced
-    without another shuffle.  Grouping and windows treat a null key as a key.
+    They hold up to, not including, run ``next_k``.  The rows are kept: every
+    table written and every use of the result repeats them per run, which is
+    many times their number.  Grouping and windows treat a null key as a key.
     """
     order = Window.partitionBy(*keys).orderBy("k")
     upto = order.rowsBetween(Window.unboundedPreceding, 0)
-    sparse = partials.select(
-        *keys, "k", F.lead("k", 1, last_run + 1).over(order).alias("_next"),
-        *[F.sum(m).over(upto).alias(m) for m in measures])
-    return sparse.select(*keys, F.explode(F.sequence("k", F.col("_next") - 1)).alias("k"), *measures)
+    return partials.select(
+        *keys, "k", F.lead("k", 1, last_run + 1).over(order).alias("next_k"),
+        *[F.sum(m).over(upto).alias(m) for m in measures]).checkpoint()
 
 
 def backfill_rows(lake: DataFrame, start: dt.datetime, end: dt.datetime, every_s: int = 300,
@@ -69,18 +67,22 @@ def backfill_rows(lake: DataFrame, start: dt.datetime, end: dt.datetime, every_s
         *[F.sum(c).alias(c) for c in ["speed_sum", "speed_n"]])
     zones = _running(zone_part, ["zone"], ["vc_sum", "vc_n", "occ_sum", "occ_n", "congested"], last_run)
     roads = _running(road_part, ["road_id", "road_type"], ["speed_sum", "speed_n"], last_run)
-    stamp = F.timestamp_micros(F.lit(start_us) + F.col("k").cast("long") * step).alias("processing_time")
 
     def mean(s, n):
         return F.when(F.col(n) > 0, F.col(s) / F.col(n))
 
-    zone_rows = as_metric_rows("zone", zones.select(
-        "zone", mean("vc_sum", "vc_n").alias("avg_vehicle_count"),
-        mean("occ_sum", "occ_n").alias("avg_occupancy_rate"), stamp))
-    road_rows = as_metric_rows("road", roads.select(
-        "road_id", "road_type", mean("speed_sum", "speed_n").alias("avg_speed"), stamp))
-    cong_rows = as_metric_rows("congestion", zones.filter(F.col("congested") > 0).select(
-        "zone", F.col("congested").cast("long").alias("congestion_events"), stamp))
+    def every_run(totals, *columns):
+        """Figures of each run, without a shuffle."""
+        figures = totals.select(*columns, "k", "next_k")
+        runs = figures.select(*figures.columns[:-2], F.explode(F.sequence("k", F.col("next_k") - 1)).alias("k"))
+        return runs.withColumn("processing_time", F.timestamp_micros(F.lit(start_us) + F.col("k").cast("long") * step))
+
+    zone_rows = as_metric_rows("zone", every_run(
+        zones, "zone", mean("vc_sum", "vc_n").alias("avg_vehicle_count"), mean("occ_sum", "occ_n").alias("avg_occupancy_rate")))
+    road_rows = as_metric_rows("road", every_run(
+        roads, "road_id", "road_type", mean("speed_sum", "speed_n").alias("avg_speed")))
+    cong_rows = as_metric_rows("congestion", every_run(
+        zones.filter(F.col("congested") > 0), "zone", F.col("congested").cast("long").alias("congestion_events")))
     return zone_rows.unionByName(road_rows).unionByName(cong_rows)
 
 
@@ -100,10 +102,9 @@ def backfill_history(lake: DataFrame, history: HistoryStore, start: dt.datetime,
     rows = backfill_rows(lake, start, end, every_s, threshold)
     if done is not None:
         rows = rows.filter(F.unix_micros("processing_time") > F.lit(done))
-    checkpoint_root(spark)
-    rows = rows.checkpoint(eager=True)
     history.append_metrics(split_metrics(rows))
-    rows.select("processing_time").distinct().write.mode("append").parquet(log_path)
+    # Every run with any row has a zone row.
+    rows.filter("result = 'zone'").select("processing_time").distinct().write.mode("append").parquet(log_path)
     return rows
 
 

@@ -12,6 +12,7 @@ import datetime as dt
 
 from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlens.schema import (
@@ -103,8 +104,11 @@ class HistoryStore:
             raise
 
     def append(self, table: str, rows: DataFrame, schema: T.StructType) -> None:
-        """Append rows, skipping run stamps the table already holds."""
-        fresh = rows.join(self.stamps(table, schema), ["processing_time"], "left_anti").select(*schema.names)
+        """Append rows, skipping run stamps the table already holds.
+
+        The stamps, one value per run, go to the rows, which are not shuffled.
+        """
+        fresh = rows.join(F.broadcast(self.stamps(table, schema)), ["processing_time"], "left_anti").select(*schema.names)
         if self.jdbc_url:
             fresh.write.jdbc(self.jdbc_url, table, mode="append", properties=self.jdbc_properties)
         else:

@@ -170,6 +170,12 @@ def test_backfill_reads_the_lake_once(spark, lake):
     assert backfill.backfill_rows(lake, start, start - dt.timedelta(days=1)).schema == METRIC_ROW_SCHEMA
 
 
+def test_backfill_repeats_totals_per_run_without_a_shuffle(spark, lake):
+    start = dt.datetime(2025, 3, 1, tzinfo=UTC)
+    plan = backfill.backfill_rows(lake, start, start + dt.timedelta(days=60))._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" in plan and "Exchange" not in plan and "Window" not in plan
+
+
 def test_compaction_keeps_readings(spark, lake, scratch):
     root = os.path.join(scratch, "compact")
     stats = compaction.compact(lake, root, rows_per_file=100)
