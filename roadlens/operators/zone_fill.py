@@ -20,22 +20,30 @@ def known_zones(lake: DataFrame, bucket_s: int = BUCKET_S) -> DataFrame:
     several zones at one instant the alphabetically first counts.
 
     One sensor may send a large share of all readings.  Its instants are therefore
-    ordered inside short buckets; only one row per bucket is ordered across them.
+    ordered inside short buckets; only one row per bucket is ordered across them,
+    and only buckets with a reading to fill are looked into.  The next known reading
+    is the last one in reverse order: a frame that starts at the current row would be
+    read to its end for every row.
     """
     rows = keep_rows(lake.select("sensor_id", canonical_zone(F.col("zone")).alias("zone"), event_ts(F.col("event_time")).alias("event_ts")),
                      F.col("sensor_id").isNotNull() & F.col("event_ts").isNotNull())
     moments = (rows.groupBy("sensor_id", "event_ts").agg(F.min("zone").alias("zone"), F.bool_or(F.col("zone").isNull()).alias("lacking"))
                .withColumn("bucket", floor_seconds(F.col("event_ts"), bucket_s))
+               # True of all; the join asks for it on one side only, and Spark shares the scan of equal sides.
+               .filter(F.col("sensor_id").isNotNull() & F.col("bucket").isNotNull())
                .withColumn("point", F.when(F.col("zone").isNotNull(), F.struct(F.col("event_ts").alias("known_at"), "zone"))))
-    inside = Window.partitionBy("sensor_id", "bucket").orderBy("event_ts")
-    across = Window.partitionBy("sensor_id").orderBy("bucket")
-    start, end, here = Window.unboundedPreceding, Window.unboundedFollowing, Window.currentRow
-    buckets = (moments.groupBy("sensor_id", "bucket").agg(F.min("point").alias("first"), F.max("point").alias("last"))
-               .select("sensor_id", "bucket", F.last("last", True).over(across.rowsBetween(start, -1)).alias("earlier"),
-                       F.first("first", True).over(across.rowsBetween(1, end)).alias("later")))
-    return (moments.withColumn("before", F.last("point", True).over(inside.rowsBetween(start, here)))
-            .withColumn("after", F.first("point", True).over(inside.rowsBetween(here, end)))
-            .filter("lacking").join(buckets, ["sensor_id", "bucket"])
+    inside, across = Window.partitionBy("sensor_id", "bucket"), Window.partitionBy("sensor_id")
+    start, here = Window.unboundedPreceding, Window.currentRow
+    buckets = (moments.groupBy("sensor_id", "bucket")
+               .agg(F.min("point").alias("first"), F.max("point").alias("last"), F.bool_or("lacking").alias("needed"))
+               .select("sensor_id", "bucket", "needed",
+                       F.last("last", True).over(across.orderBy("bucket").rowsBetween(start, -1)).alias("earlier"),
+                       F.last("first", True).over(across.orderBy(F.desc("bucket")).rowsBetween(start, -1)).alias("later"))
+               .filter("needed"))
+    return (moments.join(buckets, ["sensor_id", "bucket"])
+            .withColumn("before", F.last("point", True).over(inside.orderBy("event_ts").rowsBetween(start, here)))
+            .withColumn("after", F.last("point", True).over(inside.orderBy(F.desc("event_ts")).rowsBetween(start, here)))
+            .filter("lacking")
             .select("sensor_id", "event_ts", F.coalesce("before", "earlier", "after", "later").alias("known")))
 
 
@@ -44,14 +52,14 @@ def fill_zones(lake: DataFrame) -> DataFrame:
 
     Adds ``sent_zone``, the text as stored, ``known_at`` and ``filled_zone``, and
     ``lacked_zone``, true for rows that have a sensor and a time but no zone.  Only
-    those rows are shuffled; the others pass straight through.
+    rows with a sensor and no zone are parsed and shuffled; the others pass straight
+    through.
     """
-    timed = lake.withColumn("_ts", event_ts(F.col("event_time"))).withColumn(
-        "lacked_zone", F.col("sensor_id").isNotNull() & F.col("_ts").isNotNull() & canonical_zone(F.col("zone")).isNull())
+    unplaced = F.col("sensor_id").isNotNull() & canonical_zone(F.col("zone")).isNull()
     known = known_zones(lake).select(F.col("sensor_id").alias("_sensor"), F.col("event_ts").alias("_at"), "known")
-    lacking = keep_rows(timed, F.col("lacked_zone"))
+    lacking = lake.filter(unplaced).withColumn("_ts", event_ts(F.col("event_time"))).withColumn("lacked_zone", F.col("_ts").isNotNull())
     lacking = lacking.join(known, (lacking["sensor_id"] == known["_sensor"]) & (lacking["_ts"] == known["_at"]), "left")
-    others = keep_rows(timed, ~F.col("lacked_zone")).withColumn("known", F.lit(None).cast(known.schema["known"].dataType))
+    others = lake.filter(~unplaced).withColumns({"lacked_zone": F.lit(False), "known": F.lit(None).cast(known.schema["known"].dataType)})
     kept = [name for name in lake.columns if name != "zone"]
     return lacking.select(*others.columns).unionByName(others).select(
         *kept, F.coalesce("known.zone", "zone").alias("zone"), F.col("zone").alias("sent_zone"), "known.known_at",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadlens import jobs
 from roadlens.operators import serving, timeviews
-from roadlens.operators.zone_fill import fill_zones
+from roadlens.operators.zone_fill import fill_zones, known_zones
 from roadlens.plans.curated import clean_refresh
 from roadlens.plans.refresh import PublishTargets
 from roadlens.plans.store import HistoryStore
@@ -46,6 +46,11 @@ def test_zone_comes_from_the_last_known_reading_else_the_next(spark):
             " downtown\t", "Suburb", "Industrial", "Downtown", None}
 
 
+def test_known_zones_read_no_frame_to_its_end_for_every_row(spark):
+    plan = known_zones(readings(spark, [("a", None, "2025-03-01T09:00:00")]))._jdf.queryExecution().optimizedPlan().toString()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def test_congestion_of_a_period_cut_in_two_adds_up(spark):
     lake = tables.lake_readings(spark, data_dir("sf0.001"))
     first, middle, last = (dt.datetime(2025, 3, day, tzinfo=UTC) for day in (10, 13, 17))
